@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.checks import require
-from linetally.functions.text import after_first, before_first, char_count, field, java_trim
+from linetally.functions.text import after_first, before_first, java_trim
 
 POST_FIELDS = ("post_id", "post_type", "parent_id", "created", "n_comments", "body")
 
@@ -23,21 +23,39 @@ def _strict_rest(text: str, sep: str) -> Column:
     return F.rtrim(after_first(text, sep), F.lit(","))
 
 
+def _nth_field(rest: Column, n: int) -> Column:
+    """The ``n``-th (1-based) comma field of ``rest``, by prefix scans rather than a split."""
+    upto = F.substring_index(rest, ",", n)
+    return upto if n == 1 else F.substring_index(upto, ",", -1)
+
+
 def _strict_fields(text: str, sep: str) -> dict[str, Column]:
-    parts = F.split(_strict_rest(text, sep), ",", 5)
+    # Only rows with at least four fields after trailing commas go pass validation, and
+    # for those the first four fields read the same with or without the trailing commas,
+    # so they are cut from the raw rest with cheap prefix scans. The body is the trimmed
+    # rest after its fourth comma, inner commas included.
+    rest = after_first(text, sep)
+    trimmed = F.rtrim(rest, F.lit(","))
+    head = F.length(F.substring_index(rest, ",", 4))
+    body = F.when(F.length(trimmed) > head, F.substr(trimmed, head + F.lit(2))).otherwise(F.lit(""))
     return {
         "post_id": before_first(text, sep),
-        "post_type": field(parts, 0),
-        "parent_id": field(parts, 1),
-        "created": field(parts, 2),
-        "n_comments": field(parts, 3),
-        "body": F.coalesce(field(parts, 4), F.lit("")),
+        "post_type": _nth_field(rest, 1),
+        "parent_id": _nth_field(rest, 2),
+        "created": _nth_field(rest, 3),
+        "n_comments": _nth_field(rest, 4),
+        "body": body,
     }
 
 
 def strict_ok(text: str = "line", sep: str = "\t") -> Column:
-    """True when a line has at least four comma fields after trailing commas go."""
-    return char_count(_strict_rest(text, sep), ",") >= 3
+    """True when a line has at least four comma fields after trailing commas go.
+
+    That holds exactly when the rest, with trailing commas removed, still reaches past
+    its third comma.
+    """
+    rest = after_first(text, sep)
+    return F.length(F.rtrim(rest, F.lit(","))) > F.length(F.substring_index(rest, ",", 3))
 
 
 def parse_posts_strict(lines: DataFrame, sep: str = "\t", text: str = "line",
@@ -66,12 +84,11 @@ def parse_posts_lenient(lines: DataFrame, sep: str = "\t", text: str = "line",
     carried = [c for c in src.columns if c != text] if keep is None else list(keep)
     rest = after_first(text, sep)
     checked = require(src, F.instr(rest, ",") > 0, "malformed post line (fewer than two fields)", F.col(text))
-    parts = F.split(rest, ",", 3)
     return checked.select(
         *carried,
         before_first(text, sep).alias("post_id"),
-        java_trim(field(parts, 0)).alias("post_type"),
-        java_trim(field(parts, 1)).alias("parent_id"))
+        java_trim(_nth_field(rest, 1)).alias("post_type"),
+        java_trim(_nth_field(rest, 2)).alias("parent_id"))
 
 
 def classify_posts(lines: DataFrame, sep: str = "\t", text: str = "line") -> DataFrame:
@@ -100,8 +117,7 @@ def parse_posts_both(lines: DataFrame, sep: str = "\t", text: str = "line") -> D
     src = lines.where(F.col(text).isNotNull())
     checked = require(src, strict_ok(text, sep), "malformed post line (fewer than four fields)", F.col(text))
     strict = _strict_fields(text, sep)
-    loose = F.split(after_first(text, sep), ",", 3)
     return checked.select(
         strict["post_id"].alias("post_id"), strict["post_type"].alias("post_type"),
         strict["parent_id"].alias("parent_id"),
-        java_trim(field(loose, 0)).alias("lenient_type"), java_trim(field(loose, 1)).alias("lenient_parent"))
+        java_trim(strict["post_type"]).alias("lenient_type"), java_trim(strict["parent_id"]).alias("lenient_parent"))
