@@ -192,3 +192,37 @@ def approx_median_score_by_subject(spark: SparkSession, tables: str) -> DataFram
     """``(subject, median_score)`` per trimmed subject."""
     scores = _scores(spark, tables).select(java_trim("subject").alias("subject"), "score")
     return approx_quantiles(scores, ["subject"], "score", {"median_score": 0.5}, cast="bigint")
+
+
+PUBLISHED_VS_COMPUTED_MEANS_SQL = _SCORES_SQL + r"""
+, published AS (
+  SELECT split_part(split_part(line, chr(9), 1), ',', 1) AS subject,
+         split_part(split_part(line, chr(9), 1), ',', 2) AS school,
+         CAST(regexp_replace(substr(line, strpos(line, chr(9)) + 1), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+              AS DOUBLE) AS mean
+  FROM school_mean_lines WHERE line IS NOT NULL),
+pub AS (SELECT subject, school, count(*) AS n_published, min(mean) AS min_published, max(mean) AS max_published
+        FROM published GROUP BY subject, school)
+SELECT coalesce(c.subject, p.subject) AS subject, coalesce(c.school, p.school) AS school,
+       c.mean_score AS computed_mean, coalesce(p.n_published, 0) AS n_published,
+       p.min_published, p.max_published
+FROM school_means c FULL OUTER JOIN pub p ON c.subject = p.subject AND c.school = p.school"""
+
+
+def published_vs_computed_means(spark: SparkSession, tables: str) -> DataFrame:
+    """Reconcile published school means with the ones computed from the exam lines.
+
+    One row per (subject, school) present in either source: the truncated mean computed
+    from ``score_lines`` (NULL when the pair has no exam line), how many published lines
+    the pair has, and the smallest and largest published mean. Both sides are aggregated
+    before the join, so only one row per pair meets in the join.
+    """
+    computed = subject_school_means(spark, tables).withColumnRenamed("mean_score", "computed_mean")
+    published = (parse_school_means(lines_of(spark, tables, SCHOOL_MEAN_LINES), keep=())
+                 .groupBy("subject", "school")
+                 .agg(F.count(F.lit(1)).alias("n_published"), F.min("mean_score").alias("min_published"),
+                      F.max("mean_score").alias("max_published")))
+    joined = computed.join(published, ["subject", "school"], "full_outer")
+    return joined.select("subject", "school", "computed_mean",
+                         F.coalesce(F.col("n_published"), F.lit(0)).alias("n_published"),
+                         "min_published", "max_published")

@@ -366,3 +366,33 @@ def posts_latest_version(spark: SparkSession, tables: str, output: str | None =
     path = output_folder(spark, "posts_latest", output, mode)
     write_table(latest.select(*VERSION_COLUMNS), path, mode)
     return latest.select(*VERSION_COLUMNS)
+
+
+LATE_POSTS_BY_MONTH_SQL = _POSTS_SQL + """
+, timed AS (
+  SELECT substr(created, 1, 7) AS month, ingested_at,
+         TRY_CAST(replace(created, 'T', ' ') AS TIMESTAMP) AS created_at
+  FROM posts WHERE post_type IN ('1', '2'))
+SELECT month, count(*) AS n_rows,
+       count(*) FILTER (WHERE ingested_at >= created_at + INTERVAL 30 DAY) AS n_late,
+       CAST(max(floor(epoch(ingested_at - created_at) / 86400)) AS BIGINT) AS max_days_late
+FROM timed GROUP BY month"""
+
+
+def late_posts_by_month(spark: SparkSession, tables: str, late_days: int = 30) -> DataFrame:
+    """Per created month: question and answer rows, how many landed ``late_days`` or more
+    after they were created, and the longest delay in whole days.
+
+    Late landings change monthly reports after the fact; this shows which months are
+    still moving. Rows whose created text is not a time count in ``n_rows`` only.
+    """
+    parsed = _strict(spark, tables, columns=("ingested_at", "line"), keep=("ingested_at",))
+    rows = parsed.where(F.col("post_type").isin(threads.QUESTION, threads.ANSWER))
+    rows = rows.select(threads.month_of("created").alias("month"), "ingested_at",
+                       F.col("created").try_cast("timestamp_ntz").alias("created_at"))
+    late = F.col("ingested_at") >= F.col("created_at") + F.make_interval(days=F.lit(late_days))
+    whole_days = F.floor((F.unix_micros(F.col("ingested_at").cast("timestamp"))
+                          - F.unix_micros(F.col("created_at").cast("timestamp"))) / 86_400_000_000)
+    return rows.groupBy("month").agg(F.count(F.lit(1)).alias("n_rows"),
+                                     F.count_if(late).alias("n_late"),
+                                     F.max(whole_days).cast("bigint").alias("max_days_late"))

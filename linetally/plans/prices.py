@@ -220,3 +220,35 @@ def keyed_transform_hook(spark: SparkSession, tables: str) -> DataFrame:
     lines = lines_of(spark, tables, PRICE_FEED, ("line",))
     schema = "area string, n_sales long, total_price long"
     return keyed_transform(lines, _map_feed_sale, schema, ["area"], _sum_sales, schema, combine_fn=_sum_sales)
+
+
+PRICE_FEED_COMPARISON_SQL = f"""
+WITH a AS (
+  SELECT {_JT.format(x="split_part(line, ',', 1)")} AS area,
+         CAST({_JT.format(x="split_part(line, ',', 2)")} AS DOUBLE) AS price
+  FROM price_lines WHERE line IS NOT NULL),
+b AS (
+  SELECT {_JT.format(x="split_part(line, '@', 1)")} AS area, CAST({_FEED_PRICE} AS DOUBLE) AS price
+  FROM price_feed WHERE line IS NOT NULL),
+sa AS (SELECT area, count(*) AS n, avg(price) AS m FROM a GROUP BY area),
+sb AS (SELECT area, count(*) AS n, avg(price) AS m FROM b GROUP BY area)
+SELECT coalesce(sa.area, sb.area) AS area, coalesce(sa.n, 0) AS n_lines, sa.m AS mean_lines,
+       coalesce(sb.n, 0) AS n_feed, sb.m AS mean_feed
+FROM sa FULL OUTER JOIN sb ON sa.area = sb.area"""
+
+
+def price_feed_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """Per trimmed area: sale count and mean price of each feed side by side.
+
+    Shows whether the comma lines and the ``@`` feed agree on an area. Each feed is
+    aggregated on its own (partial aggregates absorb a dominant area) and only the small
+    per-area summaries are joined.
+    """
+    def summary(sales: DataFrame, suffix: str) -> DataFrame:
+        return sales.groupBy("area").agg(F.count(F.lit(1)).alias(f"n_{suffix}"),
+                                         F.avg("price").alias(f"mean_{suffix}"))
+    lines = summary(parse_delimited_prices(lines_of(spark, tables, PRICE_LINES), keep=()), "lines")
+    feed = summary(parse_trimmed_keyed_prices(lines_of(spark, tables, PRICE_FEED), sep="@", keep=()), "feed")
+    joined = lines.join(feed, "area", "full_outer")
+    return joined.select("area", F.coalesce(F.col("n_lines"), F.lit(0)).alias("n_lines"), "mean_lines",
+                         F.coalesce(F.col("n_feed"), F.lit(0)).alias("n_feed"), "mean_feed")

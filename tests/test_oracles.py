@@ -62,6 +62,9 @@ CASES = [
     (exams.best_school_from_means_job, exams.BEST_SCHOOL_FROM_MEANS_SQL),
     (exams.score_ingest_quarantine, exams.SCORE_INGEST_QUARANTINE_SQL),
     (landing.landing_file_audit, landing.LANDING_FILE_AUDIT_SQL),
+    (exams.published_vs_computed_means, exams.PUBLISHED_VS_COMPUTED_MEANS_SQL),
+    (prices.price_feed_comparison, prices.PRICE_FEED_COMPARISON_SQL),
+    (posts.late_posts_by_month, posts.LATE_POSTS_BY_MONTH_SQL),
 ]
 
 

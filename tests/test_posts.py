@@ -144,3 +144,11 @@ def test_id_output_is_sorted_by_bytes(spark, tmp_path):
     written = sorted(p.name for p in (tmp_path / "ids2").iterdir() if p.name.startswith("part-"))
     text = "".join((tmp_path / "ids2" / name).read_text() for name in written)
     assert text.splitlines() == ["", "11", "99"]
+
+
+def test_launcher_runs_every_publishing_job(spark, data_dir, tmp_path):
+    from linetally.plans.launcher import PUBLISHING_JOBS, run_jobs
+    summary = {r.job: r for r in run_jobs(spark, f"{data_dir}/sf0.001", output_root=str(tmp_path)).collect()}
+    assert set(summary) == set(PUBLISHING_JOBS)
+    assert summary["vowel_count_job"].n_rows == 5
+    assert (tmp_path / "unanswered_strict_job").is_dir()
