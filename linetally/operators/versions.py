@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.sources.posts import POST_FIELDS
@@ -10,19 +10,29 @@ from linetally.sources.posts import POST_FIELDS
 VERSION_COLUMNS = (*POST_FIELDS, "ingested_at", "versions")
 
 
-def latest_post_versions(posts: DataFrame, line: str = "raw_line") -> DataFrame:
+def line_digest(line: Column | str) -> Column:
+    """SHA-256 of a line's text as 32 bytes: a fixed-size stand-in for comparing texts."""
+    col = F.col(line) if isinstance(line, str) else line
+    return F.unhex(F.sha2(col, 256))
+
+
+def latest_post_versions(posts: DataFrame, digest: str = "line_digest") -> DataFrame:
     """One row per ``post_id``: the fields of its latest landed row and its version count.
 
     ``posts`` holds the strict post fields plus ``ingested_at``, ``file_name``,
-    ``line_no`` and the raw ``line``. The latest row has the largest ``ingested_at``,
-    ties going to the largest ``(file_name, line_no)``; it is picked by one maximum over
-    a struct led by that ordering, which merges map-side. ``versions`` counts the
-    distinct line texts landed for the id. Replaying rows already seen changes nothing,
-    since a maximum and a distinct count are both idempotent.
+    ``line_no`` and a ``digest`` of the raw line (see :func:`line_digest`). The latest row
+    has the largest ``ingested_at``, ties going to the largest ``(file_name, line_no)``;
+    it is picked by one maximum over a struct led by that ordering, which merges
+    map-side, so even a post landed very many times reaches the shuffle as one row per
+    task. ``versions`` counts distinct line texts by their digests, so only 32 bytes per
+    line (not the text) are shuffled for it. Both results come out hash-partitioned by
+    ``post_id`` and are joined without another shuffle. Replaying rows already seen
+    changes nothing, since a maximum and a distinct count are idempotent.
     """
     order_and_fields = F.struct("ingested_at", "file_name", "line_no", *POST_FIELDS[1:])
-    agg = posts.groupBy("post_id").agg(
-        F.max(order_and_fields).alias("_latest"),
-        F.count_distinct(F.col(line)).alias("versions"))
-    return agg.select("post_id", *[F.col(f"_latest.{c}").alias(c) for c in POST_FIELDS[1:]],
-                      F.col("_latest.ingested_at").alias("ingested_at"), "versions")
+    latest = posts.groupBy("post_id").agg(F.max(order_and_fields).alias("_latest"))
+    versions = (posts.select("post_id", digest).distinct()
+                .groupBy("post_id").agg(F.count(F.lit(1)).alias("versions")))
+    joined = latest.join(versions, "post_id")
+    return joined.select("post_id", *[F.col(f"_latest.{c}").alias(c) for c in POST_FIELDS[1:]],
+                         F.col("_latest.ingested_at").alias("ingested_at"), "versions")

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from linetally.functions.text import java_trim
 from linetally.operators.stats import approx_quantiles, best_in_group, grouped_mean, rank_in_group
 from linetally.plans.common import lines_of, materialize, output_folder, write_job_result
-from linetally.session import new_output_folder
-from linetally.sinks.tables import write_table
+from linetally.sinks.tables import read_split_table, write_split_table
 from linetally.sinks.text import REPLACE, tsv_line, write_sorted_text
 from linetally.sources.landing import SCHOOL_MEAN_LINES, SCORE_LINES, read_table
 from linetally.sources.scores import classify_scores, parse_school_means, parse_scores
@@ -178,14 +177,17 @@ def school_ranking_by_subject(spark: SparkSession, tables: str) -> DataFrame:
 
 def score_ingest_quarantine(spark: SparkSession, tables: str, output: str | None = None,
                             mode: str = REPLACE) -> DataFrame:
-    """Split exam rows into a typed table and a quarantine; return every row with ``ok``."""
-    path = output or new_output_folder(spark, "score_ingest")
+    """Split exam rows into a typed table and a quarantine; return every row with ``ok``.
+
+    One pass writes ``<output>/ok=true`` (typed rows) and ``<output>/ok=false`` (the
+    quarantine with the raw line, which good rows leave NULL).
+    """
+    path = output_folder(spark, "score_ingest", output, mode)
     src = read_table(spark, tables, SCORE_LINES).select("file_name", "line_no", "line")
-    classified = materialize(spark, classify_scores(src))
+    classified = classify_scores(src).withColumn("line", F.when(~F.col("ok"), F.col("line")))
+    write_split_table(classified, path, "ok", mode)
     cols = ["file_name", "line_no", "student_id", "school", "subject", "score"]
-    write_table(classified.where("ok").select(*cols), f"{path}/scores", mode)
-    write_table(classified.where("NOT ok").select("file_name", "line_no", "line"), f"{path}/quarantine", mode)
-    return classified.select(*cols, "ok")
+    return read_split_table(spark, path).select(*cols, "ok")
 
 
 def approx_median_score_by_subject(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from linetally.operators import phrases as phrase_ops
 from linetally.operators import threads
-from linetally.operators.versions import VERSION_COLUMNS, latest_post_versions
-from linetally.plans.common import lines_of, materialize, output_folder, write_job_result
-from linetally.session import new_output_folder
-from linetally.sinks.tables import write_table
+from linetally.operators.versions import VERSION_COLUMNS, latest_post_versions, line_digest
+from linetally.plans.common import lines_of, output_folder, write_job_result
+from linetally.sinks.tables import read_split_table, write_split_table, write_table
 from linetally.sinks.text import REFUSE, REPLACE, tsv_line
 from linetally.sources.keyvalue import split_key_value
 from linetally.sources.landing import POST_DUMP, read_table
@@ -202,16 +201,16 @@ def post_ingest_quarantine(spark: SparkSession, tables: str, output: str | None
     """Split every dump row into a post table (good rows) and a quarantine (rejected rows).
 
     A row is rejected when its line is lost, has fewer than four fields, or has a created
-    text too short for the month report. Writes ``<output>/posts`` and
-    ``<output>/quarantine`` (the latter with the raw line) and returns one row per input
-    row with its ``ok`` flag.
+    text too short for the month report. One pass writes ``<output>/ok=true`` (the post
+    table) and ``<output>/ok=false`` (the quarantine, keeping the raw line, which good
+    rows leave NULL); the written table is returned, one row per input row.
     """
-    path = output or new_output_folder(spark, "post_ingest")
+    path = output_folder(spark, "post_ingest", output, mode)
     src = read_table(spark, tables, POST_DUMP).select("file_name", "line_no", "line")
-    classified = materialize(spark, classify_posts(src))
-    write_table(classified.where("ok").select("file_name", "line_no", *POST_FIELDS), f"{path}/posts", mode)
-    write_table(classified.where("NOT ok").select("file_name", "line_no", "line"), f"{path}/quarantine", mode)
-    return classified.select("file_name", "line_no", "ok", *POST_FIELDS)
+    classified = classify_posts(src)
+    classified = classified.withColumn("line", F.when(~F.col("ok"), F.col("line")))
+    write_split_table(classified, path, "ok", mode)
+    return read_split_table(spark, path).select("file_name", "line_no", "ok", *POST_FIELDS)
 
 
 # --- Thread questions --------------------------------------------------------------------
@@ -360,39 +359,8 @@ def posts_latest_version(spark: SparkSession, tables: str, output: str | None =
     over the same landing writes the same table.
     """
     src = lines_of(spark, tables, POST_DUMP, ("file_name", "line_no", "ingested_at", "line"))
-    src = src.withColumn("raw_line", F.col("line"))
-    parsed = parse_posts_strict(src, keep=("file_name", "line_no", "ingested_at", "raw_line"))
-    latest = materialize(spark, latest_post_versions(parsed))
+    src = src.withColumn("line_digest", line_digest("line"))
+    parsed = parse_posts_strict(src, keep=("file_name", "line_no", "ingested_at", "line_digest"))
     path = output_folder(spark, "posts_latest", output, mode)
-    write_table(latest.select(*VERSION_COLUMNS), path, mode)
-    return latest.select(*VERSION_COLUMNS)
-
-
-LATE_POSTS_BY_MONTH_SQL = _POSTS_SQL + """
-, timed AS (
-  SELECT substr(created, 1, 7) AS month, ingested_at,
-         TRY_CAST(replace(created, 'T', ' ') AS TIMESTAMP) AS created_at
-  FROM posts WHERE post_type IN ('1', '2'))
-SELECT month, count(*) AS n_rows,
-       count(*) FILTER (WHERE ingested_at >= created_at + INTERVAL 30 DAY) AS n_late,
-       CAST(max(floor(epoch(ingested_at - created_at) / 86400)) AS BIGINT) AS max_days_late
-FROM timed GROUP BY month"""
-
-
-def late_posts_by_month(spark: SparkSession, tables: str, late_days: int = 30) -> DataFrame:
-    """Per created month: question and answer rows, how many landed ``late_days`` or more
-    after they were created, and the longest delay in whole days.
-
-    Late landings change monthly reports after the fact; this shows which months are
-    still moving. Rows whose created text is not a time count in ``n_rows`` only.
-    """
-    parsed = _strict(spark, tables, columns=("ingested_at", "line"), keep=("ingested_at",))
-    rows = parsed.where(F.col("post_type").isin(threads.QUESTION, threads.ANSWER))
-    rows = rows.select(threads.month_of("created").alias("month"), "ingested_at",
-                       F.col("created").try_cast("timestamp_ntz").alias("created_at"))
-    late = F.col("ingested_at") >= F.col("created_at") + F.make_interval(days=F.lit(late_days))
-    whole_days = F.floor((F.unix_micros(F.col("ingested_at").cast("timestamp"))
-                          - F.unix_micros(F.col("created_at").cast("timestamp"))) / 86_400_000_000)
-    return rows.groupBy("month").agg(F.count(F.lit(1)).alias("n_rows"),
-                                     F.count_if(late).alias("n_late"),
-                                     F.max(whole_days).cast("bigint").alias("max_days_late"))
+    write_table(latest_post_versions(parsed).select(*VERSION_COLUMNS), path, mode)
+    return spark.read.parquet(path).select(*VERSION_COLUMNS)

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from linetally.operators.keyed import keyed_transform
 from linetally.operators.stats import approx_quantiles, grouped_mean, price_summary
-from linetally.plans.common import lines_of, materialize, write_job_result
-from linetally.session import new_output_folder
-from linetally.sinks.tables import write_table
+from linetally.plans.common import lines_of, output_folder, write_job_result
+from linetally.sinks.tables import read_split_table, write_split_table
 from linetally.sinks.text import REPLACE, tsv_line
 from linetally.sources.keyvalue import split_key_value
 from linetally.sources.landing import PRICE_FEED, PRICE_LINES, read_table
@@ -162,15 +161,15 @@ def price_ingest_quarantine(spark: SparkSession, tables: str, output: str | None
                             mode: str = REPLACE) -> DataFrame:
     """Split sale rows into a typed table and a quarantine of unusable rows.
 
-    Writes ``<output>/sales`` and ``<output>/quarantine`` (with the raw line) and returns
-    one row per input row with its ``ok`` flag.
+    One pass writes ``<output>/ok=true`` (the typed sales) and ``<output>/ok=false`` (the
+    quarantine with the raw line, which good rows leave NULL); the written table is
+    returned, one row per input row.
     """
-    path = output or new_output_folder(spark, "price_ingest")
+    path = output_folder(spark, "price_ingest", output, mode)
     src = read_table(spark, tables, PRICE_LINES).select("file_name", "line_no", "line")
-    classified = materialize(spark, classify_delimited_prices(src))
-    write_table(classified.where("ok").select("file_name", "line_no", "area", "price"), f"{path}/sales", mode)
-    write_table(classified.where("NOT ok").select("file_name", "line_no", "line"), f"{path}/quarantine", mode)
-    return classified.select("file_name", "line_no", "area", "price", "ok")
+    classified = classify_delimited_prices(src).withColumn("line", F.when(~F.col("ok"), F.col("line")))
+    write_split_table(classified, path, "ok", mode)
+    return read_split_table(spark, path).select("file_name", "line_no", "area", "price", "ok")
 
 
 def approx_price_quantiles_by_area(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linetally.operators import phrases as phrase_ops
 from linetally.operators import threads
 from linetally.operators import words as word_ops
+from linetally.operators.versions import line_digest
 from linetally.sources.landing import LANDING_SCHEMA
 from linetally.sources.posts import POST_FIELDS, parse_posts_strict
 from linetally.sources.prices import parse_delimited_prices
@@ -132,7 +133,7 @@ def start_posts_latest_version(spark: SparkSession, source: str, checkpoint: str
     idempotently, so replayed rows change nothing; digests keep the state small whatever
     the body length.
     """
-    src = landing_stream(spark, source).withColumn("line_digest", F.unhex(F.sha2(F.col("line"), 256)))
+    src = landing_stream(spark, source).withColumn("line_digest", line_digest("line"))
     posts = parse_posts_strict(src, keep=("file_name", "line_no", "ingested_at", "line_digest"))
     agg = posts.groupBy("post_id").agg(
         F.max(F.struct("ingested_at", "file_name", "line_no", *POST_FIELDS[1:])).alias("latest"),

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from linetally.operators import threads
-from linetally.operators.versions import latest_post_versions
+from linetally.operators.versions import latest_post_versions, line_digest
 from linetally.plans import posts as post_jobs
 from linetally.sources.posts import classify_posts, parse_posts_lenient, parse_posts_strict
 from tests.helpers import landing_rows, write_tables
@@ -118,8 +118,8 @@ def test_latest_version_prefers_latest_landing_and_counts_texts(spark):
         ("c.txt", 9, "2024-02-01 00:00:00", "8\t2,7,2020-01-02,0,answer"),
     ], "file_name string, line_no bigint, ts string, line string")
     df = df.select("file_name", "line_no", F.to_timestamp_ntz("ts").alias("ingested_at"), "line",
-                   F.col("line").alias("raw_line"))
-    parsed = parse_posts_strict(df, keep=("file_name", "line_no", "ingested_at", "raw_line"))
+                   line_digest("line").alias("line_digest"))
+    parsed = parse_posts_strict(df, keep=("file_name", "line_no", "ingested_at", "line_digest"))
     got = {r.post_id: r for r in latest_post_versions(parsed).collect()}
     assert (got["7"].n_comments, got["7"].versions) == ("3", 3)
     assert (got["8"].body, got["8"].versions) == ("answer", 1)
