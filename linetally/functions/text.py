@@ -102,9 +102,10 @@ def char_count(c: Column | str, ch: str) -> Column:
     return F.length(col) - F.length(F.replace(col, F.lit(ch), F.lit("")))
 
 
-def whole_number(c: Column | str) -> Column:
-    """A string read as a BIGINT after Java-style trimming; NULL when it is not one."""
-    text = java_trim(c)
+def whole_number(c: Column | str, trim: bool = True) -> Column:
+    """A string read as a BIGINT (after Java-style trimming unless ``trim`` is false);
+    NULL when it is not an optionally signed run of digits that fits."""
+    text = java_trim(c) if trim else _col(c)
     return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
 
 

@@ -80,12 +80,12 @@ SCORE_INGEST_QUARANTINE_SQL = r"""
 WITH f AS (SELECT file_name, line_no, line, string_split(line, ',') AS p FROM score_lines),
 c AS (
   SELECT *, coalesce(len(p) >= 4
-                     AND regexp_matches(regexp_replace(p[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?[0-9]+$')
+                     AND regexp_matches(p[1], '^[+-]?[0-9]+$')
                      AND regexp_matches(regexp_replace(p[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?[0-9]+$'),
                      false) AS ok
   FROM f)
 SELECT file_name, line_no,
-       CASE WHEN ok THEN CAST(regexp_replace(p[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS BIGINT) END AS student_id,
+       CASE WHEN ok THEN CAST(p[1] AS BIGINT) END AS student_id,
        CASE WHEN ok THEN p[2] END AS school, CASE WHEN ok THEN p[3] END AS subject,
        CASE WHEN ok THEN CAST(regexp_replace(p[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS BIGINT) END AS score,
        ok

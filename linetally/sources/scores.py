@@ -30,7 +30,7 @@ def parse_scores(lines: DataFrame, text: str = "line", check_student_id: bool =
     carried = [c for c in src.columns if c != text] if keep is None else list(keep)
     parts = split_fields(text, ",", 5)
     score = whole_number(field(parts, 3))
-    student = whole_number(field(parts, 0))
+    student = whole_number(field(parts, 0), trim=False)
     ok = score.isNotNull() & (student.isNotNull() if check_student_id else F.lit(True))
     checked = require(src, ok, "malformed exam line", F.col(text))
     return checked.select(*carried, student.alias("student_id"), field(parts, 1).alias("school"),
@@ -40,12 +40,12 @@ def parse_scores(lines: DataFrame, text: str = "line", check_student_id: bool =
 def classify_scores(lines: DataFrame, text: str = "line") -> DataFrame:
     """Every exam row with ``ok``; typed fields only for good rows.
 
-    Good: non-NULL line, at least four fields, a whole-number student id and a
-    whole-number (trimmed) score. Nothing fails; bad rows are meant for a quarantine.
+    Good: non-NULL line, at least four fields, a whole-number student id (as written)
+    and a whole-number (trimmed) score. Nothing fails; bad rows are meant for a quarantine.
     """
     parts = split_fields(text, ",", 5)
     score = whole_number(field(parts, 3))
-    student = whole_number(field(parts, 0))
+    student = whole_number(field(parts, 0), trim=False)
     ok = F.coalesce(score.isNotNull() & student.isNotNull(), F.lit(False))
     carried = [c for c in lines.columns if c != text]
     return lines.select(*carried, F.col(text),

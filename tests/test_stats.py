@@ -207,3 +207,11 @@ def test_landing_audit_counts_repeats_and_lost_lines(spark, tmp_path):
     got = {(r.table_name, r.file_name): (r.n_rows, r.n_null, r.n_positions, r.n_repeated)
            for r in landing_file_audit(spark, folder).collect()}
     assert got == {("post_dump", "x y.txt"): (6, 2, 4, 2), ("script_lines", "s.txt"): (1, 0, 1, 0)}
+
+
+def test_student_id_must_be_digits_as_written(spark):
+    from linetally.sources.scores import classify_scores
+    lines = landing_rows(spark, ["1,A,Maths,5", " 2,A,Maths,5", "3,A,Maths, 6 ", "x,A,Maths,7", "4,A,Maths"])
+    got = {r.line_no: (r.ok, r.student_id, r.score) for r in classify_scores(lines).collect()}
+    assert got == {1: (True, 1, 5), 2: (False, None, None), 3: (True, 3, 6), 4: (False, None, None),
+                   5: (False, None, None)}
