@@ -106,7 +106,7 @@ def whole_number(c: Column | str, trim: bool = True) -> Column:
     """A string read as a BIGINT (after Java-style trimming unless ``trim`` is false);
     NULL when it is not an optionally signed run of digits that fits."""
     text = java_trim(c) if trim else _col(c)
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def decimal_number(c: Column | str) -> Column:

@@ -1,7 +1,11 @@
 """Command-line entry point: run one named job over a folder of landing tables.
 
     python -m linetally.plans.launcher JOB TABLES [--output DIR] [--output2 DIR]
-        [-D name=value ...] [--master URL] [--show N]
+        [-D name=value ...] [--raw TABLE=PATH ...] [--master URL] [--show N]
+
+``--raw script_lines=/data/scenes`` first turns a file or folder of raw text files into
+that landing table (line numbers and landing times included) inside ``TABLES``, so jobs
+can run straight on delivered files.
 
 ``JOB`` may be ``all`` to run every publishing job into subfolders of ``--output``.
 ``-D`` options become keyword arguments of the job, for example ``-D mode=errorifexists``
@@ -19,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linetally.plans import exams, landing, posts, prices, words
 from linetally.session import build_session, new_output_folder
+from linetally.sources.landing import LANDING_TABLES
+from linetally.sources.lines import stage_text_files
 
 # The jobs that publish sorted text output, in the order a nightly run takes them.
 PUBLISHING_JOBS = (
@@ -80,12 +86,19 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="output folder (a new one under the shared root when omitted)")
     parser.add_argument("--output2", help="second output folder of jobs that write two")
     parser.add_argument("-D", dest="options", action="append", default=[], metavar="NAME=VALUE")
+    parser.add_argument("--raw", action="append", default=[], metavar="TABLE=PATH",
+                        help="stage raw text files as a landing table in TABLES first")
     parser.add_argument("--master", help="Spark master URL (default: from the environment)")
     parser.add_argument("--show", type=int, default=20, help="result rows to print")
     args = parser.parse_args(argv)
 
+    spark = build_session(f"linetally-{args.job}", master=args.master)
+    for raw in args.raw:
+        table, _, path = raw.partition("=")
+        if table not in LANDING_TABLES:
+            parser.error(f"unknown landing table {table}")
+        stage_text_files(spark, path, args.tables, table)
     if args.job == "all":
-        spark = build_session("linetally-all", master=args.master)
         run_jobs(spark, args.tables, output_root=args.output).show(len(PUBLISHING_JOBS), truncate=False)
         return 0
     fn = jobs[args.job]
@@ -102,7 +115,6 @@ def main(argv: list[str] | None = None) -> int:
     if args.output2 and "best_output" in params:
         kwargs["best_output"] = args.output2
 
-    spark = build_session(f"linetally-{args.job}", master=args.master)
     result = fn(spark, args.tables, **kwargs)
     result.show(args.show, truncate=False)
     return 0

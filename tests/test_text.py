@@ -125,3 +125,33 @@ def test_long_words_match_a_brute_force_split(spark, data_dir):
     df = spark.createDataFrame([(c,) for c in cells], "line string")
     got = Counter(r[0] for r in df.select(F.explode(long_words(F.col("line")))).collect())
     assert got == want
+
+
+def test_raw_text_files_become_a_landing_table(spark, tmp_path):
+    from linetally.plans.words import long_word_count_job
+    from linetally.sources.lines import landing_from_text_files, stage_text_files
+    folder = tmp_path / "scenes"
+    folder.mkdir()
+    (folder / "act 1 scene 1.txt").write_bytes(b"Harvest harvest\r\n\r\nwellknown orchards\r\n")
+    (folder / "act 1 scene 2.txt").write_bytes(b"one\ntwo\rthree lanterns")
+    df = landing_from_text_files(spark, str(folder))
+    got = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.line) for r in df.collect())
+    assert got == [("act 1 scene 1.txt", 1, "Harvest harvest"), ("act 1 scene 1.txt", 2, ""),
+                   ("act 1 scene 1.txt", 3, "wellknown orchards"), ("act 1 scene 2.txt", 1, "one"),
+                   ("act 1 scene 2.txt", 2, "two"), ("act 1 scene 2.txt", 3, "three lanterns")]
+    tables = stage_text_files(spark, str(folder), str(tmp_path / "landing"), "script_lines")
+    counts = {r.word: r.n for r in long_word_count_job(spark, tables, output=str(tmp_path / "out")).collect()}
+    assert counts == {"harvest": 2, "wellknown": 1, "orchards": 1, "lanterns": 1}
+
+
+def test_line_numbers_survive_split_files(spark, tmp_path):
+    from linetally.sources.lines import landing_from_text_files
+    big = tmp_path / "big.txt"
+    big.write_text("".join(f"line {i}\n" for i in range(1, 20001)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        df = landing_from_text_files(spark, str(big))
+        rows = [(r.line_no, r.line) for r in df.collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(rows) == [(i, f"line {i}") for i in range(1, 20001)]
