@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linetally.operators import phrases as phrase_ops
 from linetally.operators import threads
 from linetally.operators.versions import VERSION_COLUMNS, latest_post_versions, line_digest
-from linetally.plans.common import lines_of, output_folder, write_job_result
+from linetally.plans.common import lines_of, materialize, output_folder, write_job_result
 from linetally.sinks.tables import read_split_table, write_split_table, write_table
 from linetally.sinks.text import REFUSE, REPLACE, tsv_line
 from linetally.sources.keyvalue import split_key_value
@@ -345,8 +345,12 @@ def top_phrases(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_top_phrases(spark: SparkSession, tables: str) -> DataFrame:
-    """``(phrase, est_n)``: phrases holding at least 0.1 % of all phrase occurrences."""
-    return phrase_ops.frequent_phrases(phrase_counts(spark, tables), 0.001)
+    """``(phrase, est_n)``: phrases holding at least 0.1 % of all phrase occurrences.
+
+    The counts are saved once, so the total and the filter both read the saved counts
+    instead of extracting phrases twice.
+    """
+    return phrase_ops.frequent_phrases(materialize(spark, phrase_counts(spark, tables)), 0.001)
 
 
 # --- Versions ------------------------------------------------------------------------------
