@@ -185,3 +185,32 @@ def strict_vs_lenient_unanswered(both: DataFrame) -> DataFrame:
                      (F.col("sq") & ~F.col("sa")).alias("in_strict"),
                      (F.col("lq") & ~F.col("la")).alias("in_lenient"))
     return out.where(F.col("in_strict") | F.col("in_lenient"))
+
+
+def first_answer_delay_by_month(posts: DataFrame) -> DataFrame:
+    """``(month, n_questions, n_answered, mean_hours_to_first_answer)`` per question month.
+
+    A question's month and start time come from its earliest question row; its first
+    answer is the earliest strict answer naming it. Created texts are read as wall-clock
+    times; rows whose created text is not a time are left out. Answers created before
+    their question count with a negative delay. One grouping per thread key collects both
+    ends (minimums merge map-side, so a hot thread costs one row per task), then months
+    are rolled up.
+    """
+    is_q, is_a = _strict_flags()
+    rows = _checked_months(posts, is_q | is_a)
+    at = F.col("created").try_cast("timestamp_ntz")
+    rows = rows.where(at.isNotNull())
+    keys = rows.select(
+        F.when(is_q, F.col("post_id")).otherwise(F.col("parent_id")).alias("question_id"),
+        F.when(is_q, F.struct(at.alias("at"), month_of("created").alias("month"))).alias("asked"),
+        F.when(is_a, at).alias("answered_at"))
+    per = keys.groupBy("question_id").agg(F.min("asked").alias("asked"),
+                                          F.min("answered_at").alias("first_answer"))
+    asked = per.where(F.col("asked").isNotNull())
+    seconds = (F.unix_micros(F.col("first_answer").cast("timestamp"))
+               - F.unix_micros(F.col("asked.at").cast("timestamp"))) / 1_000_000
+    return asked.groupBy(F.col("asked.month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_questions"),
+        F.count("first_answer").alias("n_answered"),
+        (F.avg(seconds) / 3600).alias("mean_hours_to_first_answer"))

@@ -398,3 +398,23 @@ def late_posts_by_month(spark: SparkSession, tables: str, late_days: int = 30) -
     return rows.groupBy("month").agg(F.count(F.lit(1)).alias("n_rows"),
                                      F.count_if(late).alias("n_late"),
                                      F.max(whole_days).cast("bigint").alias("max_days_late"))
+
+
+FIRST_ANSWER_DELAY_BY_MONTH_SQL = _POSTS_SQL + """
+, q AS (
+  SELECT post_id, min(struct_pack(at := TRY_CAST(replace(created, 'T', ' ') AS TIMESTAMP),
+                                  month := substr(created, 1, 7))) AS asked
+  FROM posts WHERE post_type = '1' AND TRY_CAST(replace(created, 'T', ' ') AS TIMESTAMP) IS NOT NULL
+  GROUP BY post_id),
+a AS (
+  SELECT parent_id, min(TRY_CAST(replace(created, 'T', ' ') AS TIMESTAMP)) AS first_answer
+  FROM posts WHERE post_type = '2' GROUP BY parent_id)
+SELECT q.asked.month AS month, count(*) AS n_questions, count(a.first_answer) AS n_answered,
+       avg(epoch(a.first_answer) - epoch(q.asked.at)) / 3600 AS mean_hours_to_first_answer
+FROM q LEFT JOIN a ON q.post_id = a.parent_id GROUP BY 1"""
+
+
+def first_answer_delay_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Per month asked: questions, how many got a strict answer, and the mean hours until
+    the first one arrived."""
+    return threads.first_answer_delay_by_month(_dated(spark, tables))

@@ -152,3 +152,13 @@ def test_launcher_runs_every_publishing_job(spark, data_dir, tmp_path):
     assert set(summary) == set(PUBLISHING_JOBS)
     assert summary["vowel_count_job"].n_rows == 5
     assert (tmp_path / "unanswered_strict_job").is_dir()
+
+
+def test_first_answer_delay(spark):
+    dump = _dump(spark, [("1", "1,,2020-01-05T00:00:00.000,0,q"), ("2", "2,1,2020-01-05T06:00:00.000,0,a"),
+                         ("3", "2,1,2020-01-05T03:00:00,0,a"), ("4", "1,,2020-01-09 00:00:00.000,0,q"),
+                         ("5", "1,,2020-02-01T00:00:00.000,0,q"), ("6", "2,5,2020-02-03T00:00:00.000,0,a"),
+                         ("7", "2,99,2020-02-03T00:00:00.000,0,a")])
+    got = {r.month: (r.n_questions, r.n_answered, r.mean_hours_to_first_answer)
+           for r in threads.first_answer_delay_by_month(parse_posts_strict(dump, keep=())).collect()}
+    assert got == {"2020-01": (2, 1, 3.0), "2020-02": (1, 1, 48.0)}
