@@ -208,8 +208,8 @@ def first_answer_delay_by_month(posts: DataFrame) -> DataFrame:
     per = keys.groupBy("question_id").agg(F.min("asked").alias("asked"),
                                           F.min("answered_at").alias("first_answer"))
     asked = per.where(F.col("asked").isNotNull())
-    seconds = (F.unix_micros(F.col("first_answer").cast("timestamp"))
-               - F.unix_micros(F.col("asked.at").cast("timestamp"))) / 1_000_000
+    # Differences of wall-clock times, independent of the session time zone.
+    seconds = F.timestamp_diff("MICROSECOND", F.col("asked.at"), F.col("first_answer")) / 1_000_000
     return asked.groupBy(F.col("asked.month").alias("month")).agg(
         F.count(F.lit(1)).alias("n_questions"),
         F.count("first_answer").alias("n_answered"),

@@ -393,8 +393,9 @@ def late_posts_by_month(spark: SparkSession, tables: str, late_days: int = 30) -
     rows = rows.select(threads.month_of("created").alias("month"), "ingested_at",
                        F.col("created").try_cast("timestamp_ntz").alias("created_at"))
     late = F.col("ingested_at") >= F.col("created_at") + F.make_interval(days=F.lit(late_days))
-    whole_days = F.floor((F.unix_micros(F.col("ingested_at").cast("timestamp"))
-                          - F.unix_micros(F.col("created_at").cast("timestamp"))) / 86_400_000_000)
+    # Differences of wall-clock times, independent of the session time zone.
+    micros = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("ingested_at"))
+    whole_days = F.floor(micros / 86_400_000_000)
     return rows.groupBy("month").agg(F.count(F.lit(1)).alias("n_rows"),
                                      F.count_if(late).alias("n_late"),
                                      F.max(whole_days).cast("bigint").alias("max_days_late"))
