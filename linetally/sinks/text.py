@@ -31,9 +31,17 @@ def tsv_line(key: list[Column | str], value: list[Column | str] | None = None,
 
 
 def write_sorted_text(df: DataFrame, path: str, order: list[Column | str], line: Column,
-                      mode: str = REPLACE) -> str:
-    """Write ``line`` for every row, ordered by ``order``, as text files under ``path``."""
-    df.orderBy(*order).select(line.alias("value")).write.mode(mode).text(path)
+                      mode: str = REPLACE, single_file: bool = False) -> str:
+    """Write ``line`` for every row, ordered by ``order``, as text files under ``path``.
+
+    With ``single_file`` the sorted range partitions are concatenated in order into one
+    part file (without a second shuffle); meant for small results only, since one task
+    writes everything.
+    """
+    ordered = df.orderBy(*order).select(line.alias("value"))
+    if single_file:
+        ordered = ordered.coalesce(1)
+    ordered.write.mode(mode).text(path)
     return path
 
 

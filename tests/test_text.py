@@ -155,3 +155,15 @@ def test_line_numbers_survive_split_files(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted(rows) == [(i, f"line {i}") for i in range(1, 20001)]
+
+
+def test_sorted_text_single_file_keeps_byte_order(spark, tmp_path):
+    from linetally.sinks.text import tsv_line, write_sorted_text
+    words = [(w, i) for i, w in enumerate(["zeta", "Alpha", "alpha", "ébène", "beta", "10", "9", ""])]
+    df = spark.createDataFrame(words, "word string, n long").repartition(5)
+    out = str(tmp_path / "one")
+    write_sorted_text(df, out, ["word"], tsv_line(["word"], ["n"]), single_file=True)
+    parts = [p for p in (tmp_path / "one").iterdir() if p.name.startswith("part-")]
+    assert len(parts) == 1
+    keys = [line.split("\t")[0] for line in parts[0].read_text(encoding="utf-8").splitlines()]
+    assert keys == sorted((w for w, _ in words), key=lambda w: w.encode())
