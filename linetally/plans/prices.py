@@ -94,6 +94,11 @@ KEYED_TRANSFORM_PRICE_TOTALS_SQL = f"""
 SELECT split_part(line, '@', 1) AS area, CAST(sum(CAST({_FEED_PRICE} AS BIGINT)) AS BIGINT) AS total_price
 FROM price_feed WHERE line IS NOT NULL GROUP BY 1"""
 
+KEYED_TRANSFORM_HOOK_SQL = f"""
+SELECT split_part(line, '@', 1) AS area, count(*) AS n_sales,
+       CAST(sum(CAST({_FEED_PRICE} AS BIGINT)) AS BIGINT) AS total_price
+FROM price_feed WHERE line IS NOT NULL GROUP BY 1"""
+
 
 def _mean_line():
     return tsv_line(["area"], ["mean_price"])

@@ -51,6 +51,7 @@ CASES = [
     (prices.scan_price_feed_kv, prices.SCAN_PRICE_FEED_KV_SQL),
     (prices.price_ingest_quarantine, prices.PRICE_INGEST_QUARANTINE_SQL),
     (prices.keyed_transform_price_totals, prices.KEYED_TRANSFORM_PRICE_TOTALS_SQL),
+    (prices.keyed_transform_hook, prices.KEYED_TRANSFORM_HOOK_SQL),
     (exams.subject_mean_job, exams.SUBJECT_MEAN_SQL),
     (exams.subject_school_mean_job, exams.SUBJECT_SCHOOL_MEAN_SQL),
     (exams.subject_exact_mean, exams.SUBJECT_EXACT_MEAN_SQL),
