@@ -56,7 +56,7 @@ def run_jobs(spark: SparkSession, tables: str, names: tuple[str, ...] = PUBLISHI
 
     Returns one row per job: ``job``, ``output`` (its folder) and ``n_rows`` (result rows).
     Jobs run one after another; each is a distributed Spark job of its own, and only the
-    per-job summary (one row per job) comes back to the driver.
+    per-job summary (one row per job) comes back to the Spark driver.
     """
     jobs = job_table()
     root = output_root or new_output_folder(spark, "jobs")

@@ -222,14 +222,14 @@ def unanswered_strict(spark: SparkSession, tables: str) -> DataFrame:
 
 def unanswered_strict_job(spark: SparkSession, tables: str, output: str | None = None,
                           mode: str = REPLACE) -> DataFrame:
-    """The newer unanswered-questions job: ids written one per line in byte order."""
+    """Strictly unanswered question ids, written one per line in byte order."""
     return write_job_result(spark, unanswered_strict(spark, tables), "unanswered_strict", output,
                             ["post_id"], tsv_line(["post_id"]), mode)
 
 
 def unanswered_lenient_job(spark: SparkSession, tables: str, output: str | None = None,
                            mode: str = REFUSE) -> DataFrame:
-    """The older unanswered-questions job (lenient answers); refuses an existing output folder."""
+    """Unanswered question ids under lenient answers; refuses an existing output folder."""
     result = threads.unanswered(_lenient_keys(spark, tables))
     return write_job_result(spark, result, "unanswered_lenient", output, ["post_id"],
                             tsv_line(["post_id"]), mode)

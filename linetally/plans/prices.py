@@ -106,7 +106,7 @@ def _mean_line():
 
 def price_mean_delimited_job(spark: SparkSession, tables: str, output: str | None = None,
                              mode: str = REPLACE) -> DataFrame:
-    """The first price job: floating-point mean per trimmed area of ``AREA,PRICE`` lines."""
+    """Floating-point mean price per trimmed area of ``AREA,PRICE`` lines, written as text."""
     sales = parse_delimited_prices(lines_of(spark, tables, PRICE_LINES), keep=())
     means = grouped_mean(sales, ["area"], "price", truncate=False, mean="mean_price")
     return write_job_result(spark, means, "price_mean_delimited", output, ["area"], _mean_line(), mode)
@@ -114,7 +114,7 @@ def price_mean_delimited_job(spark: SparkSession, tables: str, output: str | Non
 
 def price_mean_keyvalue_job(spark: SparkSession, tables: str, output: str | None = None,
                             mode: str = REPLACE) -> DataFrame:
-    """The second price job: key before the first comma (untrimmed), mean of the decimal price."""
+    """Mean decimal price per key before the first comma (untrimmed), written as text."""
     sales = parse_keyed_prices(lines_of(spark, tables, PRICE_LINES), sep=",", whole=False,
                                value_field_sep=",", keep=())
     means = grouped_mean(sales, ["area"], "price", truncate=False, mean="mean_price")
@@ -123,7 +123,7 @@ def price_mean_keyvalue_job(spark: SparkSession, tables: str, output: str | None
 
 def price_truncated_mean_job(spark: SparkSession, tables: str, output: str | None = None,
                              mode: str = REPLACE) -> DataFrame:
-    """The third price job: whole-number feed prices, integer mean truncated toward zero."""
+    """Integer mean of whole-number ``@`` feed prices per untrimmed area, truncated toward zero."""
     sales = parse_keyed_prices(lines_of(spark, tables, PRICE_FEED), sep="@", whole=True, keep=())
     means = grouped_mean(sales, ["area"], "price", truncate=True, as_double=True, mean="mean_price")
     return write_job_result(spark, means, "price_truncated_mean", output, ["area"], _mean_line(), mode)
@@ -183,7 +183,7 @@ def approx_price_quantiles_by_area(spark: SparkSession, tables: str) -> DataFram
     return approx_quantiles(sales, ["area"], "price", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
 
 
-# The shipped example of the user hook: the map step reads key and whole-number value,
+# Example use of the user hook: the map step reads key and whole-number value,
 # the combine and reduce steps sum values per key.
 def _map_feed_line(batch: pd.DataFrame) -> pd.DataFrame:
     parts = batch["line"].str.split("@", n=1, expand=True).reindex(columns=[0, 1])

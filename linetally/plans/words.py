@@ -89,7 +89,7 @@ def long_word_count_job(spark: SparkSession, tables: str, output: str | None = N
                         mode: str = REFUSE) -> DataFrame:
     """The word-analysis job: long-word counts written as ``word<TAB>n`` lines in word order.
 
-    Like the original job it refuses to run when the output folder already exists.
+    It refuses to run when the output folder already exists, so no earlier result is replaced.
     """
     counts = long_word_counts(spark, tables)
     return write_job_result(spark, counts, "long_word_count", output, ["word"],
