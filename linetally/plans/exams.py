@@ -228,3 +228,23 @@ def published_vs_computed_means(spark: SparkSession, tables: str) -> DataFrame:
     return joined.select("subject", "school", "computed_mean",
                          F.coalesce(F.col("n_published"), F.lit(0)).alias("n_published"),
                          "min_published", "max_published")
+
+
+ABSENCE_BY_SCHOOL_SQL = _SCORES_SQL + r"""
+SELECT trimmed_subject AS subject, regexp_replace(school, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS school,
+       count(*) AS n_lines, count(*) FILTER (WHERE score = -1) AS n_absent,
+       CAST(count(*) FILTER (WHERE score = -1) AS DOUBLE) / count(*) AS absent_share
+FROM scores GROUP BY 1, 2"""
+
+
+def absence_by_school(spark: SparkSession, tables: str) -> DataFrame:
+    """Per trimmed (subject, school): exam lines, absent candidates (score -1) and their share.
+
+    Absences pull truncated means down; this report shows where they concentrate.
+    """
+    scores = _scores(spark, tables)
+    keys = [java_trim("subject").alias("subject"), java_trim("school").alias("school")]
+    absent = F.col("score") == -1
+    return scores.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(absent).alias("n_absent"),
+        (F.count_if(absent) / F.count(F.lit(1))).alias("absent_share"))
