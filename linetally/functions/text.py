@@ -6,6 +6,8 @@ runs inside whole-stage code generation on the executors; no Python runs per row
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +18,13 @@ TRIM_CHARS = "".join(chr(code) for code in range(0x00, 0x21))
 # Line breaks inside one stored cell: CRLF, a lone CR or a lone LF.
 LINE_BREAKS = r"\r\n|\r|\n"
 
-# Everything but ASCII letters and the whitespace class of Java regular expressions
-# (space, tab, LF, VT, FF, CR) is deleted before words are split.
-NOT_LETTER_OR_SPACE = r"[^A-Za-z\s]"
+# Before words are split, everything but ASCII letters and the whitespace class of Java
+# regular expressions (space, tab, LF, VT, FF, CR) is deleted. The deletion works on
+# bytes: every byte value from 0x00 to 0xFF other than those characters is dropped. Every
+# byte of a multi-byte UTF-8 character is 0x80 or above, so deleting these bytes from the
+# UTF-8 encoding removes exactly the characters that are not kept.
+KEPT_CHARS = string.ascii_letters + " \t\n\x0b\f\r"
+DELETED_BYTES = "".join(chr(b) for b in range(0x100) if chr(b) not in KEPT_CHARS)
 
 # The lowercase ASCII vowels counted by the vowel analysis.
 VOWELS = ("a", "e", "i", "o", "u")
@@ -60,6 +66,18 @@ def split_cell_lines(c: Column | str) -> Column:
     return F.split(_col(c), LINE_BREAKS, -1)
 
 
+def letters_and_spaces(c: Column | str) -> Column:
+    """Delete every character that is not an ASCII letter or ASCII whitespace.
+
+    Equal to ``regexp_replace(c, '[^A-Za-z\\s]', '')`` but several times faster: the
+    UTF-8 bytes are viewed one byte per character (ISO-8859-1) and the unwanted byte
+    values are dropped with ``translate``, a table lookup per byte instead of a regular
+    expression. The result is plain ASCII, so it reads the same in any encoding.
+    """
+    as_bytes = F.decode(F.encode(_col(c), "UTF-8"), "ISO-8859-1")
+    return F.translate(as_bytes, DELETED_BYTES, "")
+
+
 def long_words(c: Column | str, min_len: int = 7) -> Column:
     """Array of the long words of a cell, in order of appearance.
 
@@ -74,7 +92,7 @@ def long_words(c: Column | str, min_len: int = 7) -> Column:
     materialising the short ones.
     """
     one_line = F.translate(_col(c), "\r\n", "  ")
-    cleaned = F.lower(F.regexp_replace(one_line, NOT_LETTER_OR_SPACE, ""))
+    cleaned = F.lower(letters_and_spaces(one_line))
     return F.regexp_extract_all(cleaned, F.lit("[^ ]{%d,}" % min_len), 0)
 
 
@@ -91,7 +109,7 @@ def word_pairs(c: Column | str, min_len: int = 5) -> Column:
     previous one, the lazy group skips whole pairs that fail the length test, and the
     captured group is the next kept pair, so alignment never drifts.
     """
-    cleaned = F.regexp_replace(F.lower(_col(c)), NOT_LETTER_OR_SPACE, "")
+    cleaned = letters_and_spaces(F.lower(_col(c)))
     pattern = r"\G(?:[^ ]* [^ ]*(?: |\z))*?([^ ]{%d,} [^ ]{%d,})(?: |\z)" % (min_len, min_len)
     return F.regexp_extract_all(cleaned, F.lit(pattern), 1)
 

@@ -68,3 +68,13 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     keys = [threads.thread_keys(parse_posts_strict(d, keep=())) for d in (dump.repartition(1), dump.repartition(7))]
     assert sorted(map(tuple, threads.unanswered(keys[0]).collect())) == \
         sorted(map(tuple, threads.unanswered(keys[1]).collect()))
+
+
+@SETTINGS
+@given(st.lists(st.text(max_size=60), min_size=1, max_size=10))
+def test_byte_level_cleaning_equals_the_regular_expression(spark, values):
+    from linetally.functions.text import letters_and_spaces
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r[0] for r in df.select(letters_and_spaces("s")).collect()]
+    want = [r[0] for r in df.select(F.regexp_replace("s", r"[^A-Za-z\s]", "")).collect()]
+    assert got == want
