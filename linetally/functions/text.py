@@ -110,7 +110,9 @@ def word_pairs(c: Column | str, min_len: int = 5) -> Column:
     captured group is the next kept pair, so alignment never drifts.
     """
     cleaned = letters_and_spaces(F.lower(_col(c)))
-    pattern = r"\G(?:[^ ]* [^ ]*(?: |\z))*?([^ ]{%d,} [^ ]{%d,})(?: |\z)" % (min_len, min_len)
+    # Possessive runs (*+, {n,}+): a token never contains a space, so giving characters
+    # back can never help a match, and forbidding it saves the regex engine the attempts.
+    pattern = r"\G(?:[^ ]*+ [^ ]*+(?: |\z))*?([^ ]{%d,}+ [^ ]{%d,}+)(?: |\z)" % (min_len, min_len)
     return F.regexp_extract_all(cleaned, F.lit(pattern), 1)
 
 
