@@ -18,9 +18,14 @@ POST_FIELDS = ("post_id", "post_type", "parent_id", "created", "n_comments", "bo
 
 
 def _strict_rest(text: str, sep: str) -> Column:
-    # Trailing empty fields are dropped, as a Java split drops them, so a body keeps
-    # its inner commas but loses trailing ones.
-    return F.rtrim(after_first(text, sep), F.lit(","))
+    """The text after the first ``sep`` without trailing commas.
+
+    Trailing empty fields are dropped, as a Java split drops them, so a body keeps its
+    inner commas but loses trailing ones. Trimming with a character set walks and copies
+    the whole string, so it only runs on the few lines that end with a comma.
+    """
+    rest = after_first(text, sep)
+    return F.when(rest.endswith(F.lit(",")), F.rtrim(rest, F.lit(","))).otherwise(rest)
 
 
 def _nth_field(rest: Column, n: int) -> Column:
@@ -32,19 +37,18 @@ def _nth_field(rest: Column, n: int) -> Column:
 def _strict_fields(text: str, sep: str) -> dict[str, Column]:
     # Only rows with at least four fields after trailing commas go pass validation, and
     # for those the first four fields read the same with or without the trailing commas,
-    # so they are cut from the raw rest with cheap prefix scans. The body is the trimmed
-    # rest after its fourth comma, inner commas included.
+    # so they are cut from the raw rest with cheap prefix scans; a job that needs only
+    # type and parent never copies the body. The body is the fifth part of one split
+    # into at most five parts, inner commas kept.
     rest = after_first(text, sep)
-    trimmed = F.rtrim(rest, F.lit(","))
-    head = F.length(F.substring_index(rest, ",", 4))
-    body = F.when(F.length(trimmed) > head, F.substr(trimmed, head + F.lit(2))).otherwise(F.lit(""))
+    body = F.get(F.split(_strict_rest(text, sep), ",", 5), 4)
     return {
         "post_id": before_first(text, sep),
         "post_type": _nth_field(rest, 1),
         "parent_id": _nth_field(rest, 2),
         "created": _nth_field(rest, 3),
         "n_comments": _nth_field(rest, 4),
-        "body": body,
+        "body": F.coalesce(body, F.lit("")),
     }
 
 
@@ -52,10 +56,10 @@ def strict_ok(text: str = "line", sep: str = "\t") -> Column:
     """True when a line has at least four comma fields after trailing commas go.
 
     That holds exactly when the rest, with trailing commas removed, still reaches past
-    its third comma.
+    its third comma. Lengths are compared in bytes, which needs no walk over the string.
     """
-    rest = after_first(text, sep)
-    return F.length(F.rtrim(rest, F.lit(","))) > F.length(F.substring_index(rest, ",", 3))
+    rest = _strict_rest(text, sep)
+    return F.octet_length(rest) > F.octet_length(F.substring_index(rest, ",", 3))
 
 
 def parse_posts_strict(lines: DataFrame, sep: str = "\t", text: str = "line",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linetally.functions.text import java_trim, long_words, word_pairs
 from linetally.operators import threads
 from linetally.operators.words import long_word_counts
-from linetally.sources.posts import parse_posts_strict
+from linetally.sources.posts import POST_FIELDS, parse_posts_strict, strict_ok
 
 # Random text drawn from letters, spaces, tabs, line breaks, punctuation, digits and a few
 # characters that change under lowercasing (made-up strings, not real content).
@@ -78,3 +78,30 @@ def test_byte_level_cleaning_equals_the_regular_expression(spark, values):
     got = [r[0] for r in df.select(letters_and_spaces("s")).collect()]
     want = [r[0] for r in df.select(F.regexp_replace("s", r"[^A-Za-z\s]", "")).collect()]
     assert got == want
+
+
+def _py_strict_post(line: str) -> tuple | None:
+    """The strict reading of one dump line: id before the first tab, then the rest without
+    trailing commas split at commas into at most five parts; None when under four."""
+    tab = line.find("\t")
+    post_id, rest = (line[:tab], line[tab + 1:]) if tab >= 0 else (line, "")
+    parts = rest.rstrip(",").split(",", 4)
+    if len(parts) < 4:
+        return None
+    return (post_id, *parts[:4], parts[4] if len(parts) == 5 else "")
+
+
+# Made-up dump lines: ids, commas, tabs, spaces and multi-byte letters in any order.
+dump_lines = st.lists(st.text(alphabet=list("ab1,,,\t é"), max_size=16), min_size=1, max_size=12)
+
+
+@SETTINGS
+@given(dump_lines)
+def test_strict_post_fields_equal_the_rules(spark, lines):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_no int, line string")
+    want = {i: _py_strict_post(v) for i, v in enumerate(lines)}
+    oks = {r[0]: r[1] for r in df.select("line_no", strict_ok("line")).collect()}
+    assert oks == {i: w is not None for i, w in want.items()}
+    parsed = parse_posts_strict(df.where(strict_ok("line")))
+    got = {r["line_no"]: tuple(r[c] for c in POST_FIELDS) for r in parsed.collect()}
+    assert got == {i: w for i, w in want.items() if w is not None}
