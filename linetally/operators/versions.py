@@ -22,15 +22,16 @@ def latest_post_versions(posts: DataFrame, digest: str = "line_digest") -> DataF
     ``posts`` holds the strict post fields plus ``ingested_at``, ``file_name``,
     ``line_no`` and a ``digest`` of the raw line (see :func:`line_digest`). The latest row
     has the largest ``ingested_at``, ties going to the largest ``(file_name, line_no)``;
-    it is picked by one maximum over a struct led by that ordering, which merges
-    map-side, so even a post landed very many times reaches the shuffle as one row per
-    task. ``versions`` counts distinct line texts by their digests, so only 32 bytes per
+    it is picked by ``max_by`` on that three-field ordering (rows equal in it are copies
+    of one line), which merges map-side, so even a post landed very many times reaches
+    the shuffle as one row per task. ``versions`` counts distinct line texts by their digests, so only 32 bytes per
     line (not the text) are shuffled for it. Both results come out hash-partitioned by
     ``post_id`` and are joined without another shuffle. Replaying rows already seen
     changes nothing, since a maximum and a distinct count are idempotent.
     """
-    order_and_fields = F.struct("ingested_at", "file_name", "line_no", *POST_FIELDS[1:])
-    latest = posts.groupBy("post_id").agg(F.max(order_and_fields).alias("_latest"))
+    fields = F.struct("ingested_at", *POST_FIELDS[1:])
+    landing_order = F.struct("ingested_at", "file_name", "line_no")
+    latest = posts.groupBy("post_id").agg(F.max_by(fields, landing_order).alias("_latest"))
     versions = (posts.select("post_id", digest).distinct()
                 .groupBy("post_id").agg(F.count(F.lit(1)).alias("versions")))
     joined = latest.join(versions, "post_id")
