@@ -9,8 +9,10 @@ batch or one key group.
 A combine step must be associative and commutative and must keep the key columns, so it
 can run any number of times at any level. With one, a hot key never reaches its reducer
 as a large group: mapped rows are combined per task (flushing whenever the running
-partial grows past ``flush_rows``), then again per ``(key, salt)`` across ``salts``
-buckets, so the reducer sees at most ``salts`` rows per key.
+partial grows past ``flush_rows``), the partials are hash-partitioned by key and
+combined again as they stream through each partition, so the reducer sees a handful
+of rows per key however many tasks produced them. The combine must accept rows of many
+keys at once (a pandas ``groupby`` inside it does that).
 """
 
 from __future__ import annotations
@@ -19,7 +21,6 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linetally.session import ship_package
@@ -54,16 +55,17 @@ def _combining_mapper(map_fn: PandasFn, combine_fn: PandasFn | None, flush_rows:
 
 def keyed_transform(df: DataFrame, map_fn: PandasFn, map_schema: StructType | str, keys: list[str],
                     reduce_fn: PandasFn, out_schema: StructType | str, combine_fn: PandasFn | None = None,
-                    salts: int = 64, flush_rows: int = 100_000) -> DataFrame:
+                    flush_rows: int = 100_000) -> DataFrame:
     """Apply the user's map, optional combine and per-key reduce as one Spark plan."""
     ship_package(df.sparkSession)
     mapped = df.mapInPandas(_combining_mapper(map_fn, combine_fn, flush_rows), map_schema)
     if combine_fn is not None:
-        columns = mapped.columns
-        salted = mapped.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
+        # Second combine level: the per-task partials of a key meet in one partition and
+        # are merged batch by batch there, one Python call per Arrow batch (not per key).
+        mapped = mapped.repartition(*keys).mapInPandas(
+            _combining_mapper(_unchanged, combine_fn, flush_rows), mapped.schema)
+    return mapped.groupBy(*keys).applyInPandas(reduce_fn, out_schema)
 
-        def combine_group(pdf: pd.DataFrame) -> pd.DataFrame:
-            return combine_fn(pdf[columns])
 
-        mapped = salted.groupBy(*keys, "_salt").applyInPandas(combine_group, mapped.schema)
-    return mapped.groupBy(*keys).applyInPandas(reduce_fn, out_schema)
+def _unchanged(batch: pd.DataFrame) -> pd.DataFrame:
+    return batch

@@ -149,6 +149,25 @@ def test_hook_is_partitioning_independent(spark):
                                         ("k2", sum(range(2, 1000, 3)))]
 
 
+
+def test_hook_reducer_sees_few_rows_of_a_hot_key(spark):
+    # One key holds nine tenths of the rows, spread over many input partitions.
+    rows = [("hot" if i % 10 else f"k{i}", 1) for i in range(20_000)]
+    df = spark.createDataFrame(rows, "k string, v long").repartition(16)
+
+    def combine(b: pd.DataFrame) -> pd.DataFrame:
+        return b.groupby("k", as_index=False)["v"].sum()
+
+    def reduce(b: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"k": [b["k"].iloc[0]], "total": [int(b["v"].sum())], "seen": [len(b)]})
+
+    out = keyed_transform(df, lambda b: b, "k string, v long", ["k"], reduce,
+                          "k string, total long, seen long", combine_fn=combine)
+    hot = out.where("k = 'hot'").first()
+    assert hot.total == 18_000
+    assert hot.seen <= 2
+    assert out.count() == 2_001
+
 def _rank_ok(values, value, q, slack):
     values = sorted(values)
     n = len(values)
