@@ -9,10 +9,11 @@ machine-local path.
 
 from __future__ import annotations
 
+import io
 import os
-import shutil
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -87,21 +88,49 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run user Python (pandas functions in ``mapInPandas`` or
     ``applyInPandas``) need the package on every executor. A deployment normally passes
-    it with ``--py-files``; this ships the installed copy through ``addPyFile`` so a plain
-    session works too.
+    it with ``--py-files``, and then nothing is done; otherwise the package is zipped
+    into the shared folder (see :func:`shared_root`) and added with ``addPyFile``, so a
+    plain session works too without relying on any machine-local folder.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    if "linetally" in sc.getConf().get("spark.submit.pyFiles", ""):
+        _SHIPPED.add(app)
+        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="linetally-pkg-")
-    archive = shutil.make_archive(os.path.join(staging, "linetally"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir="linetally")
-    sc.addPyFile(archive)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = f"{shared_root(spark)}/packages/{app}-{uuid.uuid4().hex[:8]}/linetally.zip"
+    _write_bytes(spark, target, buffer.getvalue())
+    sc.addPyFile(target)
     _SHIPPED.add(app)
 
 
+def _write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file on the file system ``path`` names (local, HDFS or object store)."""
+    if "://" not in path or path.startswith("file:"):
+        local = local_path(path)
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        with open(local, "wb") as out:
+            out.write(data)
+        return
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(hpath, True)
+    try:
+        stream.write(bytearray(data))
+    finally:
+        stream.close()
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme, for code that must touch a local path directly."""
     return path[len("file:"):] if path.startswith("file:") else path
