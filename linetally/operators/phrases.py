@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.text import word_pairs
-from linetally.operators.topk import top_k
+from linetally.operators.threads import month_of
+from linetally.operators.topk import top_k, top_k_per_group
 
 
 def word_pair_phrases(posts: DataFrame, body: str = "body", keep: tuple[str, ...] = ("file_name", "line_no"),
@@ -30,6 +31,22 @@ def top_phrases(counts: DataFrame, k: int = 20) -> DataFrame:
     return top_k(counts, [F.col("n").desc(), F.col("phrase").asc()], k).select("rank", "phrase", "n")
 
 
+def top_phrases_by_month(posts: DataFrame, k: int = 5, body: str = "body", created: str = "created",
+                         min_len: int = 5) -> DataFrame:
+    """``(month, rank, phrase, n)``: the ``k`` most frequent phrases of every month.
+
+    The month is the first seven characters of the created text, as written; ties go to
+    the smaller phrase. Counts are aggregated per ``(month, phrase)`` with a map-side
+    partial count, and the per-month choice keeps only ``k`` rows per task and month
+    before it shuffles, so a busy month never gathers all its phrases in one task.
+    """
+    phrases = posts.select(month_of(created).alias("month"),
+                           F.explode(word_pairs(F.col(body), min_len)).alias("phrase"))
+    counts = phrases.groupBy("month", "phrase").agg(F.count(F.lit(1)).alias("n"))
+    best = top_k_per_group(counts, ["month"], [F.col("n").desc(), F.col("phrase").asc()], k)
+    return best.select("month", "rank", "phrase", "n")
+
+
 def frequent_phrases(counts: DataFrame, support: float = 0.001) -> DataFrame:
     """``(phrase, est_n)`` for every phrase with at least ``support`` of all occurrences.
 

@@ -15,3 +15,17 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank: str = "rank") -> Dat
     """
     best = df.orderBy(*order).limit(k)
     return best.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
+                    rank: str = "rank") -> DataFrame:
+    """The first ``k`` rows of every group under ``order``, numbered 1..k in ``rank``.
+
+    A ``row_number() <= k`` filter over the group window is planned as a two-level
+    limit: before the shuffle every task sorts its own rows and keeps its best ``k`` per
+    group (Spark's partial window group limit), so a group holding most of the rows
+    reaches its final task as at most ``k`` rows per input task, never whole.
+    """
+    w = Window.partitionBy(*group).orderBy(*order)
+    best = df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
+    return best.withColumn(rank, F.col("_rn").cast("int")).drop("_rn")

@@ -353,6 +353,29 @@ def approx_top_phrases(spark: SparkSession, tables: str) -> DataFrame:
     return phrase_ops.frequent_phrases(materialize(spark, phrase_counts(spark, tables)), 0.001)
 
 
+TOP_PHRASES_BY_MONTH_SQL = _POSTS_SQL + r"""
+, month_tokens AS (
+  SELECT substr(created, 1, 7) AS month,
+         string_split(regexp_replace(lower(body), '[^A-Za-z \t\n\x0B\f\r]', '', 'g'), ' ') AS t
+  FROM posts),
+month_pairs AS (
+  SELECT month, t[i] AS a, t[i + 1] AS b
+  FROM (SELECT month, t, unnest(range(1, len(t), 2)) AS i FROM month_tokens)),
+month_counts AS (
+  SELECT month, a || ' ' || b AS phrase, count(*) AS n FROM month_pairs
+  WHERE length(a) > 4 AND length(b) > 4 GROUP BY 1, 2),
+ranked AS (
+  SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY n DESC, phrase) AS INTEGER) AS rank,
+         phrase, n
+  FROM month_counts)
+SELECT month, rank, phrase, n FROM ranked WHERE rank <= 5"""
+
+
+def top_phrases_by_month(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
+    """``(month, rank, phrase, n)``: the five most frequent phrases of each created month,
+    over the bodies of all posts, to follow what the site talks about over time."""
+    return phrase_ops.top_phrases_by_month(_strict(spark, tables, keep=()), k)
+
 # --- Versions ------------------------------------------------------------------------------
 
 def posts_latest_version(spark: SparkSession, tables: str, output: str | None = None,

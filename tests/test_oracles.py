@@ -39,6 +39,7 @@ CASES = [
     (posts.phrase_counts_questions_only, posts.PHRASE_COUNTS_QUESTIONS_ONLY_SQL),
     (posts.word_pair_phrases, posts.WORD_PAIR_PHRASES_SQL),
     (posts.top_phrases, posts.TOP_PHRASES_SQL),
+    (posts.top_phrases_by_month, posts.TOP_PHRASES_BY_MONTH_SQL),
     (posts.posts_latest_version, posts.POSTS_LATEST_VERSION_SQL),
     (posts.post_ingest_quarantine, posts.POST_INGEST_QUARANTINE_SQL),
     (prices.price_mean_delimited_job, prices.PRICE_MEAN_DELIMITED_SQL),

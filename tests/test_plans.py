@@ -51,3 +51,13 @@ def test_scans_read_only_the_line_column(spark, data_dir):
 def test_top_k_takes_ordered_rows_per_task(spark, data_dir):
     plan = _plan(words.top_long_words(spark, f"{data_dir}/sf0.001"))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_top_k_per_month_limits_each_task_before_the_shuffle(spark, data_dir):
+    plan = _plan(posts.top_phrases_by_month(spark, f"{data_dir}/sf0.001"))
+    lines = plan.splitlines()
+    partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line]
+    month_exchange = [i for i, line in enumerate(lines) if re.search(r"Exchange hashpartitioning\(month#\d+, ", line)]
+    assert partial and month_exchange
+    # The plan prints parents first: the partial limit sits below the month shuffle.
+    assert partial[0] > month_exchange[0]
