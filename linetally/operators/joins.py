@@ -1,0 +1,37 @@
+"""Joining rows to a per-key summary of themselves.
+
+A summary has one row per key, so it is usually small, but its size follows the number
+of distinct keys, not a constant. It is therefore saved once to the shared checkpoint
+folder and counted: at or under ``max_broadcast_rows`` it is broadcast, so the rows are
+joined where they lie and a key holding a third of all rows costs no shuffle at all;
+above it the join is a shuffle join, where adaptive execution splits the partitions of
+hot keys (``spark.sql.adaptive.skewJoin.enabled``).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linetally.session import ensure_checkpoint_dir
+
+# Largest summary broadcast to every task: a few tens of MB for short keys.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str],
+                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Every row of ``rows`` with the columns of its key's ``summary`` row.
+
+    Keys match null-safely (a NULL key finds the NULL group's summary). Rows whose key has
+    no summary row are dropped, as in an inner join.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    saved = summary.checkpoint(eager=True)
+    if saved.count() <= max_broadcast_rows:
+        saved = F.broadcast(saved)
+    renamed = saved.select(*[F.col(k).alias(f"_key_{k}") for k in keys],
+                           *[c for c in saved.columns if c not in keys])
+    cond = [rows[k].eqNullSafe(renamed[f"_key_{k}"]) for k in keys]
+    joined = rows.join(renamed, cond, "inner")
+    return joined.drop(*[f"_key_{k}" for k in keys])

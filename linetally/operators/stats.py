@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linetally.operators.joins import MAX_BROADCAST_ROWS, join_summary
+
 
 def grouped_mean(df: DataFrame, keys: list[Column | str], value: str, truncate: bool = True,
                  as_double: bool = True, mean: str = "mean_score", count: str | None = None) -> DataFrame:
@@ -30,6 +32,22 @@ def grouped_mean(df: DataFrame, keys: list[Column | str], value: str, truncate:
     return agg.select(*cols)
 
 
+def above_truncated_mean(df: DataFrame, keys: list[str], value: str,
+                         max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Per ``keys``: ``n_lines``, the truncated integer ``mean_score`` and ``n_above``, the
+    rows whose ``value`` is strictly above that mean.
+
+    The means come from a partial ``(sum, count)`` aggregate; the rows are then joined to
+    them (see :func:`linetally.operators.joins.join_summary`) and counted again per key,
+    with a map-side partial count, so no key's rows are ever gathered in one task.
+    """
+    means = grouped_mean(df, keys, value, truncate=True, as_double=False, count="n_lines")
+    joined = join_summary(df.select(*keys, value), means, keys, max_broadcast_rows)
+    return joined.groupBy(*keys).agg(
+        F.max("n_lines").alias("n_lines"), F.max("mean_score").alias("mean_score"),
+        F.count_if(F.col(value) > F.col("mean_score")).alias("n_above"))
+
+
 def price_summary(sales: DataFrame, key: str = "area", value: str = "price") -> DataFrame:
     """Per key: ``n_sales``, ``min_price``, ``max_price`` and ``mean_price``."""
     return sales.groupBy(key).agg(

@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.text import java_trim
-from linetally.operators.stats import approx_quantiles, best_in_group, grouped_mean, rank_in_group
+from linetally.operators.stats import (
+    above_truncated_mean,
+    approx_quantiles,
+    best_in_group,
+    grouped_mean,
+    rank_in_group,
+)
 from linetally.plans.common import lines_of, materialize, output_folder, write_job_result
 from linetally.sinks.tables import read_split_table, write_split_table
 from linetally.sinks.text import REPLACE, tsv_line, write_sorted_text
@@ -248,3 +254,24 @@ def absence_by_school(spark: SparkSession, tables: str) -> DataFrame:
     return scores.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_if(absent).alias("n_absent"),
         (F.count_if(absent) / F.count(F.lit(1))).alias("absent_share"))
+
+
+CANDIDATES_ABOVE_SCHOOL_MEAN_SQL = _SCORES_SQL + """
+, pair_means AS (
+  SELECT subject, school, count(*) AS n_lines, CAST(sum(score) // count(*) AS BIGINT) AS mean_score
+  FROM scores GROUP BY subject, school)
+SELECT s.subject, s.school, m.n_lines, m.mean_score, count(*) FILTER (WHERE s.score > m.mean_score) AS n_above
+FROM scores s JOIN pair_means m
+  ON s.subject IS NOT DISTINCT FROM m.subject AND s.school IS NOT DISTINCT FROM m.school
+GROUP BY s.subject, s.school, m.n_lines, m.mean_score"""
+
+
+def candidates_above_school_mean(spark: SparkSession, tables: str) -> DataFrame:
+    """Per untrimmed (subject, school): exam lines, the truncated mean the chained job
+    publishes, and how many lines score strictly above it.
+
+    Shows whether a school's mean is carried by most of its candidates or pulled up by a
+    few; the per-school means are joined back to the exam lines, broadcast when their
+    counted size allows.
+    """
+    return above_truncated_mean(_scores(spark, tables), ["subject", "school"], "score")

@@ -66,6 +66,7 @@ CASES = [
     (landing.landing_file_audit, landing.LANDING_FILE_AUDIT_SQL),
     (exams.published_vs_computed_means, exams.PUBLISHED_VS_COMPUTED_MEANS_SQL),
     (exams.absence_by_school, exams.ABSENCE_BY_SCHOOL_SQL),
+    (exams.candidates_above_school_mean, exams.CANDIDATES_ABOVE_SCHOOL_MEAN_SQL),
     (prices.price_feed_comparison, prices.PRICE_FEED_COMPARISON_SQL),
     (posts.late_posts_by_month, posts.LATE_POSTS_BY_MONTH_SQL),
     (posts.first_answer_delay_by_month, posts.FIRST_ANSWER_DELAY_BY_MONTH_SQL),

@@ -9,8 +9,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from linetally.operators.joins import join_summary
 from linetally.operators.keyed import keyed_transform
-from linetally.operators.stats import best_in_group, grouped_mean, rank_in_group
+from linetally.operators.stats import above_truncated_mean, best_in_group, grouped_mean, rank_in_group
 from linetally.plans import exams, posts, prices, words
 from linetally.sources.prices import classify_delimited_prices, parse_delimited_prices, parse_keyed_prices
 from linetally.sources.scores import parse_school_means, parse_scores
@@ -234,3 +235,25 @@ def test_student_id_must_be_digits_as_written(spark):
     got = {r.line_no: (r.ok, r.student_id, r.score) for r in classify_scores(lines).collect()}
     assert got == {1: (True, 1, 5), 2: (False, None, None), 3: (True, 3, 6), 4: (False, None, None),
                    5: (False, None, None)}
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
+def test_summary_join_is_the_same_broadcast_or_shuffled(spark, max_broadcast_rows):
+    # A hot key, a NULL key and a key the summary lacks.
+    rows = spark.createDataFrame([("hot", i) for i in range(300)] + [(None, 1), (None, 2), ("cold", 5), ("gone", 9)],
+                                 "k string, v long")
+    summary = spark.createDataFrame([("hot", 1), (None, 2), ("cold", 3)], "k string, s long")
+    joined = join_summary(rows, summary, ["k"], max_broadcast_rows)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert ("Broadcast" in plan) == (max_broadcast_rows > 0)
+    got = sorted(joined.groupBy("k", "s").count().collect(), key=repr)
+    assert got == sorted([("hot", 1, 300), (None, 2, 2), ("cold", 3, 1)], key=repr)
+
+
+def test_lines_above_truncated_mean(spark):
+    got = {(r.subject, r.school): (r.n_lines, r.mean_score, r.n_above)
+           for r in above_truncated_mean(_scores(spark), ["subject", "school"], "score").collect()}
+    # Maths/Birchley: 70, 71, 71 -> mean 70, two above; Latin/Ashford: -3, -4 -> mean -3, none above.
+    assert got == {("Maths", "Ashford"): (2, 70, 1), ("Maths", "Birchley"): (3, 70, 2),
+                   ("Music", "Ashford"): (1, 0, 0), ("Latin", "Ashford"): (2, -3, 0),
+                   ("Latin", "Birchley"): (1, 55, 0)}
