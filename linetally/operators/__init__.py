@@ -38,6 +38,7 @@ from linetally.operators.versions import latest_post_versions
 from linetally.operators.words import (
     approx_distinct_long_words,
     long_word_counts,
+    long_word_spread,
     long_word_tokens,
     top_long_words,
     vowel_counts,
@@ -47,7 +48,7 @@ __all__ = [
     "above_truncated_mean", "answer_count_histogram", "answers_per_asked_question", "answers_per_question",
     "approx_answer_count_quantiles", "approx_distinct_long_words", "approx_distinct_questions_per_month",
     "approx_quantiles", "best_in_group", "frequent_phrases", "grouped_mean", "heavily_answered",
-    "join_summary", "keyed_transform", "landing_file_audit", "latest_post_versions", "long_word_counts",
+    "join_summary", "keyed_transform", "landing_file_audit", "latest_post_versions", "long_word_counts", "long_word_spread",
     "long_word_tokens", "orphan_answers", "phrase_counts", "price_summary",
     "questions_and_answers_by_month", "questions_per_month", "rank_in_group",
     "strict_vs_lenient_unanswered", "thread_keys", "top_k", "top_k_per_group", "top_long_words", "top_phrases",

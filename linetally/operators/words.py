@@ -31,6 +31,17 @@ def long_word_counts(cells: DataFrame, text: str = "line", min_len: int = 7,
     return tokens.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def long_word_spread(cells: DataFrame, text: str = "line", file: str = "file_name",
+                     min_len: int = 7) -> DataFrame:
+    """``(word, n_files, n)``: how many files use each long word and how often it occurs.
+
+    Counted per ``(file, word)`` first and then per word, each step a hash aggregate with
+    map-side partial results, so neither a common word nor a large file is gathered whole.
+    """
+    per_file = long_word_counts(cells, text, min_len, by=(file,))
+    return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"), F.sum("n").alias("n"))
+
+
 def top_long_words(counts: DataFrame, k: int = 20) -> DataFrame:
     """``(rank, word, n)`` for the ``k`` most frequent words; ties go to the smaller word."""
     return top_k(counts, [F.col("n").desc(), F.col("word").asc()], k).select("rank", "word", "n")

@@ -44,6 +44,10 @@ LONG_WORD_COUNTS_BY_FILE_SQL = _LONG_WORDS_SQL.format(table="script_lines") + ""
 SELECT file_name, word, count(*) AS n FROM tokens WHERE length(word) >= 7 GROUP BY file_name, word
 """
 
+LONG_WORD_SPREAD_SQL = _LONG_WORDS_SQL.format(table="script_lines") + """
+SELECT word, count(DISTINCT file_name) AS n_files, count(*) AS n FROM tokens WHERE length(word) >= 7 GROUP BY word
+"""
+
 TOP_LONG_WORDS_SQL = _LONG_WORDS_SQL.format(table="script_lines") + """
 , counts AS (SELECT word, count(*) AS n FROM tokens WHERE length(word) >= 7 GROUP BY word)
 SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
@@ -155,3 +159,9 @@ def export_word_counts_tsv(spark: SparkSession, tables: str, output: str | None
     ordered, positioned = with_positions(counts, ["word"], line)
     write_positioned_text(ordered, path, mode)
     return materialize(spark, positioned)
+
+
+def long_word_spread(spark: SparkSession, tables: str) -> DataFrame:
+    """``(word, n_files, n)``: per long word, how many scene files use it and how often it
+    occurs, to tell words common to the whole play from words of a single scene."""
+    return ops.long_word_spread(_script(spark, tables))
