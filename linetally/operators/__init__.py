@@ -40,6 +40,7 @@ from linetally.operators.words import (
     long_word_counts,
     long_word_spread,
     long_word_tokens,
+    signature_words,
     top_long_words,
     vowel_counts,
 )
@@ -50,7 +51,7 @@ __all__ = [
     "approx_quantiles", "best_in_group", "frequent_phrases", "grouped_mean", "heavily_answered",
     "join_summary", "keyed_transform", "landing_file_audit", "latest_post_versions", "long_word_counts", "long_word_spread",
     "long_word_tokens", "orphan_answers", "phrase_counts", "price_summary",
-    "questions_and_answers_by_month", "questions_per_month", "rank_in_group",
+    "questions_and_answers_by_month", "questions_per_month", "rank_in_group", "signature_words",
     "strict_vs_lenient_unanswered", "thread_keys", "top_k", "top_k_per_group", "top_long_words", "top_phrases",
     "top_phrases_by_month",
     "unanswered", "unanswered_by_month", "vowel_counts", "word_pair_phrases",

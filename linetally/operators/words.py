@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.text import VOWELS, char_count, long_words
-from linetally.operators.topk import top_k
+from linetally.operators.topk import top_k, top_k_per_group
 
 
 def long_word_tokens(cells: DataFrame, text: str = "line", keep: tuple[str, ...] = ("file_name", "line_no"),
@@ -42,6 +42,23 @@ def long_word_spread(cells: DataFrame, text: str = "line", file: str = "file_nam
     return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"), F.sum("n").alias("n"))
 
 
+def signature_words(cells: DataFrame, k: int = 5, text: str = "line", file: str = "file_name",
+                    min_len: int = 7) -> DataFrame:
+    """``(file, rank, word, n)``: per file, the ``k`` most frequent long words no other file
+    uses; ties go to the smaller word.
+
+    The per-word aggregate that counts files also keeps the smallest file name, which for
+    a word of one file is that file, so no join is needed; the per-file choice keeps at
+    most ``k`` rows per task and file before it shuffles.
+    """
+    per_file = long_word_counts(cells, text, min_len, by=(file,))
+    own = (per_file.groupBy("word")
+           .agg(F.count(F.lit(1)).alias("_files"), F.min(file).alias(file), F.sum("n").alias("n"))
+           .where(F.col("_files") == 1))
+    best = top_k_per_group(own, [file], [F.col("n").desc(), F.col("word").asc()], k)
+    return best.select(file, "rank", "word", "n")
+
+
 def top_long_words(counts: DataFrame, k: int = 20) -> DataFrame:
     """``(rank, word, n)`` for the ``k`` most frequent words; ties go to the smaller word."""
     return top_k(counts, [F.col("n").desc(), F.col("word").asc()], k).select("rank", "word", "n")

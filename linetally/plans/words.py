@@ -48,6 +48,17 @@ LONG_WORD_SPREAD_SQL = _LONG_WORDS_SQL.format(table="script_lines") + """
 SELECT word, count(DISTINCT file_name) AS n_files, count(*) AS n FROM tokens WHERE length(word) >= 7 GROUP BY word
 """
 
+SIGNATURE_WORDS_SQL = _LONG_WORDS_SQL.format(table="script_lines") + """
+, per_word AS (
+  SELECT word, min(file_name) AS file_name, count(*) AS n FROM tokens WHERE length(word) >= 7
+  GROUP BY word HAVING count(DISTINCT file_name) = 1),
+ranked AS (
+  SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY n DESC, word) AS INTEGER) AS rank,
+         word, n
+  FROM per_word)
+SELECT file_name, rank, word, n FROM ranked WHERE rank <= 5
+"""
+
 TOP_LONG_WORDS_SQL = _LONG_WORDS_SQL.format(table="script_lines") + """
 , counts AS (SELECT word, count(*) AS n FROM tokens WHERE length(word) >= 7 GROUP BY word)
 SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
@@ -165,3 +176,9 @@ def long_word_spread(spark: SparkSession, tables: str) -> DataFrame:
     """``(word, n_files, n)``: per long word, how many scene files use it and how often it
     occurs, to tell words common to the whole play from words of a single scene."""
     return ops.long_word_spread(_script(spark, tables))
+
+
+def signature_words(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
+    """``(file_name, rank, word, n)``: per scene file, the five most frequent long words
+    that no other scene uses, which characterise a scene better than its common words."""
+    return ops.signature_words(_script(spark, tables), k)

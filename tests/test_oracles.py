@@ -15,6 +15,7 @@ CASES = [
     (words.long_word_counts_by_file, words.LONG_WORD_COUNTS_BY_FILE_SQL),
     (words.top_long_words, words.TOP_LONG_WORDS_SQL),
     (words.long_word_spread, words.LONG_WORD_SPREAD_SQL),
+    (words.signature_words, words.SIGNATURE_WORDS_SQL),
     (words.export_word_counts_tsv, words.EXPORT_WORD_COUNTS_SQL),
     (words.scan_text_lines, words.SCAN_TEXT_LINES_SQL),
     (words.vowel_count_job, words.VOWEL_COUNTS_SQL),

@@ -53,11 +53,14 @@ def test_top_k_takes_ordered_rows_per_task(spark, data_dir):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_top_k_per_month_limits_each_task_before_the_shuffle(spark, data_dir):
-    plan = _plan(posts.top_phrases_by_month(spark, f"{data_dir}/sf0.001"))
-    lines = plan.splitlines()
+@pytest.mark.parametrize("query,group", [(posts.top_phrases_by_month, "month"),
+                                         (words.signature_words, "file_name")],
+                         ids=["top_phrases_by_month", "signature_words"])
+def test_top_k_per_group_limits_each_task_before_the_shuffle(spark, data_dir, query, group):
+    lines = _plan(query(spark, f"{data_dir}/sf0.001")).splitlines()
     partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line]
-    month_exchange = [i for i, line in enumerate(lines) if re.search(r"Exchange hashpartitioning\(month#\d+, ", line)]
-    assert partial and month_exchange
-    # The plan prints parents first: the partial limit sits below the month shuffle.
-    assert partial[0] > month_exchange[0]
+    group_exchange = [i for i, line in enumerate(lines)
+                      if re.search(r"Exchange hashpartitioning\(%s#\d+, " % group, line)]
+    assert partial and group_exchange
+    # The plan prints parents first: the partial limit sits below the group's shuffle.
+    assert partial[0] > group_exchange[0]
