@@ -87,13 +87,13 @@ def long_words(c: Column | str, min_len: int = 7) -> Column:
     not a separator, so it stays inside its word and counts toward its length. Line
     breaks inside the cell end a word, as if the cell had been split into lines first.
 
-    A word is a maximal run of non-space characters, so one regular-expression scan that
-    extracts runs of ``min_len`` or more non-spaces yields exactly the kept words without
-    materialising the short ones.
+    A word is a maximal run of characters other than space, CR and LF (cleaning keeps CR
+    and LF, so they still mark where the cell's lines end), and one regular-expression
+    scan that extracts such runs of ``min_len`` or more yields exactly the kept words
+    without materialising the short ones.
     """
-    one_line = F.translate(_col(c), "\r\n", "  ")
-    cleaned = F.lower(letters_and_spaces(one_line))
-    return F.regexp_extract_all(cleaned, F.lit("[^ ]{%d,}" % min_len), 0)
+    cleaned = F.lower(letters_and_spaces(_col(c)))
+    return F.regexp_extract_all(cleaned, F.lit("[^ \r\n]{%d,}+" % min_len), 0)
 
 
 def word_pairs(c: Column | str, min_len: int = 5) -> Column:
