@@ -24,7 +24,9 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     A ``row_number() <= k`` filter over the group window is planned as a two-level
     limit: before the shuffle every task sorts its own rows and keeps its best ``k`` per
     group (Spark's partial window group limit), so a group holding most of the rows
-    reaches its final task as at most ``k`` rows per input task, never whole.
+    reaches its final task as at most ``k`` rows per input task, never whole. Spark
+    applies that limit for ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``
+    (1000 by default); larger ``k`` falls back to a sort of each whole group.
     """
     w = Window.partitionBy(*group).orderBy(*order)
     best = df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
