@@ -18,16 +18,16 @@ def landing_file_audit(tables: dict[str, DataFrame]) -> DataFrame:
     ``n_repeated`` = rows beyond the distinct ``(line_no, line, ingested_at)`` combinations
     (NULL lines equal to each other), and the first and last landing time.
 
-    Rows are hash-partitioned once by ``(table, file, line_no)``. Copies of a line always
-    share that key, so counting distinct versions of a position and then rolling
-    positions up to files both run on that one partitioning; only the per-position
-    summaries (no text) are shuffled again, and they are pre-aggregated per task.
+    Copies of a line are counted by a hash aggregate on ``(table, file, line_no, line,
+    ingested_at)`` whose map-side partial result merges them inside every task before the
+    shuffle, so a line landed a great many times reaches its reducer as one row per task,
+    never as all its copies. The per-position and per-file roll-ups that follow shuffle
+    only small summaries (no text), each pre-aggregated per task as well.
     """
     frames = [df.select(F.lit(name).alias("table_name"), "file_name", "line_no", "ingested_at", "line")
               for name, df in tables.items()]
     rows = reduce(DataFrame.unionByName, frames)
-    by_position = rows.repartition("table_name", "file_name", "line_no")
-    versions = by_position.groupBy("table_name", "file_name", "line_no", "line", "ingested_at").agg(
+    versions = rows.groupBy("table_name", "file_name", "line_no", "line", "ingested_at").agg(
         F.count(F.lit(1)).alias("copies"))
     positions = versions.groupBy("table_name", "file_name", "line_no").agg(
         F.sum("copies").alias("rows"),

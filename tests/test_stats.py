@@ -229,6 +229,22 @@ def test_landing_audit_counts_repeats_and_lost_lines(spark, tmp_path):
     assert got == {("post_dump", "x y.txt"): (6, 2, 4, 2), ("script_lines", "s.txt"): (1, 0, 1, 0)}
 
 
+def test_landing_audit_merges_copies_before_its_shuffle(spark):
+    from linetally.operators.audit import landing_file_audit as audit
+
+    # One line landed 5000 times across many partitions, beside a few ordinary lines.
+    one = landing_rows(spark, ["hot", "x", None])
+    copies = one.where("line_no = 1").crossJoin(spark.range(5000).select()).repartition(12)
+    result = audit({"post_dump": one.unionByName(copies)})
+    got = [(r.n_rows, r.n_null, r.n_positions, r.n_repeated) for r in result.collect()]
+    assert got == [(5003, 1, 3, 5000)]
+    plan = result._jdf.queryExecution().executedPlan().toString().splitlines()
+    # The shuffle that carries line text sits directly above a partial count.
+    text_exchange = [i for i, line in enumerate(plan)
+                     if "Exchange hashpartitioning(table_name" in line and "line#" in line]
+    assert len(text_exchange) == 1
+    assert "HashAggregate" in plan[text_exchange[0] + 1] and "partial_count" in plan[text_exchange[0] + 1]
+
 def test_student_id_must_be_digits_as_written(spark):
     from linetally.sources.scores import classify_scores
     lines = landing_rows(spark, ["1,A,Maths,5", " 2,A,Maths,5", "3,A,Maths, 6 ", "x,A,Maths,7", "4,A,Maths"])
