@@ -136,7 +136,8 @@ def start_posts_latest_version(spark: SparkSession, source: str, checkpoint: str
     src = landing_stream(spark, source).withColumn("line_digest", line_digest("line"))
     posts = parse_posts_strict(src, keep=("file_name", "line_no", "ingested_at", "line_digest"))
     agg = posts.groupBy("post_id").agg(
-        F.max(F.struct("ingested_at", "file_name", "line_no", *POST_FIELDS[1:])).alias("latest"),
+        F.max_by(F.struct("ingested_at", *POST_FIELDS[1:]),
+                 F.struct("ingested_at", "file_name", "line_no")).alias("latest"),
         F.collect_set("line_digest").alias("digests"))
     table = agg.select("post_id", *[F.col(f"latest.{c}").alias(c) for c in POST_FIELDS[1:]],
                        F.col("latest.ingested_at").alias("ingested_at"),
