@@ -24,6 +24,7 @@ from linetally.operators.threads import (
     answers_per_question,
     approx_answer_count_quantiles,
     approx_distinct_questions_per_month,
+    comments_by_month,
     heavily_answered,
     orphan_answers,
     questions_and_answers_by_month,
@@ -48,7 +49,7 @@ from linetally.operators.words import (
 __all__ = [
     "above_truncated_mean", "answer_count_histogram", "answers_per_asked_question", "answers_per_question",
     "approx_answer_count_quantiles", "approx_distinct_long_words", "approx_distinct_questions_per_month",
-    "approx_quantiles", "best_in_group", "frequent_phrases", "grouped_mean", "heavily_answered",
+    "approx_quantiles", "best_in_group", "comments_by_month", "frequent_phrases", "grouped_mean", "heavily_answered",
     "join_summary", "keyed_transform", "landing_file_audit", "latest_post_versions", "long_word_counts", "long_word_spread",
     "long_word_tokens", "orphan_answers", "phrase_counts", "price_summary",
     "questions_and_answers_by_month", "questions_per_month", "rank_in_group", "signature_words",

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.checks import require
+from linetally.functions.text import whole_number
 
 QUESTION = "1"
 ANSWER = "2"
@@ -187,6 +188,23 @@ def strict_vs_lenient_unanswered(both: DataFrame) -> DataFrame:
     return out.where(F.col("in_strict") | F.col("in_lenient"))
 
 
+def comments_by_month(posts: DataFrame) -> DataFrame:
+    """``(month, n_questions, question_comments, n_answers, answer_comments, n_unreadable)``.
+
+    Per created month of strict question and answer rows: how many of each and the sum of
+    their comment counts. A comment count is a whole number after Java-style trimming;
+    rows whose count is not one are left out of the sums and counted in ``n_unreadable``.
+    One grouping by month with map-side partial sums.
+    """
+    is_q, is_a = _strict_flags()
+    rows = _checked_months(posts, is_q | is_a)
+    k = whole_number("n_comments")
+    return rows.groupBy(month_of("created").alias("month")).agg(
+        F.count_if(is_q).alias("n_questions"), F.sum(F.when(is_q, k)).alias("question_comments"),
+        F.count_if(is_a).alias("n_answers"), F.sum(F.when(is_a, k)).alias("answer_comments"),
+        F.count_if(k.isNull()).alias("n_unreadable"))
+
+
 def first_answer_delay_by_month(posts: DataFrame) -> DataFrame:
     """``(month, n_questions, n_answered, mean_hours_to_first_answer)`` per question month.
 

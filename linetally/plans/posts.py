@@ -304,6 +304,28 @@ def questions_and_answers_by_month(spark: SparkSession, tables: str) -> DataFram
     return threads.questions_and_answers_by_month(_dated(spark, tables))
 
 
+COMMENTS_BY_MONTH_SQL = _POSTS_SQL + r"""
+, c AS (
+  SELECT substr(created, 1, 7) AS month, post_type,
+         regexp_replace(n_comments, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t
+  FROM posts WHERE post_type IN ('1', '2')),
+k AS (SELECT month, post_type,
+             CASE WHEN regexp_full_match(t, '[+-]?[0-9]+') THEN TRY_CAST(t AS BIGINT) END AS k FROM c)
+SELECT month,
+       count(*) FILTER (WHERE post_type = '1') AS n_questions,
+       CAST(sum(k) FILTER (WHERE post_type = '1') AS BIGINT) AS question_comments,
+       count(*) FILTER (WHERE post_type = '2') AS n_answers,
+       CAST(sum(k) FILTER (WHERE post_type = '2') AS BIGINT) AS answer_comments,
+       count(*) FILTER (WHERE k IS NULL) AS n_unreadable
+FROM k GROUP BY month"""
+
+
+def comments_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Per created month: question and answer rows and the comments each drew, to see
+    whether discussion moves from questions to answers over time."""
+    return threads.comments_by_month(_dated(spark, tables))
+
+
 def unanswered_by_month(spark: SparkSession, tables: str) -> DataFrame:
     """``(month, n_unanswered)``: strictly unanswered questions per month asked."""
     return threads.unanswered_by_month(_dated(spark, tables))

@@ -28,6 +28,7 @@ CASES = [
     (posts.answers_per_question_lenient, posts.ANSWERS_PER_QUESTION_LENIENT_SQL),
     (posts.questions_per_month_job, posts.QUESTIONS_PER_MONTH_SQL),
     (posts.questions_and_answers_by_month, posts.QUESTIONS_AND_ANSWERS_BY_MONTH_SQL),
+    (posts.comments_by_month, posts.COMMENTS_BY_MONTH_SQL),
     (posts.unanswered_by_month, posts.UNANSWERED_BY_MONTH_SQL),
     (posts.orphan_answers, posts.ORPHAN_ANSWERS_SQL),
     (posts.answer_count_histogram, posts.ANSWER_COUNT_HISTOGRAM_SQL),
