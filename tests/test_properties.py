@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linetally.functions.text import java_trim, long_words, word_pairs
 from linetally.operators import threads
 from linetally.operators.words import long_word_counts
-from linetally.sources.posts import POST_FIELDS, parse_posts_strict, strict_ok
+from linetally.sources.posts import POST_FIELDS, classify_posts, parse_posts_strict, strict_ok
 
 # Random text drawn from letters, spaces, tabs, line breaks, punctuation, digits and a few
 # characters that change under lowercasing (made-up strings, not real content).
@@ -105,3 +105,23 @@ def test_strict_post_fields_equal_the_rules(spark, lines):
     parsed = parse_posts_strict(df.where(strict_ok("line")))
     got = {r["line_no"]: tuple(r[c] for c in POST_FIELDS) for r in parsed.collect()}
     assert got == {i: w for i, w in want.items() if w is not None}
+
+
+# Made-up dump lines with a date-like created field, so that some pass the month check.
+dated_lines = st.lists(st.builds(lambda a, b, c, d: a + b + c + d,
+                                 st.one_of(st.sampled_from(["1\t1,,", "2\t2,1,", "\t,,", "3\t1,", "x\t"]),
+                                           st.text(alphabet=list("1a\t,"), max_size=6)),
+                                 st.sampled_from(["", "2019-01", "2019-0", "2019-01-02T03"]),
+                                 st.sampled_from(["", ",", ",,", ",0", ",2,a,b,", ",1,x é,y"]),
+                                 st.text(alphabet=list("x,, é"), max_size=6)), min_size=1, max_size=12)
+
+
+@SETTINGS
+@given(dated_lines)
+def test_quarantine_split_equals_the_rules(spark, lines):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_no int, line string")
+    got = {r["line_no"]: (r["ok"], tuple(r[c] for c in POST_FIELDS)) for r in classify_posts(df).collect()}
+    for i, line in enumerate(lines):
+        fields = _py_strict_post(line)
+        ok = fields is not None and len(fields[3]) >= 7
+        assert got[i] == (ok, fields if ok else (None,) * len(POST_FIELDS)), line
