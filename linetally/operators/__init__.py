@@ -26,6 +26,7 @@ from linetally.operators.threads import (
     approx_distinct_questions_per_month,
     comments_by_month,
     heavily_answered,
+    most_answered,
     orphan_answers,
     questions_and_answers_by_month,
     questions_per_month,
@@ -51,7 +52,7 @@ __all__ = [
     "approx_answer_count_quantiles", "approx_distinct_long_words", "approx_distinct_questions_per_month",
     "approx_quantiles", "best_in_group", "comments_by_month", "frequent_phrases", "grouped_mean", "heavily_answered",
     "join_summary", "keyed_transform", "landing_file_audit", "latest_post_versions", "long_word_counts", "long_word_spread",
-    "long_word_tokens", "orphan_answers", "phrase_counts", "price_summary",
+    "long_word_tokens", "most_answered", "orphan_answers", "phrase_counts", "price_summary",
     "questions_and_answers_by_month", "questions_per_month", "rank_in_group", "signature_words",
     "strict_vs_lenient_unanswered", "thread_keys", "top_k", "top_k_per_group", "top_long_words", "top_phrases",
     "top_phrases_by_month",

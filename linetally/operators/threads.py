@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from linetally.functions.checks import require
 from linetally.functions.text import whole_number
+from linetally.operators.topk import top_k
 
 QUESTION = "1"
 ANSWER = "2"
@@ -80,6 +81,14 @@ def heavily_answered(keys: DataFrame, more_than: int = 20) -> DataFrame:
             .select(F.col("question_id").alias("post_id")))
 
 
+def most_answered(keys: DataFrame, k: int = 20) -> DataFrame:
+    """``(rank, question_id, n_answers)`` for the ``k`` parent ids with the most answer rows;
+    ties go to the smaller id. Like the heavily answered list, the parent need not exist."""
+    counts = answers_per_question(keys)
+    return top_k(counts, [F.col("n_answers").desc(), F.col("question_id").asc()], k).select(
+        "rank", "question_id", "n_answers")
+
+
 def orphan_answers(keys: DataFrame) -> DataFrame:
     """``(parent_id, n_answers)`` for parent ids that match no question's id exactly."""
     per = _per_thread(keys)

@@ -256,6 +256,19 @@ def answers_per_question_strict(spark: SparkSession, tables: str) -> DataFrame:
     return threads.answers_per_question(_strict_keys(spark, tables))
 
 
+MOST_ANSWERED_SQL = _POSTS_SQL + """
+, counts AS (SELECT parent_id AS question_id, count(*) AS n_answers FROM posts WHERE post_type = '2'
+             GROUP BY parent_id)
+SELECT CAST(row_number() OVER (ORDER BY n_answers DESC, question_id) AS INTEGER) AS rank, question_id, n_answers
+FROM counts ORDER BY n_answers DESC, question_id LIMIT 20"""
+
+
+def most_answered(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
+    """``(rank, question_id, n_answers)``: the 20 parent ids with the most strict answers,
+    the busiest threads of the site with their counts."""
+    return threads.most_answered(_strict_keys(spark, tables), k)
+
+
 def answers_per_question_lenient(spark: SparkSession, tables: str) -> DataFrame:
     """``(question_id, n_answers)`` for every trimmed parent named by a lenient answer."""
     return threads.answers_per_question(_lenient_keys(spark, tables))

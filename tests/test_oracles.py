@@ -25,6 +25,7 @@ CASES = [
     (posts.heavily_answered_strict_job, posts.HEAVILY_ANSWERED_STRICT_SQL),
     (posts.heavily_answered_lenient_job, posts.HEAVILY_ANSWERED_LENIENT_SQL),
     (posts.answers_per_question_strict, posts.ANSWERS_PER_QUESTION_STRICT_SQL),
+    (posts.most_answered, posts.MOST_ANSWERED_SQL),
     (posts.answers_per_question_lenient, posts.ANSWERS_PER_QUESTION_LENIENT_SQL),
     (posts.questions_per_month_job, posts.QUESTIONS_PER_MONTH_SQL),
     (posts.questions_and_answers_by_month, posts.QUESTIONS_AND_ANSWERS_BY_MONTH_SQL),
