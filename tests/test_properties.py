@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linetally.functions.text import java_trim, long_words, word_pairs
 from linetally.operators import threads
+from linetally.operators.topk import top_k_per_group
 from linetally.operators.words import long_word_counts
 from linetally.sources.posts import POST_FIELDS, classify_posts, parse_posts_strict, strict_ok
 
@@ -125,3 +126,23 @@ def test_quarantine_split_equals_the_rules(spark, lines):
         fields = _py_strict_post(line)
         ok = fields is not None and len(fields[3]) >= 7
         assert got[i] == (ok, fields if ok else (None,) * len(POST_FIELDS)), line
+
+
+# Made-up (group, item, n) rows: one group holds most rows, counts repeat so ties are common.
+grouped_counts = st.lists(st.tuples(st.sampled_from(["big", "big", "big", "a", "b"]),
+                                    st.text(alphabet=list("xyz"), min_size=1, max_size=3),
+                                    st.integers(0, 4)), min_size=1, max_size=60)
+
+
+@SETTINGS
+@given(grouped_counts, st.integers(1, 4), st.integers(1, 9))
+def test_top_k_per_group_equals_sorting_each_group(spark, rows, k, parts):
+    df = spark.createDataFrame(rows, "g string, item string, n int").repartition(parts)
+    got = sorted(map(tuple, top_k_per_group(df, ["g"], [F.col("n").desc(), F.col("item").asc()], k)
+                     .select("g", "rank", "item", "n").collect()))
+    want = []
+    for g in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1].encode()))
+        want += [(g, i + 1, item, n) for i, (_, item, n) in enumerate(ordered[:k])]
+    # Equal (n, item) rows are interchangeable, so compare the chosen values, not row identity.
+    assert got == sorted(want)
