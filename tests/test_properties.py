@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linetally.functions.text import java_trim, long_words, word_pairs
 from linetally.operators import threads
 from linetally.operators.topk import top_k_per_group
-from linetally.operators.words import long_word_counts
+from linetally.operators.words import long_word_counts, long_word_spread, signature_words
 from linetally.sources.posts import POST_FIELDS, classify_posts, parse_posts_strict, strict_ok
 
 # Random text drawn from letters, spaces, tabs, line breaks, punctuation, digits and a few
@@ -146,3 +146,30 @@ def test_top_k_per_group_equals_sorting_each_group(spark, rows, k, parts):
         want += [(g, i + 1, item, n) for i, (_, item, n) in enumerate(ordered[:k])]
     # Equal (n, item) rows are interchangeable, so compare the chosen values, not row identity.
     assert got == sorted(want)
+
+
+# Made-up scene lines over three files, from a small vocabulary so words recur across files.
+scene_lines = st.lists(st.tuples(st.sampled_from(["s1", "s2", "s3"]),
+                                 st.lists(st.sampled_from(["wherefore", "Wherefore,", "forestry", "shepherd",
+                                                           "lovers", "banished!", "melancholy", "a"]),
+                                          max_size=6).map(" ".join)), min_size=1, max_size=25)
+
+
+@SETTINGS
+@given(scene_lines)
+def test_word_spread_and_signature_words_equal_counting_by_hand(spark, lines):
+    df = spark.createDataFrame([(f, i, t) for i, (f, t) in enumerate(lines)], "file_name string, line_no int, line string")
+    per_file = {}
+    for f, t in lines:
+        for w in _py_long_words(t):
+            per_file.setdefault(w, {}).setdefault(f, 0)
+            per_file[w][f] += 1
+    spread = {r.word: (r.n_files, r.n) for r in long_word_spread(df).collect()}
+    assert spread == {w: (len(fs), sum(fs.values())) for w, fs in per_file.items()}
+    own = [(next(iter(fs)), w, sum(fs.values())) for w, fs in per_file.items() if len(fs) == 1]
+    want = []
+    for f in {o[0] for o in own}:
+        ordered = sorted((o for o in own if o[0] == f), key=lambda o: (-o[2], o[1]))
+        want += [(f, i + 1, w, n) for i, (_, w, n) in enumerate(ordered[:5])]
+    got = sorted(map(tuple, signature_words(df).collect()))
+    assert got == sorted(want)
