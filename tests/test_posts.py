@@ -162,3 +162,11 @@ def test_first_answer_delay(spark):
     got = {r.month: (r.n_questions, r.n_answered, r.mean_hours_to_first_answer)
            for r in threads.first_answer_delay_by_month(parse_posts_strict(dump, keep=())).collect()}
     assert got == {"2020-01": (2, 1, 3.0), "2020-02": (1, 1, 48.0)}
+
+
+def test_launcher_finds_every_report_by_name():
+    from linetally.plans.launcher import PUBLISHING_JOBS, job_table
+    names = set(job_table())
+    assert set(PUBLISHING_JOBS) <= names
+    assert {"top_phrases_by_month", "signature_words", "long_word_spread", "comments_by_month",
+            "most_answered", "candidates_above_school_mean", "landing_file_audit"} <= names
