@@ -15,18 +15,24 @@ from pyspark.sql import functions as F
 
 from linetally.session import ensure_checkpoint_dir
 
-# Largest summary broadcast to every task: a few tens of MB for short keys.
+# Largest summary broadcast to every task: a few tens of MB for short keys. A session
+# can change it with this setting.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS_CONF = "spark.linetally.maxBroadcastRows"
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str],
-                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                 max_broadcast_rows: int | None = None) -> DataFrame:
     """Every row of ``rows`` with the columns of its key's ``summary`` row.
 
     Keys match null-safely (a NULL key finds the NULL group's summary). Rows whose key has
-    no summary row are dropped, as in an inner join.
+    no summary row are dropped, as in an inner join. ``max_broadcast_rows`` defaults to
+    the session's ``spark.linetally.maxBroadcastRows``, else a million.
     """
-    ensure_checkpoint_dir(rows.sparkSession)
+    spark = rows.sparkSession
+    if max_broadcast_rows is None:
+        max_broadcast_rows = int(spark.conf.get(MAX_BROADCAST_ROWS_CONF, str(MAX_BROADCAST_ROWS)))
+    ensure_checkpoint_dir(spark)
     saved = summary.checkpoint(eager=True)
     if saved.count() <= max_broadcast_rows:
         saved = F.broadcast(saved)

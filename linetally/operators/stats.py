@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linetally.operators.joins import MAX_BROADCAST_ROWS, join_summary
+from linetally.operators.joins import join_summary
 
 
 def grouped_mean(df: DataFrame, keys: list[Column | str], value: str, truncate: bool = True,
@@ -33,7 +33,7 @@ def grouped_mean(df: DataFrame, keys: list[Column | str], value: str, truncate:
 
 
 def above_truncated_mean(df: DataFrame, keys: list[str], value: str,
-                         max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                         max_broadcast_rows: int | None = None) -> DataFrame:
     """Per ``keys``: ``n_lines``, the truncated integer ``mean_score`` and ``n_above``, the
     rows whose ``value`` is strictly above that mean.
 

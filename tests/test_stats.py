@@ -273,3 +273,16 @@ def test_lines_above_truncated_mean(spark):
     assert got == {("Maths", "Ashford"): (2, 70, 1), ("Maths", "Birchley"): (3, 70, 2),
                    ("Music", "Ashford"): (1, 0, 0), ("Latin", "Ashford"): (2, -3, 0),
                    ("Latin", "Birchley"): (1, 55, 0)}
+
+
+def test_summary_join_reads_its_broadcast_limit_from_the_session(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
+    summary = spark.createDataFrame([("a", 10), ("b", 20)], "k string, s long")
+    spark.conf.set("spark.linetally.maxBroadcastRows", "0")
+    try:
+        plan = join_summary(rows, summary, ["k"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.linetally.maxBroadcastRows")
+    assert "Broadcast" not in plan
+    plan = join_summary(rows, summary, ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" in plan
