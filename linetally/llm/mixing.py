@@ -20,7 +20,7 @@ SHARE = 1.5
 PASSES = 2
 SEED = 7
 #: About so many documents share one key range of a source.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 2_000
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float, passes: float) -> DataFrame:
