@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm import exactdup, mixing, quality
+from linetally.llm import exactdup, mixing, neardup, packing, quality
 from linetally.llm.rows import read_documents, word_count
 from linetally.session import new_output_folder
 
@@ -24,15 +24,27 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return exactdup.drop_exact_duplicates(docs)
 
 
+def unlike_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each component of near copies."""
+    return neardup.drop_near_duplicates(docs)
+
+
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents left out, kept or repeated so that each source meets its share of words."""
     return mixing.mixed_rows(docs, word_count(F.col("text")))
 
 
+def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token sequences, one row for each piece of a document with its ids."""
+    return packing.pack_sequences(docs)
+
+
 STAGES = [
     ("quality rules", good_documents),
     ("exact duplicates", distinct_documents),
+    ("near duplicates", unlike_documents),
     ("source mix", mixed_documents),
+    ("token sequences", packed_documents),
 ]
 
 
