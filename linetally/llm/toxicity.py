@@ -31,6 +31,8 @@ DISCOUNT = 0.75
 FOLDS, HELD_OUT, CALIBRATION = 5, 0, 4
 #: Evidence of one word counts from this much on, and up to this much.
 LEAST_EVIDENCE, MOST_EVIDENCE = 2.5, 6.0
+#: Hash slots that tell which keys may have a label.
+SLOTS = 1 << 20
 #: Calibration groups documents by score to this many decimals.
 SCORE_DECIMALS = 3
 
@@ -63,13 +65,13 @@ class Tables:
         self.maps = np.zeros((len(MAPS), 1 << (STEM_BITS + 6)), bool)
 
     def add(self, texts: Texts, classes: np.ndarray) -> None:
-        """Count a slice; ``classes`` has 1 for toxic, 0 for ordinary and -1 for unlabelled texts."""
+        """Count a slice; ``classes`` has 1 for toxic and 0 for ordinary texts, and -1 for the shared counts."""
         owner, stems, forms = expressions(texts)
         kind = classes[owner]
         stem, form = _slots(stems, STEM_BITS), _slots(forms, FORM_BITS)
         before = np.concatenate([forms[:1], forms[:-1]])
-        self.maps[0, stem << 6 | _slots(mix(before), 6)] = True
-        for k, own in enumerate((kind == 1, kind == 0, slice(None))):
+        self.maps[0, (stem << 6 | _slots(mix(before), 6))[kind < 0]] = True
+        for k, own in enumerate((kind == 1, kind == 0, kind < 0)):
             self.stems[k] += np.bincount(stem[own], minlength=1 << STEM_BITS)
             self.forms[k] += np.bincount(form[own], minlength=1 << FORM_BITS)
             if k < 2:
@@ -79,7 +81,7 @@ class Tables:
         """Rows for all slots in use."""
         maps = [np.packbits(m, bitorder="little").view(np.int64) for m in self.maps]
         for table, counts in enumerate((self.stems, self.forms)):
-            used = np.flatnonzero(counts[2])
+            used = np.flatnonzero(counts.any(0))
             own = [m[used] if table == 0 else np.zeros(len(used), np.int64) for m in maps]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(used), table, np.int32)), pa.array(used), *(pa.array(c[used]) for c in counts), *map(pa.array, own)],
@@ -130,7 +132,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(labelled: DataFrame) -> dict[str, np.ndarray]:
-    """Count all rows of ``labelled`` (``__text``, ``__class``: 1 toxic, 0 ordinary, -1 unknown); arrays of fixed size."""
+    """Count all rows of ``labelled`` (``__text``, ``__class``: 1 toxic, 0 ordinary, -1 shared); arrays of fixed size."""
     parts = labelled.mapInArrow(_counted, ", ".join(
         ["table int", "slot long", *(f"{c} long" for c in COUNTS), *(f"{m} long" for m in MAPS)]))
     rows = parts.groupBy("table", "slot").agg(
@@ -185,9 +187,14 @@ def score_toxicity(df: DataFrame, labels: DataFrame, text: str = "text", key: st
     keyed = keyed_rows(df).select("__row", F.col(key).alias("__id"), F.col(text).alias("__text"))
     known = (labels.select(F.col(key).alias("__id"), "toxic").where("toxic is not null and __id is not null")
              .groupBy("__id").agg(F.max("toxic").cast("int").alias("__class")).where(fold != HELD_OUT))
-    learnt = known.where(fold != CALIBRATION)
+    learnt = materialize(spark, known.where(fold != CALIBRATION))
+    # Most texts without a label stay out of the join: at most SLOTS hashes of labelled keys are broadcast.
+    slot = F.pmod(F.xxhash64("__id"), F.lit(SLOTS))
+    likely = keyed.select("__id", "__text", slot.alias("slot")).join(
+        F.broadcast(learnt.select(slot.alias("slot")).distinct()), "slot", "left_semi")
+    labelled = likely.join(learnt.hint("merge"), "__id").select("__text", "__class")
     model = spark.sparkContext.broadcast(train(
-        keyed.select("__id", "__text").join(learnt, "__id", "left").select("__text", F.coalesce("__class", F.lit(-1)).alias("__class"))))
+        labelled.union(keyed.select("__text", F.lit(-1).alias("__class")))))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
