@@ -192,10 +192,10 @@ def repeated_passages(df: DataFrame, text: str = "text", key: str = "doc_id", le
         _anchored(length), "row long, check int, gram long, context long, before short, after short, at array<int>")
     gram, context = Window.partitionBy("gram"), Window.partitionBy("gram", "context")
     times = F.size("at")
-    marks = (found.withColumns({"n": F.sum(times).over(context), "nth": F.row_number().over(context.orderBy(*_ROW))})
+    marks = (found.repartition("gram").withColumns({"n": F.sum(times).over(context), "nth": F.row_number().over(context.orderBy(*_ROW))})
              .withColumns({"total": F.sum(F.size("at")).over(gram), "least": F.min("n").over(gram)})
              .where("total > 1").withColumns({"full": F.col("n") > 1, "open": (F.col("least") == 1) & (F.col("nth") == 1)})
-             .groupBy(*_ROW).agg(F.collect_list(F.struct("gram", "before", "after", "at", "full", "open")).alias("marks")))
+             .groupBy(*_ROW).agg(F.collect_list(F.struct(F.when(F.col("open"), F.col("gram")).alias("gram"), "before", "after", "at", "full", "open")).alias("marks")))
     contexts = texts.select(*_ROW, "id", "text").join(marks, _ROW).select(*_ROW, "text", "marks").mapInArrow(
         _cut_contexts, "row long, check int, gram long, at int, before short, bytes binary")
     parts = (contexts.repartition("gram").sortWithinPartitions("gram")
