@@ -105,15 +105,14 @@ def word_pairs(c: Column | str, min_len: int = 5) -> Column:
     take a position and an odd last token is dropped. A pair is kept when both tokens have
     at least ``min_len`` characters, and the phrase is the two joined by one space.
 
-    The pairing is one regular-expression scan: ``\\G`` pins each match to the end of the
-    previous one, the lazy group skips whole pairs that fail the length test, and the
-    captured group is the next kept pair, so alignment never drifts.
+    One regular-expression scan takes every pair, kept or not, so alignment never drifts
+    and a long run of short words costs no stack; the length test follows on the pairs.
     """
     cleaned = letters_and_spaces(F.lower(_col(c)))
     # Possessive runs (*+, {n,}+): a token never contains a space, so giving characters
     # back can never help a match, and forbidding it saves the regex engine the attempts.
-    pattern = r"\G(?:[^ ]*+ [^ ]*+(?: |\z))*?([^ ]{%d,}+ [^ ]{%d,}+)(?: |\z)" % (min_len, min_len)
-    return F.regexp_extract_all(cleaned, F.lit(pattern), 1)
+    pairs = F.regexp_extract_all(cleaned, F.lit(r"([^ ]*+ [^ ]*+)(?: |\z)"), 1)
+    return F.filter(pairs, lambda pair: pair.rlike(r"^[^ ]{%d,}+ [^ ]{%d,}+\z" % (min_len, min_len)))
 
 
 def char_count(c: Column | str, ch: str) -> Column:
@@ -134,6 +133,13 @@ def decimal_number(c: Column | str) -> Column:
     return java_trim(c).try_cast("double")
 
 
+def plain_decimal(c: Column | str) -> Column:
+    """A string read as a DOUBLE after Java-style trimming; NULL unless it is written in
+    decimal digits, so ``NaN``, ``Infinity``, ``0x1p3`` and ``100d`` are no numbers here."""
+    text = java_trim(c)
+    return F.when(text.rlike(r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"), text.try_cast("double"))
+
+
 _REGEX_META = set("\\^$.|?*+()[]{}")
 
 

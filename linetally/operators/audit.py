@@ -18,20 +18,21 @@ def landing_file_audit(tables: dict[str, DataFrame]) -> DataFrame:
     ``n_repeated`` = rows beyond the distinct ``(line_no, line, ingested_at)`` combinations
     (NULL lines equal to each other), and the first and last landing time.
 
-    Copies of a line are counted by a hash aggregate on ``(table, file, line_no, line,
-    ingested_at)`` whose map-side partial result merges them inside every task before the
+    Copies of a line are counted by a hash aggregate on ``(table, file, line_no, hash of the
+    line, ingested_at)``, which never shuffles a text. Its map-side partial result merges them inside every task before the
     shuffle, so a line landed a great many times reaches its reducer as one row per task,
     never as all its copies. The per-position and per-file roll-ups that follow shuffle
     only small summaries (no text), each pre-aggregated per task as well.
     """
-    frames = [df.select(F.lit(name).alias("table_name"), "file_name", "line_no", "ingested_at", "line")
+    frames = [df.select(F.lit(name).alias("table_name"), "file_name", "line_no", "ingested_at",
+                        F.xxhash64("line").alias("text"), F.col("line").isNull().alias("lost"))
               for name, df in tables.items()]
     rows = reduce(DataFrame.unionByName, frames)
-    versions = rows.groupBy("table_name", "file_name", "line_no", "line", "ingested_at").agg(
+    versions = rows.groupBy("table_name", "file_name", "line_no", "text", "lost", "ingested_at").agg(
         F.count(F.lit(1)).alias("copies"))
     positions = versions.groupBy("table_name", "file_name", "line_no").agg(
         F.sum("copies").alias("rows"),
-        F.sum(F.when(F.col("line").isNull(), F.col("copies")).otherwise(0)).alias("nulls"),
+        F.sum(F.when(F.col("lost"), F.col("copies")).otherwise(0)).alias("nulls"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.min("ingested_at").alias("first_landed"),
         F.max("ingested_at").alias("last_landed"))

@@ -215,29 +215,31 @@ def comments_by_month(posts: DataFrame) -> DataFrame:
 
 
 def first_answer_delay_by_month(posts: DataFrame) -> DataFrame:
-    """``(month, n_questions, n_answered, mean_hours_to_first_answer)`` per question month.
+    """``(month, n_questions, n_answered, n_untimed, mean_hours_to_first_answer)`` per question month.
 
-    A question's month and start time come from its earliest question row; its first
+    A question's month and start time are the earliest of its question rows; its first
     answer is the earliest strict answer naming it. Created texts are read as wall-clock
-    times; rows whose created text is not a time are left out. Answers created before
-    their question count with a negative delay. One grouping per thread key collects both
+    times. Answered questions with no readable time at either end count as answered and in
+    ``n_untimed``; only the mean leaves them out. Answers created before their question count
+    with a negative delay. One grouping per thread key collects both
     ends (minimums merge map-side, so a hot thread costs one row per task), then months
     are rolled up.
     """
     is_q, is_a = _strict_flags()
     rows = _checked_months(posts, is_q | is_a)
     at = F.col("created").try_cast("timestamp_ntz")
-    rows = rows.where(at.isNotNull())
     keys = rows.select(
         F.when(is_q, F.col("post_id")).otherwise(F.col("parent_id")).alias("question_id"),
-        F.when(is_q, F.struct(at.alias("at"), month_of("created").alias("month"))).alias("asked"),
-        F.when(is_a, at).alias("answered_at"))
-    per = keys.groupBy("question_id").agg(F.min("asked").alias("asked"),
-                                          F.min("answered_at").alias("first_answer"))
-    asked = per.where(F.col("asked").isNotNull())
+        F.when(is_q, month_of("created")).alias("month"),
+        F.when(is_q, at).alias("asked_at"), F.when(is_a, at).alias("answered_at"), is_a.alias("answer"))
+    per = keys.groupBy("question_id").agg(
+        F.min("month").alias("month"), F.min("asked_at").alias("asked_at"),
+        F.min("answered_at").alias("first_answer"), F.max("answer").alias("answered"))
+    asked = per.where(F.col("month").isNotNull())
     # Differences of wall-clock times, independent of the session time zone.
-    seconds = F.timestamp_diff("MICROSECOND", F.col("asked.at"), F.col("first_answer")) / 1_000_000
-    return asked.groupBy(F.col("asked.month").alias("month")).agg(
+    seconds = F.timestamp_diff("MICROSECOND", F.col("asked_at"), F.col("first_answer")) / 1_000_000
+    return asked.groupBy("month").agg(
         F.count(F.lit(1)).alias("n_questions"),
-        F.count("first_answer").alias("n_answered"),
+        F.count_if("answered").alias("n_answered"),
+        F.count_if(F.col("answered") & seconds.isNull()).alias("n_untimed"),
         (F.avg(seconds) / 3600).alias("mean_hours_to_first_answer"))

@@ -65,10 +65,10 @@ def top_long_words(counts: DataFrame, k: int = 20) -> DataFrame:
 
 
 def approx_distinct_long_words(cells: DataFrame, text: str = "line", min_len: int = 7,
-                               rsd: float = 0.01) -> DataFrame:
+                               rsd: float = 0.02) -> DataFrame:
     """One row: ``distinct_words``, a HyperLogLog++ estimate of the distinct long words.
 
-    ``rsd`` is the relative standard deviation of the sketch; 0.01 keeps the estimate
+    ``rsd`` is the relative standard deviation of the sketch; 0.02 keeps the estimate
     within 5 % of the truth far more often than 95 % of runs. Memory per task is fixed by
     ``rsd``, whatever the corpus size.
     """

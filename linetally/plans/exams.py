@@ -193,7 +193,7 @@ def score_ingest_quarantine(spark: SparkSession, tables: str, output: str | None
     classified = classify_scores(src).withColumn("line", F.when(~F.col("ok"), F.col("line")))
     write_split_table(classified, path, "ok", mode)
     cols = ["file_name", "line_no", "student_id", "school", "subject", "score"]
-    return read_split_table(spark, path).select(*cols, "ok")
+    return read_split_table(spark, path, classified.schema).select(*cols, "ok")
 
 
 def approx_median_score_by_subject(spark: SparkSession, tables: str) -> DataFrame:

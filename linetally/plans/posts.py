@@ -210,7 +210,7 @@ def post_ingest_quarantine(spark: SparkSession, tables: str, output: str | None
     classified = classify_posts(src)
     classified = classified.withColumn("line", F.when(~F.col("ok"), F.col("line")))
     write_split_table(classified, path, "ok", mode)
-    return read_split_table(spark, path).select("file_name", "line_no", "ok", *POST_FIELDS)
+    return read_split_table(spark, path, classified.schema).select("file_name", "line_no", "ok", *POST_FIELDS)
 
 
 # --- Thread questions --------------------------------------------------------------------
@@ -461,15 +461,15 @@ def late_posts_by_month(spark: SparkSession, tables: str, late_days: int = 30) -
 
 FIRST_ANSWER_DELAY_BY_MONTH_SQL = _POSTS_SQL + """
 , q AS (
-  SELECT post_id, min(struct_pack(at := TRY_CAST(replace(created, 'T', ' ') AS TIMESTAMP),
-                                  month := substr(created, 1, 7))) AS asked
-  FROM posts WHERE post_type = '1' AND TRY_CAST(replace(created, 'T', ' ') AS TIMESTAMP) IS NOT NULL
-  GROUP BY post_id),
+  SELECT post_id, min(TRY_CAST(replace(created, 'T', ' ') AS TIMESTAMP)) AS asked_at,
+         min(substr(created, 1, 7)) AS month
+  FROM posts WHERE post_type = '1' GROUP BY post_id),
 a AS (
   SELECT parent_id, min(TRY_CAST(replace(created, 'T', ' ') AS TIMESTAMP)) AS first_answer
   FROM posts WHERE post_type = '2' GROUP BY parent_id)
-SELECT q.asked.month AS month, count(*) AS n_questions, count(a.first_answer) AS n_answered,
-       avg(epoch(a.first_answer) - epoch(q.asked.at)) / 3600 AS mean_hours_to_first_answer
+SELECT q.month AS month, count(*) AS n_questions, count(a.parent_id) AS n_answered,
+       count(a.parent_id) - count(a.first_answer - q.asked_at) AS n_untimed,
+       avg(epoch(a.first_answer) - epoch(q.asked_at)) / 3600 AS mean_hours_to_first_answer
 FROM q LEFT JOIN a ON q.post_id = a.parent_id GROUP BY 1"""
 
 

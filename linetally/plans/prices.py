@@ -174,7 +174,7 @@ def price_ingest_quarantine(spark: SparkSession, tables: str, output: str | None
     src = read_table(spark, tables, PRICE_LINES).select("file_name", "line_no", "line")
     classified = classify_delimited_prices(src).withColumn("line", F.when(~F.col("ok"), F.col("line")))
     write_split_table(classified, path, "ok", mode)
-    return read_split_table(spark, path).select("file_name", "line_no", "area", "price", "ok")
+    return read_split_table(spark, path, classified.schema).select("file_name", "line_no", "area", "price", "ok")
 
 
 def approx_price_quantiles_by_area(spark: SparkSession, tables: str) -> DataFrame:

@@ -76,8 +76,16 @@ def new_output_folder(spark: SparkSession, name: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable: set the checkpoint folder when it is unset."""
-    shared_root(spark)
+    """Make ``DataFrame.checkpoint`` usable: set the checkpoint folder when it is unset.
+
+    ``spark.checkpoint.dir`` comes first; without it, checkpoints go below the shared root.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
+        root = configured or shared_root(spark)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured or f"{root}/checkpoints")
 
 
 _SHIPPED: set[str] = set()

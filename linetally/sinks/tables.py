@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linetally.sinks.text import REPLACE
 
@@ -24,6 +25,9 @@ def write_split_table(df: DataFrame, path: str, flag: str = "ok", mode: str = RE
     return path
 
 
-def read_split_table(spark: SparkSession, path: str, flag: str = "ok") -> DataFrame:
-    """Read back a table from :func:`write_split_table`, with ``flag`` as a BOOLEAN again."""
-    return spark.read.parquet(path).withColumn(flag, F.col(flag).cast("boolean"))
+def read_split_table(spark: SparkSession, path: str, schema: StructType, flag: str = "ok") -> DataFrame:
+    """Read back a table from :func:`write_split_table`, with ``flag`` as a BOOLEAN again.
+
+    ``schema`` is that of the written frame, so an empty table reads as no rows.
+    """
+    return spark.read.schema(schema).parquet(path).withColumn(flag, F.col(flag).cast("boolean"))

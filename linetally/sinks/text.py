@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.session import ensure_checkpoint_dir
+
 # Write modes: replace an existing folder, or refuse to run when it exists.
 REPLACE = "overwrite"
 REFUSE = "errorifexists"
@@ -67,6 +69,7 @@ def with_positions(df: DataFrame, order: list[str], text: Column) -> tuple[DataF
     sorted_rows = (df.repartitionByRange(*order).sortWithinPartitions(*order)
                    .select(text.alias("text"))
                    .withColumn("_rid", F.monotonically_increasing_id()))
+    ensure_checkpoint_dir(df.sparkSession)
     sorted_rows = sorted_rows.checkpoint(eager=True)
     part = F.shiftright(F.col("_rid"), 33)
     counts = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.text import split_cell_lines
+from linetally.session import ensure_checkpoint_dir
 
 
 def scan_text_lines(cells: DataFrame, text: str = "line") -> DataFrame:
@@ -52,6 +53,7 @@ def landing_from_text_files(spark: SparkSession, paths: str | list[str]) -> Data
         meta.getField("file_modification_time").cast("timestamp_ntz").alias("ingested_at"),
         F.col("value").alias("line"),
         F.monotonically_increasing_id().alias("_rid"))
+    ensure_checkpoint_dir(spark)
     rows = rows.checkpoint(eager=True)
     splits = rows.groupBy("file_name", "_block").agg(F.min("_rid").alias("_first"),
                                                      F.count(F.lit(1)).alias("_n"))
@@ -63,7 +65,12 @@ def landing_from_text_files(spark: SparkSession, paths: str | list[str]) -> Data
                          "ingested_at", "line")
 
 
-def stage_text_files(spark: SparkSession, paths: str | list[str], folder: str, table: str) -> str:
-    """Write raw text files as landing table ``table`` under ``folder``; return the folder."""
-    landing_from_text_files(spark, paths).write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{table}.parquet")
+def stage_text_files(spark: SparkSession, paths: str | list[str], folder: str, table: str,
+                     mode: str = "errorifexists") -> str:
+    """Write raw text files as landing table ``table`` under ``folder``; return the folder.
+
+    An existing table is landing data and stays untouched: staging fails unless ``mode``
+    asks for another outcome, such as ``overwrite``.
+    """
+    landing_from_text_files(spark, paths).write.mode(mode).parquet(f"{folder.rstrip('/')}/{table}.parquet")
     return folder

@@ -9,9 +9,9 @@ from linetally.functions.checks import require
 from linetally.functions.text import (
     after_first,
     before_first,
-    decimal_number,
     field,
     java_trim,
+    plain_decimal,
     split_fields,
     whole_number,
 )
@@ -30,7 +30,7 @@ def parse_delimited_prices(lines: DataFrame, sep: str = ",", text: str = "line",
     """
     src = lines.where(F.col(text).isNotNull())
     parts = split_fields(text, sep, 3)
-    price = decimal_number(field(parts, 1))
+    price = plain_decimal(field(parts, 1))
     checked = require(src, price.isNotNull(), "malformed sale line", F.col(text))
     return checked.select(*_carried(src, text, keep),
                           java_trim(field(parts, 0)).alias("area"), price.alias("price"))
@@ -49,7 +49,7 @@ def parse_keyed_prices(lines: DataFrame, sep: str = "@", text: str = "line", who
     value = after_first(text, sep)
     if value_field_sep is not None:
         value = before_first(value, value_field_sep)
-    price = whole_number(value) if whole else decimal_number(value)
+    price = whole_number(value) if whole else plain_decimal(value)
     checked = require(src, price.isNotNull(), "malformed sale line", F.col(text))
     return checked.select(*_carried(src, text, keep),
                           before_first(text, sep).alias("area"), price.alias("price"))
@@ -59,7 +59,7 @@ def parse_trimmed_keyed_prices(lines: DataFrame, sep: str = "@", text: str = "li
                                keep: tuple[str, ...] | None = None) -> DataFrame:
     """Key-value sale lines with both area and price Java-trimmed, price as DOUBLE."""
     src = lines.where(F.col(text).isNotNull())
-    price = decimal_number(after_first(text, sep))
+    price = plain_decimal(after_first(text, sep))
     checked = require(src, price.isNotNull(), "malformed sale line", F.col(text))
     return checked.select(*_carried(src, text, keep),
                           java_trim(before_first(text, sep)).alias("area"), price.alias("price"))
@@ -72,7 +72,7 @@ def classify_delimited_prices(lines: DataFrame, sep: str = ",", text: str = "lin
     number. Nothing fails; the bad rows are meant for a quarantine.
     """
     parts = split_fields(text, sep, 3)
-    price = decimal_number(field(parts, 1))
+    price = plain_decimal(field(parts, 1))
     ok = F.coalesce(price.isNotNull(), F.lit(False))
     carried = [c for c in lines.columns if c != text]
     return lines.select(*carried, F.col(text),

@@ -239,9 +239,10 @@ def test_landing_audit_merges_copies_before_its_shuffle(spark):
     plan = result._jdf.queryExecution().executedPlan().toString().splitlines()
     got = [(r.n_rows, r.n_null, r.n_positions, r.n_repeated) for r in result.collect()]
     assert got == [(5003, 1, 3, 5000)]
-    # The shuffle that carries line text sits directly above a partial count.
+    # No shuffle carries line text; that of its hashes sits directly above a partial count.
+    assert not [line for line in plan if "Exchange" in line and ", line#" in line]
     text_exchange = [i for i, line in enumerate(plan)
-                     if "Exchange hashpartitioning(table_name" in line and "line#" in line]
+                     if "Exchange hashpartitioning(table_name" in line and "text#" in line]
     assert len(text_exchange) == 1
     assert "HashAggregate" in plan[text_exchange[0] + 1] and "partial_count" in plan[text_exchange[0] + 1]
 
