@@ -57,8 +57,6 @@ FAMILIES = (UNKNOWN, *TEMPLATES)
 FEATURES = 1 << 13
 #: Ordinary paragraphs to learn from, and as many again to set the least probability with.
 ORDINARY = 4_000
-#: Ordinary paragraphs weigh so many times the notices, as they are far more common.
-ORDINARY_WEIGHT = 10.0
 #: Share of ordinary paragraphs that may reach the least probability, and its own least value.
 FALSE_SHARE, LEAST_PROBABILITY = 0.001, 0.5
 #: Share of the word pairs of a paragraph or a template, whichever has fewer, that both must have.
@@ -74,7 +72,7 @@ def paragraph_words(text: Column) -> Column:
 
 def word_pairs(words: Column) -> Column:
     """Neighbouring words of an array, each pair as one text."""
-    return F.transform(F.slice(words, 2, 2147483647), lambda word, i: F.concat_ws(" ", words[i], word))
+    return F.transform(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda word, i: F.concat_ws(" ", words[i], word))
 
 
 def _features(df: DataFrame) -> DataFrame:
@@ -103,10 +101,8 @@ def train(paragraphs: DataFrame) -> tuple[LogisticRegressionModel, float]:
         paragraphs.where(~F.col("paragraph").rlike(_NOTICE)).select(F.xxhash64("paragraph").alias("draw"), "words")
         .orderBy("draw").limit(2 * ORDINARY)))
     ordinary = drawn.select(F.lit(0.0).alias("label"), "words", "draw")
-    pieces, even = template_pieces(spark), ordinary.where("draw % 2 = 0").drop("draw")
-    weight = ORDINARY_WEIGHT * pieces.count() / max(even.count(), 1)
-    learnt = pieces.withColumn("weight", F.lit(1.0)).unionByName(even.withColumn("weight", F.lit(weight)))
-    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40, weightCol="weight").fit(_features(learnt))
+    learnt = template_pieces(spark).unionByName(ordinary.where("draw % 2 = 0").drop("draw"))
+    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40).fit(_features(learnt))
     other = model.transform(_features(ordinary.where("draw % 2 != 0")))
     least = other.agg(F.percentile(1 - vector_to_array("probability")[0], 1 - FALSE_SHARE)).first()[0]
     return model, max(LEAST_PROBABILITY, least or 0.0)

@@ -175,8 +175,8 @@ def test_secrets(spark):
 
 
 def test_licences(spark):
-    ordinary = [(k, " ".join(random.Random(k).choices(WORDS, k=30)), "a") for k in range(60)]
-    notices = [(100, "x\nReleased under the MIT License.", "a"), (101, "Licensed under the Apache License, Version 2.0.", "a"), (102, None, "a")]
+    ordinary = [(k, " ".join(random.Random(k).choices(WORDS, k=30)), "a") for k in range(400)]
+    notices = [(100, "w1 w2 w3 w4 w5\nReleased under the MIT License.", "a"), (101, "Licensed under the Apache License, Version 2.0.", "a"), (102, None, "a")]
     found = licenses.find_licences(spark.createDataFrame([*ordinary, *notices], "doc_id long, text string, source string"))
     assert sorted((r.nth, r.family) for r in found.collect()) == [(0, "apache"), (1, "mit")]
 
