@@ -7,7 +7,8 @@ bring candidates together; the joint likelihood of two sketches discards pairs t
 the rest is confirmed on the full shingle sets, and links become components.
 
 No bucket is expanded into all its pairs: its members are first tested against one centre, and after that only
-members of different components are compared.
+members of different components are compared. In a large bucket that happens inside tasks, one block of members
+against another, and a task returns only the links that join components.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.components import connected_components
@@ -33,6 +34,10 @@ BASE = 1.001
 RATE = 25.0
 #: A pair is discarded when its sketches are e**16 times likelier below the threshold than at it.
 MARGIN = 16.0
+#: Buckets with more members than this are compared in blocks, not as rows of pairs.
+SMALL_BUCKET = 50
+#: Most members and most shingles that a block has on average.
+BLOCK_ROWS, BLOCK_SHINGLES = 4096, 1 << 19
 
 _SEEDS = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64))
 _FACTORS = (_SEEDS[:REGISTERS] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -167,6 +172,79 @@ def _confirmed(words: int, percent: int):
     return run
 
 
+def _shingle_sets(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = []
+            for texts in slices(batch.column("__text")):
+                owner, shingles = distinct_shingles(texts, words)
+                bounds = np.searchsorted(owner, np.arange(len(texts) + 1)).tolist()
+                sets += [shingles[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
+            yield pa.RecordBatch.from_arrays([batch.column("class"), pa.array(sets, pa.binary())], ["class", "shingles"])
+    return run
+
+
+def shared_counts(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of ``a`` shares with each set of ``b``.
+
+    Values that many sets have are counted by a matrix product, the others by listing the pairs of sets that have them.
+    """
+    shared = np.zeros((len(a), len(b)), np.float32)
+    both = np.intersect1d(np.concatenate(a), np.concatenate(b))
+    if not len(both):
+        return shared
+    sides = []
+    for sets in (a, b):
+        values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        at = np.minimum(np.searchsorted(both, values), len(both) - 1)
+        found = both[at] == values
+        order = np.argsort(at[found], kind="stable")
+        sides.append((at[found][order], owner[found][order]))
+    (va, oa), (vb, ob) = sides
+    na, nb = np.bincount(va, minlength=len(both)), np.bincount(vb, minlength=len(both))
+    common = na * nb * 500 > shared.size
+    columns = np.flatnonzero(common)
+    for k in range(0, len(columns), 1024):
+        place = np.full(len(both), -1)
+        place[columns[k:k + 1024]] = np.arange(len(columns[k:k + 1024]))
+        parts = []
+        for (value, owner), n in zip(sides, shared.shape, strict=True):
+            matrix = np.zeros((n, 1024), np.float32)
+            own = place[value] >= 0
+            matrix[owner[own], place[value[own]]] = 1
+            parts.append(matrix)
+        shared += parts[0] @ parts[1].T
+    rare = ~common[va]
+    va, oa = va[rare], oa[rare]
+    times, first = nb[va], np.cumsum(nb) - nb
+    item = np.repeat(np.arange(len(va)), times)
+    other = ob[first[va][item] + np.arange(len(item)) - (np.cumsum(times) - times)[item]]
+    return shared + np.bincount(oa[item] * len(b) + other, minlength=shared.size).reshape(shared.shape)
+
+
+def joining_links(a: pa.Table, b: pa.Table, percent: int) -> pa.Table:
+    """Links between rows of ``a`` and ``b`` that join different roots; at most one fewer than there are roots.
+
+    Both tables have ``class``, ``root`` and ``shingles``. Every pair is compared on its full sets.
+    """
+    (ca, ra, sa), (cb, rb, sb) = (
+        (t["class"].to_numpy(), t["root"].to_numpy(), [np.frombuffer(x, np.uint64) for x in t["shingles"].to_pylist()]) for t in (a, b))
+    found: list[tuple[int, int]] = []
+    if len(ca) and len(cb):
+        _, label = np.unique(np.concatenate([ra, rb]), return_inverse=True)
+        size_b = np.array([len(x) for x in sb])
+        for k in range(0, len(ca), 256):
+            shared = shared_counts(sa[k:k + 256], sb)
+            for i, row in enumerate(shared, k):
+                linked = np.flatnonzero(100 * row >= percent * (len(sa[i]) + size_b - row))
+                labels, one = np.unique(label[len(ca) + linked], return_index=True)
+                new = labels != label[i]
+                if new.any():
+                    found += [(ca[i], cb[j]) for j in linked[one[new]]]
+                    label[np.isin(label, labels)] = label[i]
+    return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
+
+
 def near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id", words: int = 5,
                     percent: int = 80) -> DataFrame:
     """For each row of ``df``: ``__row``, key, ``n_shingles``, ``component_id`` and ``kept_row``.
@@ -208,15 +286,39 @@ def near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id", word
     # What is left: members of one bucket in different components.
     members = materialize(spark, members.select("band", "class", "n").join(roots, "class", "left")
                           .withColumn("root", F.coalesce("root", "class")))
-    main = (members.groupBy("band", "root").agg(F.count(F.lit(1)).alias("size")).groupBy("band")
-            .agg(F.max(F.struct("size", "root")).alias("main"), F.count(F.lit(1)).alias("roots")).where("roots > 1")
-            .select("band", F.col("main.root").alias("main")))
-    open_members = members.join(main, "band")
-    others = open_members.where("root != main").select("band", F.col("class").alias("o"), F.col("n").alias("on"), F.col("root").alias("oroot"))
+    main = (members.groupBy("band", "root").agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("n")).groupBy("band")
+            .agg(F.max(F.struct("size", "root", "n")).alias("main"), F.count(F.lit(1)).alias("roots"),
+                 F.sum("size").alias("size"), F.sum("n").alias("all_n")).where("roots > 1"))
+
+    def blocks(rows: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(rows / BLOCK_ROWS, shingles / BLOCK_SHINGLES)).cast("int")
+
+    main = main.select("band", "size", F.col("main.root").alias("main"), blocks(F.col("size"), F.col("all_n")).alias("blocks"),
+                       blocks(F.col("size") - F.col("main.size"), F.col("all_n") - F.col("main.n")).alias("other_blocks"))
+    open_members = materialize(spark, members.join(main, "band"))
+
+    small = open_members.where(F.col("size") <= SMALL_BUCKET)
+    others = small.where("root != main").select("band", F.col("class").alias("o"), F.col("n").alias("on"), F.col("root").alias("oroot"))
     fits = 100 * F.least("n", "on") >= percent * F.greatest("n", "on")
-    pairs = (others.join(open_members, "band").where(fits & (F.col("root") != F.col("oroot")))
+    pairs = (others.join(small, "band").where(fits & (F.col("root") != F.col("oroot")))
              .select(F.greatest("class", "o").alias("a"), F.least("class", "o").alias("b")).distinct())
-    links = links.union(confirmed(likely(pairs)))
+
+    large = open_members.where(F.col("size") > SMALL_BUCKET)
+    sets_of = (large.select("class").distinct().join(classes.select("class", "__row"), "class")
+               .join(keyed.select("__row", "__text"), "__row").select("class", "__text")
+               .mapInArrow(_shingle_sets(words), "class long, shingles binary"))
+    large = large.join(materialize(spark, sets_of), "class")
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in its block, once for every block of the other side."""
+        return (side.withColumn(f"{own}_block", F.pmod(F.xxhash64("class"), own)).withColumn(
+            f"{other}_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - F.lit(1).cast("long"))))
+            .select("band", "blocks_block", "other_blocks_block", "class", "root", "shingles")
+            .toDF("band", "block", "other_block", "class", "root", "shingles").groupBy("band", "block", "other_block"))
+
+    joining = materialize(spark, dealt(large.where("root != main"), "other_blocks", "blocks").cogroup(
+        dealt(large, "blocks", "other_blocks")).applyInArrow(lambda a, b: joining_links(a, b, percent), "a long, b long"))
+    links = links.union(confirmed(likely(pairs))).union(joining)
     roots = connected_components(links).withColumnRenamed("node", "class")
     member_of = sets.select("digest", "class").join(roots, "class", "left").select("digest", F.coalesce("root", "class").alias("root"))
     labelled = materialize(spark, rows.select("__row", "__id", "n", "digest").join(

@@ -122,8 +122,16 @@ def test_components(spark):
     assert got == {(1, 1), (2, 1), (3, 1), (7, 7), (8, 7), (9, 7), *((100 + k, 100) for k in range(41))}
 
 
-@pytest.mark.parametrize("words", [2, 5])
-def test_near_duplicates(docs, words):
+def test_shared_counts():
+    draw = np.random.default_rng(2)
+    a, b = ([np.unique(np.concatenate([draw.integers(0, 30, 20), draw.integers(0, 5000, 40)])).astype(np.uint64) for _ in range(n)] for n in (70, 90))
+    assert (neardup.shared_counts(a, b) == [[len(np.intersect1d(x, y)) for y in b] for x in a]).all()
+
+
+@pytest.mark.parametrize(("words", "small"), [(2, 50), (5, 50), (2, 1)])
+def test_near_duplicates(docs, words, small, monkeypatch):
+    monkeypatch.setattr(neardup, "SMALL_BUCKET", small)
+    monkeypatch.setattr(neardup, "BLOCK_ROWS", 3)
     sets = []
     for key, text, _ in _rows(docs):
         own = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
