@@ -49,15 +49,19 @@ def _start_changelog(agg: DataFrame, checkpoint: str, output: str, name: str) ->
             .option("checkpointLocation", checkpoint).start())
 
 
-def _strict_posts(spark: SparkSession, source: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    return parse_posts_strict(landing_stream(spark, source), keep=keep)
+def _strict_posts(spark: SparkSession, source: str, files_per_trigger: int | None, keep: tuple[str, ...] = ()) -> DataFrame:
+    return parse_posts_strict(landing_stream(spark, source, files_per_trigger), keep=keep)
 
 
+# Every start function takes ``files_per_trigger``, the most files that one micro-batch reads, so that a
+# backlog is worked off in bounded steps.
+
 # --- Aggregations kept current -----------------------------------------------------------
 
-def start_questions_per_month(spark: SparkSession, source: str, checkpoint: str, output: str) -> StreamingQuery:
+def start_questions_per_month(spark: SparkSession, source: str, checkpoint: str, output: str,
+                              files_per_trigger: int | None = None) -> StreamingQuery:
     """Question rows per created month; late rows update their own month, none is dropped."""
-    agg = threads.questions_per_month(_strict_posts(spark, source))
+    agg = threads.questions_per_month(_strict_posts(spark, source, files_per_trigger))
     return _start_changelog(agg, checkpoint, output, "questions_per_month")
 
 
@@ -72,9 +76,10 @@ def _thread_state(posts: DataFrame) -> DataFrame:
         F.count_if(F.col("is_answer")).alias("n_answers"))
 
 
-def start_unanswered_strict(spark: SparkSession, source: str, checkpoint: str, output: str) -> StreamingQuery:
+def start_unanswered_strict(spark: SparkSession, source: str, checkpoint: str, output: str,
+                            files_per_trigger: int | None = None) -> StreamingQuery:
     """Per thread key: whether a question was seen and how many answers; answers may come first."""
-    return _start_changelog(_thread_state(_strict_posts(spark, source)), checkpoint, output, "unanswered_strict")
+    return _start_changelog(_thread_state(_strict_posts(spark, source, files_per_trigger)), checkpoint, output, "unanswered_strict")
 
 
 def read_unanswered_strict(spark: SparkSession, output: str) -> DataFrame:
@@ -82,9 +87,10 @@ def read_unanswered_strict(spark: SparkSession, output: str) -> DataFrame:
     return state.where(F.col("asked") & (F.col("n_answers") == 0)).select(F.col("question_id").alias("post_id"))
 
 
-def start_heavily_answered_strict(spark: SparkSession, source: str, checkpoint: str, output: str) -> StreamingQuery:
+def start_heavily_answered_strict(spark: SparkSession, source: str, checkpoint: str, output: str,
+                                  files_per_trigger: int | None = None) -> StreamingQuery:
     """Strict answer counts per parent id; a parent is flagged once its count passes the threshold."""
-    agg = threads.answers_per_question(threads.thread_keys(_strict_posts(spark, source)))
+    agg = threads.answers_per_question(threads.thread_keys(_strict_posts(spark, source, files_per_trigger)))
     return _start_changelog(agg, checkpoint, output, "heavily_answered_strict")
 
 
@@ -93,9 +99,10 @@ def read_heavily_answered_strict(spark: SparkSession, output: str, more_than: in
     return counts.where(F.col("n_answers") > more_than).select(F.col("question_id").alias("post_id"))
 
 
-def start_phrase_counts(spark: SparkSession, source: str, checkpoint: str, output: str) -> StreamingQuery:
+def start_phrase_counts(spark: SparkSession, source: str, checkpoint: str, output: str,
+                        files_per_trigger: int | None = None) -> StreamingQuery:
     """Two-word phrase counts over every post body."""
-    return _start_changelog(phrase_ops.phrase_counts(_strict_posts(spark, source)), checkpoint, output,
+    return _start_changelog(phrase_ops.phrase_counts(_strict_posts(spark, source, files_per_trigger)), checkpoint, output,
                             "phrase_counts")
 
 
@@ -103,9 +110,10 @@ def read_phrase_counts(spark: SparkSession, output: str) -> DataFrame:
     return current_rows(spark, output, ["phrase"]).select("phrase", "n")
 
 
-def start_long_word_counts(spark: SparkSession, source: str, checkpoint: str, output: str) -> StreamingQuery:
+def start_long_word_counts(spark: SparkSession, source: str, checkpoint: str, output: str,
+                           files_per_trigger: int | None = None) -> StreamingQuery:
     """Long-word counts over arriving play lines."""
-    return _start_changelog(word_ops.long_word_counts(landing_stream(spark, source)), checkpoint, output,
+    return _start_changelog(word_ops.long_word_counts(landing_stream(spark, source, files_per_trigger)), checkpoint, output,
                             "long_word_counts")
 
 
@@ -113,9 +121,10 @@ def read_long_word_counts(spark: SparkSession, output: str) -> DataFrame:
     return current_rows(spark, output, ["word"]).select("word", "n")
 
 
-def start_price_means(spark: SparkSession, source: str, checkpoint: str, output: str) -> StreamingQuery:
+def start_price_means(spark: SparkSession, source: str, checkpoint: str, output: str,
+                      files_per_trigger: int | None = None) -> StreamingQuery:
     """Running sum and count of comma-feed prices per trimmed area."""
-    sales = parse_delimited_prices(landing_stream(spark, source), keep=())
+    sales = parse_delimited_prices(landing_stream(spark, source, files_per_trigger), keep=())
     agg = sales.groupBy("area").agg(F.sum("price").alias("total"), F.count(F.lit(1)).alias("n_sales"))
     return _start_changelog(agg, checkpoint, output, "price_means")
 
@@ -125,7 +134,8 @@ def read_price_means(spark: SparkSession, output: str) -> DataFrame:
     return state.select("area", (F.col("total") / F.col("n_sales")).alias("mean_price"))
 
 
-def start_posts_latest_version(spark: SparkSession, source: str, checkpoint: str, output: str) -> StreamingQuery:
+def start_posts_latest_version(spark: SparkSession, source: str, checkpoint: str, output: str,
+                               files_per_trigger: int | None = None) -> StreamingQuery:
     """Upsert arriving dump rows into a current row per post id.
 
     State per post: the latest row by ``(ingested_at, file_name, line_no)`` and the set of
@@ -133,7 +143,7 @@ def start_posts_latest_version(spark: SparkSession, source: str, checkpoint: str
     idempotently, so replayed rows change nothing; digests keep the state small whatever
     the body length.
     """
-    src = landing_stream(spark, source).withColumn("line_digest", line_digest("line"))
+    src = landing_stream(spark, source, files_per_trigger).withColumn("line_digest", line_digest("line"))
     posts = parse_posts_strict(src, keep=("file_name", "line_no", "ingested_at", "line_digest"))
     agg = posts.groupBy("post_id").agg(
         F.max_by(F.struct("ingested_at", *POST_FIELDS[1:]),
@@ -151,13 +161,14 @@ def read_posts_latest_version(spark: SparkSession, output: str) -> DataFrame:
 
 # --- Row outputs -------------------------------------------------------------------------
 
-def start_post_ingest(spark: SparkSession, source: str, checkpoint: str, output: str) -> StreamingQuery:
+def start_post_ingest(spark: SparkSession, source: str, checkpoint: str, output: str,
+                      files_per_trigger: int | None = None) -> StreamingQuery:
     """Append every arriving dump row, split into the six post fields, to a Parquet post table.
 
     The file sink records committed files in its own log, so each input row is written
     exactly once across stops and restarts; a malformed line stops the query.
     """
-    posts = _strict_posts(spark, source, keep=("file_name", "line_no"))
+    posts = _strict_posts(spark, source, files_per_trigger, keep=("file_name", "line_no"))
     return (posts.writeStream.queryName("post_ingest").outputMode("append").format("parquet")
             .option("path", output).option("checkpointLocation", checkpoint).start())
 
@@ -167,13 +178,13 @@ def read_post_ingest(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_daily_questions_watermarked(spark: SparkSession, source: str, checkpoint: str, output: str,
-                                      lateness: str = "2 days") -> StreamingQuery:
+                                      lateness: str = "2 days", files_per_trigger: int | None = None) -> StreamingQuery:
     """Questions per created day; a day closes once the stream is ``lateness`` past it.
 
     Rows whose created time is older than the watermark when they arrive are dropped, so
     the state holds only open days. Closed days are appended once to a Parquet table.
     """
-    posts = _strict_posts(spark, source)
+    posts = _strict_posts(spark, source, files_per_trigger)
     questions = posts.where(F.col("post_type") == threads.QUESTION)
     # Event time is the created text read as a wall-clock time of the session time zone;
     # rows whose created text is not a time carry no event time and are left out.

@@ -93,3 +93,14 @@ def test_word_and_price_streams_keep_running_totals(spark, tmp_path):
     q.processAllAvailable()
     q.stop()
     assert {r.area: r.mean_price for r in jobs.read_price_means(spark, out).collect()} == {"Hill": 100.5, "Vale": 7.0}
+
+
+def test_backlog_is_read_in_bounded_batches(spark, tmp_path):
+    src = str(tmp_path / "in")
+    for k in range(3):
+        _land(spark, src, [f"{k}\t1,,2024-01-01T00:00:00.000,0,text"], f"f{k}.txt", "2024-01-01 00:00:00")
+    q = jobs.start_post_ingest(spark, src, str(tmp_path / "ck"), str(tmp_path / "out"), files_per_trigger=1)
+    q.processAllAvailable()
+    batches = [p.numInputRows for p in q.recentProgress if p.numInputRows]
+    q.stop()
+    assert len(batches) >= 3 and sum(batches) == 3
