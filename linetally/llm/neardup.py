@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.components import connected_components
-from linetally.llm.rows import keyed_rows, read_documents
+from linetally.llm.rows import keyed_rows, read_documents, save_rows
 from linetally.llm.textarrays import LOWER_BYTE_VALUES, Texts, mix, prefix_hashes, slices, span_hashes, text_of
 from linetally.plans.common import materialize
 from linetally.session import ship_package
@@ -267,6 +267,9 @@ def near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id", word
     placed = classes.select("class", "n", F.explode("bands").alias("band"))
     centres = placed.groupBy("band").agg(F.min("class").alias("centre"), F.count(F.lit(1)).alias("size")).where("size > 1")
     members = materialize(spark, placed.join(centres.drop("size"), "band"))
+    # Whole texts are fetched once, for the classes that share a bucket.
+    texts = save_rows(members.select("class").distinct().join(classes.select("class", "__row"), "class")
+                      .join(keyed.select("__row", "__text"), "__row").select("class", "__text"), "near-copy-texts")
 
     def likely(pairs: DataFrame) -> DataFrame:
         side = classes.select("class", "n", "registers")
@@ -274,9 +277,6 @@ def near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id", word
         return materialize(spark, both.mapInArrow(_likely(percent / 100), "a long, b long, likeliest double"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-        texts = wanted.join(classes.select("class", "__row"), "class").join(keyed.select("__row", "__text"), "__row")
-        texts = texts.select("class", "__text")
         both = pairs.select("a", "b").join(texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b")
         return materialize(spark, both.select("a", "b", "ta", "tb").mapInArrow(_confirmed(words, percent), "a long, b long"))
 
@@ -304,8 +304,7 @@ def near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id", word
              .select(F.greatest("class", "o").alias("a"), F.least("class", "o").alias("b")).distinct())
 
     large = open_members.where(F.col("size") > SMALL_BUCKET)
-    sets_of = (large.select("class").distinct().join(classes.select("class", "__row"), "class")
-               .join(keyed.select("__row", "__text"), "__row").select("class", "__text")
+    sets_of = (texts.join(large.select("class").distinct(), "class")
                .mapInArrow(_shingle_sets(words), "class long, shingles binary"))
     large = large.join(materialize(spark, sets_of), "class")
 
@@ -318,9 +317,12 @@ def near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id", word
 
     joining = materialize(spark, dealt(large.where("root != main"), "other_blocks", "blocks").cogroup(
         dealt(large, "blocks", "other_blocks")).applyInArrow(lambda a, b: joining_links(a, b, percent), "a long, b long"))
-    links = links.union(confirmed(likely(pairs))).union(joining)
-    roots = connected_components(links).withColumnRenamed("node", "class")
-    member_of = sets.select("digest", "class").join(roots, "class", "left").select("digest", F.coalesce("root", "class").alias("root"))
+    # The new links join components that are known already, so only their roots take part in the last rounds.
+    joins = (confirmed(likely(pairs)).union(joining).join(roots.toDF("a", "root_a"), "a", "left")
+             .join(roots.toDF("b", "root_b"), "b", "left").select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")))
+    joined = connected_components(joins).toDF("root", "joined_root")
+    member_of = (sets.select("digest", "class").join(roots, "class", "left").select("digest", F.coalesce("root", "class").alias("root"))
+                 .join(joined, "root", "left").select("digest", F.coalesce("joined_root", "root").alias("root")))
     labelled = materialize(spark, rows.select("__row", "__id", "n", "digest").join(
         member_of, (rows["digest"] == member_of["digest"]) & (rows["n"] > 0), "left").select("__row", "__id", "n", "root"))
     least = labelled.where("root is not null").groupBy("root").agg(

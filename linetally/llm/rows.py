@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.plans.common import materialize
+from linetally.session import new_output_folder
 from linetally.sources.landing import read_table
 
 #: A word is a maximal run of characters other than space, tab, LF, VT, FF and CR.
@@ -25,6 +26,13 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def save_rows(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder under the shared one and read back: compressed, for whole texts."""
+    path = new_output_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def number_rows(df: DataFrame, order: list[Column | str], name: str) -> DataFrame:
     """Add ``name``: the row's place, from 0 and without gaps, in the global ``order``.
 
