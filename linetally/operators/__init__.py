@@ -9,7 +9,6 @@ from linetally.operators.phrases import (
     top_phrases_by_month,
     word_pair_phrases,
 )
-from linetally.operators.joins import join_summary
 from linetally.operators.stats import (
     above_truncated_mean,
     approx_quantiles,
@@ -51,7 +50,7 @@ __all__ = [
     "above_truncated_mean", "answer_count_histogram", "answers_per_asked_question", "answers_per_question",
     "approx_answer_count_quantiles", "approx_distinct_long_words", "approx_distinct_questions_per_month",
     "approx_quantiles", "best_in_group", "comments_by_month", "frequent_phrases", "grouped_mean", "heavily_answered",
-    "join_summary", "keyed_transform", "landing_file_audit", "latest_post_versions", "long_word_counts", "long_word_spread",
+    "keyed_transform", "landing_file_audit", "latest_post_versions", "long_word_counts", "long_word_spread",
     "long_word_tokens", "most_answered", "orphan_answers", "phrase_counts", "price_summary",
     "questions_and_answers_by_month", "questions_per_month", "rank_in_group", "signature_words",
     "strict_vs_lenient_unanswered", "thread_keys", "top_k", "top_k_per_group", "top_long_words", "top_phrases",

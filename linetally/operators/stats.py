@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linetally.operators.joins import join_summary
-
 
 def grouped_mean(df: DataFrame, keys: list[Column | str], value: str, truncate: bool = True,
                  as_double: bool = True, mean: str = "mean_score", count: str | None = None) -> DataFrame:
@@ -32,20 +30,21 @@ def grouped_mean(df: DataFrame, keys: list[Column | str], value: str, truncate:
     return agg.select(*cols)
 
 
-def above_truncated_mean(df: DataFrame, keys: list[str], value: str,
-                         max_broadcast_rows: int | None = None) -> DataFrame:
+def above_truncated_mean(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Per ``keys``: ``n_lines``, the truncated integer ``mean_score`` and ``n_above``, the
     rows whose ``value`` is strictly above that mean.
 
-    The means come from a partial ``(sum, count)`` aggregate; the rows are then joined to
-    them (see :func:`linetally.operators.joins.join_summary`) and counted again per key,
-    with a map-side partial count, so no key's rows are ever gathered in one task.
+    Everything is computed from the count of each distinct value per key, so the rows are
+    read once, and a key with very many rows is as small as any other after the first count.
     """
-    means = grouped_mean(df, keys, value, truncate=True, as_double=False, count="n_lines")
-    joined = join_summary(df.select(*keys, value), means, keys, max_broadcast_rows)
-    return joined.groupBy(*keys).agg(
-        F.max("n_lines").alias("n_lines"), F.max("mean_score").alias("mean_score"),
-        F.count_if(F.col(value) > F.col("mean_score")).alias("n_above"))
+    histogram = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    of_key = Window.partitionBy(*keys)
+    totals = histogram.withColumns({"_lines": F.sum("_n").over(of_key),
+                                    "_sum": F.sum(F.col(value) * F.col("_n")).over(of_key)})
+    means = totals.withColumn("_mean", F.expr("_sum div _lines"))
+    return means.groupBy(*keys).agg(
+        F.max("_lines").alias("n_lines"), F.max("_mean").alias("mean_score"),
+        F.coalesce(F.sum(F.when(F.col(value) > F.col("_mean"), F.col("_n"))), F.lit(0)).alias("n_above"))
 
 
 def price_summary(sales: DataFrame, key: str = "area", value: str = "price") -> DataFrame:

@@ -16,24 +16,31 @@ def line_digest(line: Column | str) -> Column:
     return F.unhex(F.sha2(col, 256))
 
 
+def latest_post_rows(posts: DataFrame, *carried: str) -> DataFrame:
+    """One row per ``post_id``: all fields of its latest landed row, and where that row came from.
+
+    The latest row has the largest ``ingested_at``, ties going to the largest
+    ``(file_name, line_no)``; it is picked by ``max_by`` on that three-field ordering (rows
+    equal in it are copies of one line), which merges map-side, so even a post landed very
+    many times reaches the shuffle as one row per task. ``carried`` names further columns.
+    """
+    order = ("ingested_at", "file_name", "line_no")
+    fields = F.struct(*POST_FIELDS[1:], *order, *carried)
+    latest = posts.groupBy("post_id").agg(F.max_by(fields, F.struct(*order)).alias("_latest"))
+    return latest.select("post_id", "_latest.*")
+
+
+def count_versions(lines: DataFrame, digest: str = "line_digest") -> DataFrame:
+    """``(post_id, versions)``: distinct line texts per post, told apart by their 32-byte digests."""
+    return lines.select("post_id", digest).distinct().groupBy("post_id").agg(F.count(F.lit(1)).alias("versions"))
+
+
 def latest_post_versions(posts: DataFrame, digest: str = "line_digest") -> DataFrame:
     """One row per ``post_id``: the fields of its latest landed row and its version count.
 
     ``posts`` holds the strict post fields plus ``ingested_at``, ``file_name``,
-    ``line_no`` and a ``digest`` of the raw line (see :func:`line_digest`). The latest row
-    has the largest ``ingested_at``, ties going to the largest ``(file_name, line_no)``;
-    it is picked by ``max_by`` on that three-field ordering (rows equal in it are copies
-    of one line), which merges map-side, so even a post landed very many times reaches
-    the shuffle as one row per task. ``versions`` counts distinct line texts by their digests, so only 32 bytes per
-    line (not the text) are shuffled for it. Both results come out hash-partitioned by
-    ``post_id`` and are joined without another shuffle. Replaying rows already seen
-    changes nothing, since a maximum and a distinct count are idempotent.
+    ``line_no`` and a ``digest`` of the raw line (see :func:`line_digest`). Both parts come
+    out hash-partitioned by ``post_id`` and are joined without another shuffle. Replaying
+    rows already seen changes nothing, since a maximum and a distinct count are idempotent.
     """
-    fields = F.struct("ingested_at", *POST_FIELDS[1:])
-    landing_order = F.struct("ingested_at", "file_name", "line_no")
-    latest = posts.groupBy("post_id").agg(F.max_by(fields, landing_order).alias("_latest"))
-    versions = (posts.select("post_id", digest).distinct()
-                .groupBy("post_id").agg(F.count(F.lit(1)).alias("versions")))
-    joined = latest.join(versions, "post_id")
-    return joined.select("post_id", *[F.col(f"_latest.{c}").alias(c) for c in POST_FIELDS[1:]],
-                         F.col("_latest.ingested_at").alias("ingested_at"), "versions")
+    return latest_post_rows(posts).join(count_versions(posts, digest), "post_id").select(*VERSION_COLUMNS)

@@ -129,9 +129,12 @@ def _best_lines():
 
 
 def best_school_from_means_job(spark: SparkSession, tables: str, output: str | None = None,
-                               mode: str = REPLACE) -> DataFrame:
-    """Second exam stage alone: best school per subject from the published means file."""
-    means = parse_school_means(lines_of(spark, tables, SCHOOL_MEAN_LINES), keep=())
+                               mode: str = REPLACE, sep: str = "\t") -> DataFrame:
+    """Second exam stage alone: best school per subject from the published means file.
+
+    ``sep`` stands between a line's ``subject,school`` and its mean.
+    """
+    means = parse_school_means(lines_of(spark, tables, SCHOOL_MEAN_LINES), sep=sep, keep=())
     return write_job_result(spark, best_in_group(means), "best_school_from_means", output, ["subject"],
                             _best_lines(), mode)
 
@@ -271,7 +274,6 @@ def candidates_above_school_mean(spark: SparkSession, tables: str) -> DataFrame:
     publishes, and how many lines score strictly above it.
 
     Shows whether a school's mean is carried by most of its candidates or pulled up by a
-    few; the per-school means are joined back to the exam lines, broadcast when their
-    counted size allows.
+    few.
     """
     return above_truncated_mean(_scores(spark, tables), ["subject", "school"], "score")

@@ -10,7 +10,8 @@ can run straight on delivered files.
 ``JOB`` may be ``all`` to run every publishing job into subfolders of ``--output``.
 ``-D`` options become keyword arguments of the job, for example ``-D mode=errorifexists``
 (refuse an existing output folder) or ``-D more_than=30`` (answer threshold). Numbers are
-passed as integers. ``--output2`` is the second folder of the chained exam job.
+passed as integers, but options that are text by default, such as the separator of
+key-value lines (``-D sep=;``), stay text. ``--output2`` is the second folder of the chained exam job.
 """
 
 from __future__ import annotations
@@ -108,7 +109,7 @@ def main(argv: list[str] | None = None) -> int:
         name, _, value = option.partition("=")
         if name not in params:
             parser.error(f"{args.job} has no option {name}")
-        kwargs[name] = _value(value)
+        kwargs[name] = value if isinstance(params[name].default, str) else _value(value)
     outputs = [p for p in params if p in ("output", "means_output")]
     if args.output and outputs:
         kwargs[outputs[0]] = args.output

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from linetally.operators import phrases as phrase_ops
 from linetally.operators import threads
-from linetally.operators.versions import VERSION_COLUMNS, latest_post_versions, line_digest
+from linetally.operators.versions import line_digest
 from linetally.plans.common import lines_of, materialize, output_folder, write_job_result
-from linetally.sinks.tables import read_split_table, write_split_table, write_table
-from linetally.sinks.text import REFUSE, REPLACE, tsv_line
+from linetally.sinks.posttable import merge_posts
+from linetally.sinks.tables import read_split_table, write_split_table
+from linetally.sinks.text import MERGE, REFUSE, REPLACE, tsv_line
 from linetally.sources.keyvalue import split_key_value
 from linetally.sources.landing import POST_DUMP, read_table
 from linetally.sources.posts import (
@@ -153,20 +154,20 @@ FROM checked"""
 # --- Parsed inputs -----------------------------------------------------------------------
 
 def _strict(spark: SparkSession, tables: str, columns: tuple[str, ...] = ("file_name", "line_no", "line"),
-            keep: tuple[str, ...] | None = None) -> DataFrame:
-    return parse_posts_strict(lines_of(spark, tables, POST_DUMP, columns), keep=keep)
+            keep: tuple[str, ...] | None = None, sep: str = "\t") -> DataFrame:
+    return parse_posts_strict(lines_of(spark, tables, POST_DUMP, columns), sep, keep=keep)
 
 
 def _lenient(spark: SparkSession, tables: str) -> DataFrame:
     return parse_posts_lenient(lines_of(spark, tables, POST_DUMP))
 
 
-def _strict_keys(spark: SparkSession, tables: str) -> DataFrame:
-    return threads.thread_keys(_strict(spark, tables, keep=()))
+def _strict_keys(spark: SparkSession, tables: str, sep: str = "\t") -> DataFrame:
+    return threads.thread_keys(_strict(spark, tables, keep=(), sep=sep))
 
 
-def _lenient_keys(spark: SparkSession, tables: str) -> DataFrame:
-    return threads.thread_keys(parse_posts_lenient(lines_of(spark, tables, POST_DUMP), keep=()), lenient=True)
+def _lenient_keys(spark: SparkSession, tables: str, sep: str = "\t") -> DataFrame:
+    return threads.thread_keys(parse_posts_lenient(lines_of(spark, tables, POST_DUMP), sep, keep=()), lenient=True)
 
 
 # --- Scans and parsers -------------------------------------------------------------------
@@ -215,38 +216,38 @@ def post_ingest_quarantine(spark: SparkSession, tables: str, output: str | None
 
 # --- Thread questions --------------------------------------------------------------------
 
-def unanswered_strict(spark: SparkSession, tables: str) -> DataFrame:
+def unanswered_strict(spark: SparkSession, tables: str, sep: str = "\t") -> DataFrame:
     """Distinct question ids that no strict answer names."""
-    return threads.unanswered(_strict_keys(spark, tables))
+    return threads.unanswered(_strict_keys(spark, tables, sep))
 
 
 def unanswered_strict_job(spark: SparkSession, tables: str, output: str | None = None,
-                          mode: str = REPLACE) -> DataFrame:
+                          mode: str = REPLACE, sep: str = "\t") -> DataFrame:
     """Strictly unanswered question ids, written one per line in byte order."""
-    return write_job_result(spark, unanswered_strict(spark, tables), "unanswered_strict", output,
+    return write_job_result(spark, unanswered_strict(spark, tables, sep), "unanswered_strict", output,
                             ["post_id"], tsv_line(["post_id"]), mode)
 
 
 def unanswered_lenient_job(spark: SparkSession, tables: str, output: str | None = None,
-                           mode: str = REFUSE) -> DataFrame:
+                           mode: str = REFUSE, sep: str = "\t") -> DataFrame:
     """Unanswered question ids under lenient answers; refuses an existing output folder."""
-    result = threads.unanswered(_lenient_keys(spark, tables))
+    result = threads.unanswered(_lenient_keys(spark, tables, sep))
     return write_job_result(spark, result, "unanswered_lenient", output, ["post_id"],
                             tsv_line(["post_id"]), mode)
 
 
 def heavily_answered_strict_job(spark: SparkSession, tables: str, output: str | None = None,
-                                mode: str = REPLACE, more_than: int = 20) -> DataFrame:
+                                mode: str = REPLACE, more_than: int = 20, sep: str = "\t") -> DataFrame:
     """Parent ids with more than ``more_than`` strict answers, written one per line."""
-    result = threads.heavily_answered(_strict_keys(spark, tables), more_than)
+    result = threads.heavily_answered(_strict_keys(spark, tables, sep), more_than)
     return write_job_result(spark, result, "heavily_answered_strict", output, ["post_id"],
                             tsv_line(["post_id"]), mode)
 
 
 def heavily_answered_lenient_job(spark: SparkSession, tables: str, output: str | None = None,
-                                 mode: str = REFUSE, more_than: int = 20) -> DataFrame:
+                                 mode: str = REFUSE, more_than: int = 20, sep: str = "\t") -> DataFrame:
     """Parent ids with more than ``more_than`` lenient answers; refuses an existing output folder."""
-    result = threads.heavily_answered(_lenient_keys(spark, tables), more_than)
+    result = threads.heavily_answered(_lenient_keys(spark, tables, sep), more_than)
     return write_job_result(spark, result, "heavily_answered_lenient", output, ["post_id"],
                             tsv_line(["post_id"]), mode)
 
@@ -296,19 +297,19 @@ def strict_vs_lenient_unanswered(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- Months --------------------------------------------------------------------------------
 
-def _dated(spark: SparkSession, tables: str) -> DataFrame:
-    return _strict(spark, tables, keep=())
+def _dated(spark: SparkSession, tables: str, sep: str = "\t") -> DataFrame:
+    return _strict(spark, tables, keep=(), sep=sep)
 
 
-def questions_per_month(spark: SparkSession, tables: str) -> DataFrame:
+def questions_per_month(spark: SparkSession, tables: str, sep: str = "\t") -> DataFrame:
     """``(month, n)``: question rows per year-month."""
-    return threads.questions_per_month(_dated(spark, tables))
+    return threads.questions_per_month(_dated(spark, tables, sep))
 
 
 def questions_per_month_job(spark: SparkSession, tables: str, output: str | None = None,
-                            mode: str = REPLACE) -> DataFrame:
+                            mode: str = REPLACE, sep: str = "\t") -> DataFrame:
     """The month job: ``month<TAB>n`` lines in month order."""
-    return write_job_result(spark, questions_per_month(spark, tables), "questions_per_month", output,
+    return write_job_result(spark, questions_per_month(spark, tables, sep), "questions_per_month", output,
                             ["month"], tsv_line(["month"], ["n"]), mode)
 
 
@@ -351,15 +352,15 @@ def approx_distinct_questions_per_month(spark: SparkSession, tables: str) -> Dat
 
 # --- Phrases -------------------------------------------------------------------------------
 
-def phrase_counts(spark: SparkSession, tables: str) -> DataFrame:
+def phrase_counts(spark: SparkSession, tables: str, sep: str = "\t") -> DataFrame:
     """``(phrase, n)`` over the bodies of all posts."""
-    return phrase_ops.phrase_counts(_strict(spark, tables, keep=()))
+    return phrase_ops.phrase_counts(_strict(spark, tables, keep=(), sep=sep))
 
 
 def phrase_count_job(spark: SparkSession, tables: str, output: str | None = None,
-                     mode: str = REPLACE) -> DataFrame:
+                     mode: str = REPLACE, sep: str = "\t") -> DataFrame:
     """The phrase job: ``phrase<TAB>n`` lines in phrase order."""
-    return write_job_result(spark, phrase_counts(spark, tables), "phrase_count", output, ["phrase"],
+    return write_job_result(spark, phrase_counts(spark, tables, sep), "phrase_count", output, ["phrase"],
                             tsv_line(["phrase"], ["n"]), mode)
 
 
@@ -414,18 +415,17 @@ def top_phrases_by_month(spark: SparkSession, tables: str, k: int = 5) -> DataFr
 # --- Versions ------------------------------------------------------------------------------
 
 def posts_latest_version(spark: SparkSession, tables: str, output: str | None = None,
-                         mode: str = REPLACE) -> DataFrame:
-    """One current row per post id, the latest landing winning; written as a post table.
+                         mode: str = MERGE) -> DataFrame:
+    """One current row per post id, the latest landing winning; kept as a post table.
 
-    The table is rebuilt from the whole landing, which holds every landed copy, so a rerun
-    over the same landing writes the same table.
+    The landing is merged into the table at ``output``, where posts of earlier landings stay
+    (see :mod:`linetally.sinks.posttable`); ``mode`` can ask to replace or refuse a table instead.
     """
     src = lines_of(spark, tables, POST_DUMP, ("file_name", "line_no", "ingested_at", "line"))
     src = src.withColumn("line_digest", line_digest("line"))
     parsed = parse_posts_strict(src, keep=("file_name", "line_no", "ingested_at", "line_digest"))
     path = output_folder(spark, "posts_latest", output, mode)
-    write_table(latest_post_versions(parsed).select(*VERSION_COLUMNS), path, mode)
-    return spark.read.parquet(path).select(*VERSION_COLUMNS)
+    return merge_posts(spark, parsed, path, replace=mode == REPLACE)
 
 
 LATE_POSTS_BY_MONTH_SQL = _POSTS_SQL + """

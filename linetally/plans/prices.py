@@ -113,18 +113,18 @@ def price_mean_delimited_job(spark: SparkSession, tables: str, output: str | Non
 
 
 def price_mean_keyvalue_job(spark: SparkSession, tables: str, output: str | None = None,
-                            mode: str = REPLACE) -> DataFrame:
-    """Mean decimal price per key before the first comma (untrimmed), written as text."""
-    sales = parse_keyed_prices(lines_of(spark, tables, PRICE_LINES), sep=",", whole=False,
+                            mode: str = REPLACE, sep: str = ",") -> DataFrame:
+    """Mean decimal price per key before the first ``sep`` (untrimmed), written as text."""
+    sales = parse_keyed_prices(lines_of(spark, tables, PRICE_LINES), sep=sep, whole=False,
                                value_field_sep=",", keep=())
     means = grouped_mean(sales, ["area"], "price", truncate=False, mean="mean_price")
     return write_job_result(spark, means, "price_mean_keyvalue", output, ["area"], _mean_line(), mode)
 
 
 def price_truncated_mean_job(spark: SparkSession, tables: str, output: str | None = None,
-                             mode: str = REPLACE) -> DataFrame:
-    """Integer mean of whole-number ``@`` feed prices per untrimmed area, truncated toward zero."""
-    sales = parse_keyed_prices(lines_of(spark, tables, PRICE_FEED), sep="@", whole=True, keep=())
+                             mode: str = REPLACE, sep: str = "@") -> DataFrame:
+    """Integer mean of whole-number feed prices per untrimmed area, truncated toward zero."""
+    sales = parse_keyed_prices(lines_of(spark, tables, PRICE_FEED), sep=sep, whole=True, keep=())
     means = grouped_mean(sales, ["area"], "price", truncate=True, as_double=True, mean="mean_price")
     return write_job_result(spark, means, "price_truncated_mean", output, ["area"], _mean_line(), mode)
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from linetally.session import ensure_checkpoint_dir
 
-# Write modes: replace an existing folder, or refuse to run when it exists.
+# Write modes: replace an existing folder, refuse to run when it exists, or (post tables only) merge into it.
 REPLACE = "overwrite"
 REFUSE = "errorifexists"
+MERGE = "merge"
 
 
 def text_of(c: Column | str) -> Column:

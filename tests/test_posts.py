@@ -125,6 +125,37 @@ def test_latest_version_prefers_latest_landing_and_counts_texts(spark):
     assert (got["8"].body, got["8"].versions) == ("answer", 1)
 
 
+def test_post_table_keeps_posts_of_earlier_landings(spark, tmp_path):
+    def landing(name, day, *lines):
+        rows = [(f"{name}.txt", k, f"2024-01-{day:02d} 00:00:00", line) for k, line in enumerate(lines, 1)]
+        df = spark.createDataFrame(rows, "file_name string, line_no long, ts string, line string")
+        return write_tables(spark, str(tmp_path / name), post_dump=df.select(
+            "file_name", "line_no", F.to_timestamp_ntz("ts").alias("ingested_at"), "line"))
+
+    first = landing("first", 1, "1\t1,,2020-01-01,0,one", "2\t1,,2020-01-01,0,two")
+    second = landing("second", 2, "2\t1,,2020-01-01,0,two edited", "3\t2,1,2020-01-02,0,three")
+    table = str(tmp_path / "table")
+    whole = {("1", "one", 1), ("2", "two edited", 2), ("3", "three", 1)}
+    post_jobs.posts_latest_version(spark, first, output=table)
+    for tables in (second, second, first):
+        got = post_jobs.posts_latest_version(spark, tables, output=table).select("post_id", "body", "versions")
+        assert sorted(map(tuple, got.collect())) == sorted(whole)
+    replaced = post_jobs.posts_latest_version(spark, first, output=table, mode="overwrite")
+    assert sorted(r.post_id for r in replaced.collect()) == ["1", "2"]
+
+
+def test_launcher_passes_a_separator_as_text(spark, tmp_path, capsys):
+    from linetally.plans.launcher import main
+    means = landing_rows(spark, ["Maths,Ashford\t62", "Maths,Birchley\t71", "Latin,Ashford\t55"])
+    tabs = write_tables(spark, str(tmp_path / "tabs"), school_mean_lines=means)
+    zeros = write_tables(spark, str(tmp_path / "zeros"), school_mean_lines=means.withColumn("line", F.translate("line", "\t", "0")))
+    shown = []
+    for tables, options in ((tabs, []), (zeros, ["-D", "sep=0"])):
+        assert main(["best_school_from_means_job", tables, "--output", f"{tables}/out", *options]) == 0
+        shown.append(capsys.readouterr().out)
+    assert shown[0] == shown[1] and "Birchley" in shown[0]
+
+
 def test_refusing_job_does_not_touch_existing_output(spark, tmp_path):
     tables = write_tables(spark, str(tmp_path / "tables"), post_dump=_thread_fixture(spark))
     out = tmp_path / "out"

@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from linetally.operators.joins import join_summary
 from linetally.operators.keyed import keyed_transform
 from linetally.operators.stats import above_truncated_mean, best_in_group, grouped_mean, rank_in_group
 from linetally.plans import exams, posts, prices, words
@@ -254,19 +253,6 @@ def test_student_id_must_be_digits_as_written(spark):
                    5: (False, None, None)}
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
-def test_summary_join_is_the_same_broadcast_or_shuffled(spark, max_broadcast_rows):
-    # A hot key, a NULL key and a key the summary lacks.
-    rows = spark.createDataFrame([("hot", i) for i in range(300)] + [(None, 1), (None, 2), ("cold", 5), ("gone", 9)],
-                                 "k string, v long")
-    summary = spark.createDataFrame([("hot", 1), (None, 2), ("cold", 3)], "k string, s long")
-    joined = join_summary(rows, summary, ["k"], max_broadcast_rows)
-    plan = joined._jdf.queryExecution().executedPlan().toString()
-    assert ("Broadcast" in plan) == (max_broadcast_rows > 0)
-    got = sorted(joined.groupBy("k", "s").count().collect(), key=repr)
-    assert got == sorted([("hot", 1, 300), (None, 2, 2), ("cold", 3, 1)], key=repr)
-
-
 def test_lines_above_truncated_mean(spark):
     got = {(r.subject, r.school): (r.n_lines, r.mean_score, r.n_above)
            for r in above_truncated_mean(_scores(spark), ["subject", "school"], "score").collect()}
@@ -276,14 +262,7 @@ def test_lines_above_truncated_mean(spark):
                    ("Latin", "Birchley"): (1, 55, 0)}
 
 
-def test_summary_join_reads_its_broadcast_limit_from_the_session(spark):
-    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
-    summary = spark.createDataFrame([("a", 10), ("b", 20)], "k string, s long")
-    spark.conf.set("spark.linetally.maxBroadcastRows", "0")
-    try:
-        plan = join_summary(rows, summary, ["k"])._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.linetally.maxBroadcastRows")
-    assert "Broadcast" not in plan
-    plan = join_summary(rows, summary, ["k"])._jdf.queryExecution().executedPlan().toString()
-    assert "Broadcast" in plan
+def test_lines_above_mean_with_hot_and_null_keys(spark):
+    rows = [("hot", i % 10) for i in range(3000)] + [(None, 1), (None, 4), ("none", None)]
+    got = above_truncated_mean(spark.createDataFrame(rows, "k string, v long"), ["k"], "v").collect()
+    assert {tuple(r) for r in got} == {("hot", 3000, 4, 1500), (None, 2, 2, 1), ("none", 1, None, 0)}
