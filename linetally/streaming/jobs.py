@@ -183,13 +183,19 @@ def start_daily_questions_watermarked(spark: SparkSession, source: str, checkpoi
 
     Rows whose created time is older than the watermark when they arrive are dropped, so
     the state holds only open days. Closed days are appended once to a Parquet table.
+    Questions without a readable date belong to no day; each micro-batch's progress reports
+    how many there were (``observedMetrics["daily_questions"].n_undated``).
     """
     posts = _strict_posts(spark, source, files_per_trigger)
     questions = posts.where(F.col("post_type") == threads.QUESTION)
-    # Event time is the created text read as a wall-clock time of the session time zone;
-    # rows whose created text is not a time carry no event time and are left out.
-    timed = questions.select(F.col("created").try_cast("timestamp_ntz").cast("timestamp").alias("created_at")) \
-        .where(F.col("created_at").isNotNull())
+    # Event time is the created text read as a wall-clock time of the session time zone, or the start
+    # of its day where only the date can be read.
+    created_at = F.coalesce(F.col("created").try_cast("timestamp_ntz"),
+                            F.substring("created", 1, 10).try_cast("timestamp_ntz"))
+    timed = (questions.select(created_at.cast("timestamp").alias("created_at"))
+             .observe("daily_questions", F.count(F.lit(1)).alias("n_questions"),
+                      F.count_if(F.col("created_at").isNull()).alias("n_undated"))
+             .where(F.col("created_at").isNotNull()))
     daily = (timed.withWatermark("created_at", lateness)
              .groupBy(F.window("created_at", "1 day")).agg(F.count(F.lit(1)).alias("n_questions"))
              .select(F.col("window.start").cast("timestamp_ntz").cast("date").alias("day"), "n_questions"))

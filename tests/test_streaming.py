@@ -104,3 +104,24 @@ def test_backlog_is_read_in_bounded_batches(spark, tmp_path):
     batches = [p.numInputRows for p in q.recentProgress if p.numInputRows]
     q.stop()
     assert len(batches) >= 3 and sum(batches) == 3
+
+
+def test_daily_questions_close_once_across_a_restart(spark, tmp_path):
+    src, ck, out = str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "out")
+    _land(spark, src, _dump_lines([("1", "1,,2020-01-01T08:00:00.000,0,q"), ("2", "1,,2020-01-01T99:00:00.000,0,no such hour"),
+                                   ("3", "2,1,2020-01-01T09:00:00.000,0,an answer"), ("4", "1,,someday,0,no date"),
+                                   ("5", "1,,2020-01-10T08:00:00.000,0,q")]), "d1.txt", "2024-01-01 00:00:00")
+    q = jobs.start_daily_questions_watermarked(spark, src, ck, out)
+    q.processAllAvailable()
+    undated = sum(p.observedMetrics["daily_questions"].n_undated for p in q.recentProgress if "daily_questions" in p.observedMetrics)
+    q.stop()
+    assert undated == 1
+    assert {(str(r.day), r.n_questions) for r in jobs.read_daily_questions(spark, out).collect()} == {("2020-01-01", 2)}
+    # After the restart a question for the closed day comes too late, and a newer one closes the next day.
+    _land(spark, src, _dump_lines([("6", "1,,2020-01-01T10:00:00.000,0,late"), ("7", "1,,2020-01-20T08:00:00.000,0,q")]),
+          "d2.txt", "2024-02-01 00:00:00")
+    q = jobs.start_daily_questions_watermarked(spark, src, ck, out)
+    q.processAllAvailable()
+    q.stop()
+    got = sorted((str(r.day), r.n_questions) for r in jobs.read_daily_questions(spark, out).collect())
+    assert got == [("2020-01-01", 2), ("2020-01-10", 1)]
