@@ -42,10 +42,10 @@ def _use_disk_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
 
 
-def _start_changelog(agg: DataFrame, checkpoint: str, output: str, name: str) -> StreamingQuery:
+def _start_changelog(agg: DataFrame, keys: list[str], checkpoint: str, output: str, name: str) -> StreamingQuery:
     _use_disk_state(agg.sparkSession)
     return (agg.writeStream.queryName(name).outputMode("update")
-            .foreachBatch(changelog_writer(output))
+            .foreachBatch(changelog_writer(output, keys))
             .option("checkpointLocation", checkpoint).start())
 
 
@@ -62,7 +62,7 @@ def start_questions_per_month(spark: SparkSession, source: str, checkpoint: str,
                               files_per_trigger: int | None = None) -> StreamingQuery:
     """Question rows per created month; late rows update their own month, none is dropped."""
     agg = threads.questions_per_month(_strict_posts(spark, source, files_per_trigger))
-    return _start_changelog(agg, checkpoint, output, "questions_per_month")
+    return _start_changelog(agg, ["month"], checkpoint, output, "questions_per_month")
 
 
 def read_questions_per_month(spark: SparkSession, output: str) -> DataFrame:
@@ -79,7 +79,7 @@ def _thread_state(posts: DataFrame) -> DataFrame:
 def start_unanswered_strict(spark: SparkSession, source: str, checkpoint: str, output: str,
                             files_per_trigger: int | None = None) -> StreamingQuery:
     """Per thread key: whether a question was seen and how many answers; answers may come first."""
-    return _start_changelog(_thread_state(_strict_posts(spark, source, files_per_trigger)), checkpoint, output, "unanswered_strict")
+    return _start_changelog(_thread_state(_strict_posts(spark, source, files_per_trigger)), ["question_id"], checkpoint, output, "unanswered_strict")
 
 
 def read_unanswered_strict(spark: SparkSession, output: str) -> DataFrame:
@@ -91,7 +91,7 @@ def start_heavily_answered_strict(spark: SparkSession, source: str, checkpoint:
                                   files_per_trigger: int | None = None) -> StreamingQuery:
     """Strict answer counts per parent id; a parent is flagged once its count passes the threshold."""
     agg = threads.answers_per_question(threads.thread_keys(_strict_posts(spark, source, files_per_trigger)))
-    return _start_changelog(agg, checkpoint, output, "heavily_answered_strict")
+    return _start_changelog(agg, ["question_id"], checkpoint, output, "heavily_answered_strict")
 
 
 def read_heavily_answered_strict(spark: SparkSession, output: str, more_than: int = 20) -> DataFrame:
@@ -102,7 +102,7 @@ def read_heavily_answered_strict(spark: SparkSession, output: str, more_than: in
 def start_phrase_counts(spark: SparkSession, source: str, checkpoint: str, output: str,
                         files_per_trigger: int | None = None) -> StreamingQuery:
     """Two-word phrase counts over every post body."""
-    return _start_changelog(phrase_ops.phrase_counts(_strict_posts(spark, source, files_per_trigger)), checkpoint, output,
+    return _start_changelog(phrase_ops.phrase_counts(_strict_posts(spark, source, files_per_trigger)), ["phrase"], checkpoint, output,
                             "phrase_counts")
 
 
@@ -113,7 +113,7 @@ def read_phrase_counts(spark: SparkSession, output: str) -> DataFrame:
 def start_long_word_counts(spark: SparkSession, source: str, checkpoint: str, output: str,
                            files_per_trigger: int | None = None) -> StreamingQuery:
     """Long-word counts over arriving play lines."""
-    return _start_changelog(word_ops.long_word_counts(landing_stream(spark, source, files_per_trigger)), checkpoint, output,
+    return _start_changelog(word_ops.long_word_counts(landing_stream(spark, source, files_per_trigger)), ["word"], checkpoint, output,
                             "long_word_counts")
 
 
@@ -126,7 +126,7 @@ def start_price_means(spark: SparkSession, source: str, checkpoint: str, output:
     """Running sum and count of comma-feed prices per trimmed area."""
     sales = parse_delimited_prices(landing_stream(spark, source, files_per_trigger), keep=())
     agg = sales.groupBy("area").agg(F.sum("price").alias("total"), F.count(F.lit(1)).alias("n_sales"))
-    return _start_changelog(agg, checkpoint, output, "price_means")
+    return _start_changelog(agg, ["area"], checkpoint, output, "price_means")
 
 
 def read_price_means(spark: SparkSession, output: str) -> DataFrame:
@@ -152,7 +152,7 @@ def start_posts_latest_version(spark: SparkSession, source: str, checkpoint: str
     table = agg.select("post_id", *[F.col(f"latest.{c}").alias(c) for c in POST_FIELDS[1:]],
                        F.col("latest.ingested_at").alias("ingested_at"),
                        F.size("digests").cast("bigint").alias("versions"))
-    return _start_changelog(table, checkpoint, output, "posts_latest_version")
+    return _start_changelog(table, ["post_id"], checkpoint, output, "posts_latest_version")
 
 
 def read_posts_latest_version(spark: SparkSession, output: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.errors.exceptions.captured import StreamingQueryException
 
-from linetally.streaming import jobs
+from linetally.streaming import changelog, jobs
 from tests.helpers import landing_rows
 
 
@@ -125,3 +125,21 @@ def test_daily_questions_close_once_across_a_restart(spark, tmp_path):
     q.stop()
     got = sorted((str(r.day), r.n_questions) for r in jobs.read_daily_questions(spark, out).collect())
     assert got == [("2020-01-01", 2), ("2020-01-10", 1)]
+
+
+def test_snapshots_change_no_result_and_shorten_reads(spark, tmp_path, monkeypatch):
+    src, ck = str(tmp_path / "src"), str(tmp_path / "ck")
+    results = []
+    for every in (2, 1000):
+        monkeypatch.setattr(changelog, "SNAPSHOT_EVERY", every)
+        source, out = f"{src}{every}", str(tmp_path / f"out{every}")
+        for k in range(6):
+            _land(spark, source, [f"Area{k % 4},{100 + k}"], f"d{k}.txt", "2024-01-01 00:00:00")
+            if k % 3 == 0:  # Started, and started again from its checkpoint.
+                q = jobs.start_price_means(spark, source, f"{ck}{every}", out)
+            q.processAllAvailable()
+            if k % 3 == 2:
+                q.stop()
+        results.append(sorted(map(tuple, jobs.read_price_means(spark, out).collect())))
+        assert (changelog.last_snapshot(spark, out) is not None) == (every == 2)
+    assert results[0] == results[1] == [("Area0", 102.0), ("Area1", 103.0), ("Area2", 102.0), ("Area3", 103.0)]
