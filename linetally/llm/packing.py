@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -32,6 +33,9 @@ DIMENSIONS, BITS = 3, 16
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Split pattern that belongs to the rank file.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: ``tiktoken`` fails on runs of about a million whitespace characters; texts with runs from this length on go to ``tokenizers``.
+LONG_RUN = 100_000
+_LONG_RUN = re.compile(rf"(?<!\s)\s{{{LONG_RUN}}}")
 #: Rows go back to Spark once they hold about this many tokens.
 FLUSH_TOKENS = 2_000_000
 
@@ -39,15 +43,26 @@ _encoders: dict[str, Callable[[str], list[int]]] = {}
 
 
 def encoder(ranks_path: str | None = None) -> Callable[[str], list[int]]:
-    """Text to token ids by a byte-pair rank file; by default that of ``TOKENIZER_DIR``. Special tokens are plain text."""
+    """Text to token ids by a byte-pair rank file; by default that of ``TOKENIZER_DIR``. Special tokens are plain text.
+
+    The same vocabulary as a ``tokenizers`` file, named alike but ending in ``.json``, lies beside the rank file.
+    """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
     if path not in _encoders:
         import tiktoken
+        from tokenizers import Tokenizer
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        _encoders[path] = tiktoken.Encoding(
-            "ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        fast = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        whole = Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+        def encode(text: str) -> list[int]:
+            if len(text) >= LONG_RUN and _LONG_RUN.search(text):
+                return whole.encode(text, add_special_tokens=False).ids
+            return fast.encode_ordinary(text)
+
+        _encoders[path] = encode
     return _encoders[path]
 
 

@@ -172,6 +172,16 @@ def test_packing_round_trip(docs):
         k: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for k, t in texts.items()}
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\u3000"])
+def test_encoder_takes_very_long_whitespace(space):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    text = f"one{space * 1_200_000}two"
+    want = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    assert packing.encoder()(text) == want
+
+
 def test_secrets(spark):
     key = "0123456789abcdef" * 2
     rows = [(1, f"é token = '{key}' and secret=token: abcdefghij", "a"), (2, f"API_KEY:{key} AKIA1234567890AB", "b"),
