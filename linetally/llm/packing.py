@@ -43,8 +43,9 @@ _encoders: dict[str, Callable[[str], list[int]]] = {}
 
 
 def encoder(ranks_path: str | None = None) -> Callable[[str], list[int]]:
-    """Text to token ids by a byte-pair rank file; by default that of ``TOKENIZER_DIR``. Special tokens are plain text.
+    """Text to token ids by a byte-pair rank file; by default that of ``TOKENIZER_DIR``.
 
+    Special tokens of the vocabulary, such as ``<|endoftext|>``, keep their own id where a text contains them.
     The same vocabulary as a ``tokenizers`` file, named alike but ending in ``.json``, lies beside the rank file.
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
@@ -54,13 +55,14 @@ def encoder(ranks_path: str | None = None) -> Callable[[str], list[int]]:
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        fast = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         whole = Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+        special = {token.content: number for number, token in whole.get_added_tokens_decoder().items()}
+        fast = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
         def encode(text: str) -> list[int]:
             if len(text) >= LONG_RUN and _LONG_RUN.search(text):
                 return whole.encode(text, add_special_tokens=False).ids
-            return fast.encode_ordinary(text)
+            return fast.encode(text, allowed_special="all")
 
         _encoders[path] = encode
     return _encoders[path]

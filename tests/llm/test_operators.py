@@ -182,6 +182,16 @@ def test_encoder_takes_very_long_whitespace(space):
     assert packing.encoder()(text) == want
 
 
+@pytest.mark.parametrize("text", [
+    "<|endoftext|>", "a <|endoftext|> b", "a  \n<|endoftext|><|endoftext|>\n  b", "<|endoftext|", "<|<|endoftext|>|>", "é<|ENDOFTEXT|>",
+    "x<|endoftext|>" + " " * 150_000 + "<|endoftext|>y"])
+def test_encoder_keeps_special_tokens(text):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert packing.encoder()(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_secrets(spark):
     key = "0123456789abcdef" * 2
     rows = [(1, f"é token = '{key}' and secret=token: abcdefghij", "a"), (2, f"API_KEY:{key} AKIA1234567890AB", "b"),
