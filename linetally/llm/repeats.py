@@ -5,6 +5,9 @@ the bytes around them pick, dense enough for every repeated string of the given
 Anchors are brought together by the hash of the bytes at them. Where all that surrounds two anchors is equal, the passage
 repeats as a whole. Elsewhere the suffixes that start before the anchor are sorted by prefix hashes, neighbours with an
 equal prefix of full length are found, and the outermost ones are verified on the bytes.
+
+An anchor that very many texts have would fill one task. Its strings are counted as rows by digest instead, with partial sums,
+so that no task holds all of them.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from linetally.llm.rows import keyed_rows, read_documents
 from linetally.llm.textarrays import Texts, mix, powers, prefix_hashes, slices, span_hashes
+from linetally.plans.common import materialize
 from linetally.session import ship_package
 
 LENGTH = 200
@@ -26,8 +30,13 @@ LENGTH = 200
 GRAM = 40
 #: Contexts compared in one step.
 STEP = 8_192
+#: An anchor with more rows than this is counted by digest; no other anchor, context or string sends more rows to one task.
+HOT_ROWS = 20_000
+#: Hash slots that tell which anchors may have that many rows.
+SLOTS = 1 << 16
 
 _ROW = ["row", "check"]
+_FOUND = "row long, check int, gram long, context long, before short, after short, at array<int>"
 
 
 def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -58,7 +67,8 @@ def anchors(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
     return of, at - texts.offsets[of], before, after, grams[at], context
 
 
-def _anchored(length: int):
+def _anchored(length: int, slots: np.ndarray | None = None):
+    """Rows for all anchors, or for those in some hash slots together with the bytes of their contexts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch.column("text")):
@@ -69,13 +79,23 @@ def _anchored(length: int):
                 new = np.ones(len(of), bool)
                 new[1:] = (of[1:] != of[:-1]) | (gram[1:] != gram[:-1]) | (context[1:] != context[:-1])
                 first = np.flatnonzero(new)
+                ends = np.append(first, len(of))[1:]
+                if slots is not None:
+                    own = np.isin(gram[first].astype(np.int64) % SLOTS, slots)
+                    first, ends = first[own], ends[own]
                 rows = pa.array(of[first] + texts.first)
+                sizes = ends - first
+                places = np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+                marks = pa.ListArray.from_arrays(
+                    pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(at[places].astype(np.int32)))
+                place = texts.offsets[of[first]] + at[first]
+                cut = [] if slots is None else [pa.array(
+                    [texts.data[a:b].tobytes() for a, b in zip(place - before[first], place + after[first], strict=True)], pa.binary())]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("row").take(rows), batch.column("check").take(rows),
                     pa.array(gram[first].astype(np.int64)), pa.array(context[first].astype(np.int64)),
                     pa.array(before[first].astype(np.int16)), pa.array(after[first].astype(np.int16)),
-                    pa.ListArray.from_arrays(pa.array(np.append(first, len(of)).astype(np.int32)), pa.array(at.astype(np.int32)))],
-                    [*_ROW, "gram", "context", "before", "after", "at"])
+                    marks, *cut], [*_ROW, "gram", "context", "before", "after", "at", *["bytes"][:len(cut)]])
     return run
 
 
@@ -151,6 +171,70 @@ def _compared(length: int):
     return run
 
 
+def _digests(length: int):
+    """Every string of ``length`` bytes of each context, by a 128-bit digest of its bytes, the anchor and its distance from it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, batch.num_rows, STEP // 8):
+                part = batch.slice(k, STEP // 8)
+                contexts = part.column("bytes").to_pylist()
+                counts = np.array([len(c) - length + 1 for c in contexts])
+                of = np.repeat(np.arange(len(contexts)), counts)
+                start = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
+                at = part.column("first_at").to_numpy().astype(np.int64)
+                before = part.column("before").to_numpy().astype(np.int64)
+                digests = b"".join(
+                    hashlib.blake2b(c[i:i + length], digest_size=16, salt=int(far - i).to_bytes(2, "little"), person=gram.tobytes()).digest()
+                    for c, n, far, gram in zip(contexts, counts, before, part.column("gram").to_numpy(), strict=True) for i in range(n))
+                halves, rows = np.frombuffer(digests, np.int64).reshape(-1, 2), pa.array(of)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("row").take(rows), part.column("check").take(rows), pa.array(at[of].astype(np.int32)),
+                     pa.array((at - before)[of].astype(np.int32) + start.astype(np.int32)),
+                     *(pa.array(np.ascontiguousarray(half)) for half in halves.T)],
+                    [*_ROW, "at", "start", "high", "low"])
+    return run
+
+
+def _join_counts(rows: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` with their number of rows ``rows_of_key``; the few keys with very many rows are broadcast."""
+    often = F.col("rows_of_key") > HOT_ROWS
+    many = F.broadcast(counts.where(often))
+    return (rows.join(many, keys)
+            .unionByName(rows.join(many.select(keys), keys, "left_anti").join(counts.where(~often).hint("merge"), keys)))
+
+
+def hot_parts(texts: DataFrame, found: DataFrame, length: int) -> tuple[list[int], DataFrame | None]:
+    """Anchors with more than ``HOT_ROWS`` rows in ``found``, and the repeated parts of texts around them.
+
+    There is at most one such anchor for that many rows. A context that repeats is a part as a whole; of any other, the first and
+    last string that another context has at the same distance from the anchor are parts.
+    """
+    spark = texts.sparkSession
+    slots = [r[0] for r in found.groupBy(F.pmod("gram", F.lit(SLOTS)).alias("slot")).count().where(F.col("count") > HOT_ROWS).collect()]
+    if not slots:
+        return [], None
+    likely = materialize(spark, texts.select(*_ROW, "text").mapInArrow(
+        _anchored(length, np.array(slots)), f"{_FOUND}, bytes binary"))
+    hot = [r[0] for r in likely.groupBy("gram").count().where(F.col("count") > HOT_ROWS).collect()]
+    if not hot:
+        return [], None
+    own = likely.join(F.broadcast(spark.createDataFrame([(gram,) for gram in hot], "gram long")), "gram", "left_semi")
+    contexts = own.groupBy("gram", "context").agg(
+        F.count(F.lit(1)).alias("rows_of_key"), F.sum(F.size("at")).alias("n"), F.min(F.struct(*_ROW)).alias("least_row"))
+    judged = _join_counts(own, contexts, ["gram", "context"])
+    whole = judged.where("n > 1").select(*_ROW, "before", "after", F.explode("at").alias("at")).select(
+        *_ROW, (F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("end"))
+    one_each = materialize(spark, judged.where(F.struct(*_ROW) == F.col("least_row")).select(
+        *_ROW, "gram", "before", F.col("at")[0].alias("first_at"), "bytes"))
+    strings = one_each.mapInArrow(_digests(length), "row long, check int, at int, start int, high long, low long")
+    keys = ["high", "low"]
+    shared = strings.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows_of_key")).where("rows_of_key > 1")
+    ends = _join_counts(strings, shared, keys).groupBy(*_ROW, "at").agg(
+        F.min("start").alias("first"), F.max("start").alias("last"))
+    outer = ends.select(*_ROW, F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    return hot, materialize(spark, whole.union(outer))
+
+
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, removed, spans, shas, lists = [], [], [], [], []
@@ -188,8 +272,10 @@ def repeated_passages(df: DataFrame, text: str = "text", key: str = "doc_id", le
     keyed = keyed_rows(df)
     texts = keyed.select(F.xxhash64("__row").alias("row"), F.hash("__row").alias("check"), F.col(key).alias("id"),
                          F.encode(F.coalesce(text, F.lit("")), "UTF-8").alias("text"))
-    found = texts.select(*_ROW, "text").mapInArrow(
-        _anchored(length), "row long, check int, gram long, context long, before short, after short, at array<int>")
+    found = texts.select(*_ROW, "text").mapInArrow(_anchored(length), _FOUND)
+    hot, around_hot = hot_parts(texts, found, length)
+    if hot:
+        found = found.join(F.broadcast(df.sparkSession.createDataFrame([(g,) for g in hot], "gram long")), "gram", "left_anti")
     gram, context = Window.partitionBy("gram"), Window.partitionBy("gram", "context")
     times = F.size("at")
     marks = (found.repartition("gram").withColumns({"n": F.sum(times).over(context), "nth": F.row_number().over(context.orderBy(*_ROW))})
@@ -199,8 +285,10 @@ def repeated_passages(df: DataFrame, text: str = "text", key: str = "doc_id", le
     contexts = texts.select(*_ROW, "id", "text").join(marks, _ROW).select(*_ROW, "text", "marks").mapInArrow(
         _cut_contexts, "row long, check int, gram long, at int, before short, bytes binary")
     parts = (contexts.repartition("gram").sortWithinPartitions("gram")
-             .mapInArrow(_compared(length), "row long, check int, start int, end int")
-             .groupBy(*_ROW).agg(F.collect_list(F.struct("start", "end")).alias("parts")))
+             .mapInArrow(_compared(length), "row long, check int, start int, end int"))
+    if around_hot is not None:
+        parts = parts.union(around_hot)
+    parts = parts.groupBy(*_ROW).agg(F.collect_list(F.struct("start", "end")).alias("parts"))
     id_type = df.schema[key].dataType.simpleString()
     return (texts.join(marks, _ROW, "left").join(parts, _ROW, "left").select("id", "text", "marks", "parts")
             .mapInArrow(_removed, f"id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "

@@ -224,7 +224,9 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
-def test_repeated_passages(docs):
+@pytest.mark.parametrize("hot_rows", [20_000, 4, 1])
+def test_repeated_passages(docs, hot_rows, monkeypatch):
+    monkeypatch.setattr(repeats, "HOT_ROWS", hot_rows)
     length, rows = 200, [(k, (t or "").encode()) for k, t, _ in _rows(docs)]
     seen = Counter(b[i:i + length] for _, b in rows for i in range(len(b) - length + 1))
     want = Counter()
