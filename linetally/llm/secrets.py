@@ -1,8 +1,8 @@
 """Secrets in texts, told apart by how many owners share them.
 
 Patterns find candidates with their places. Each candidate value is then counted over the whole
-corpus by distinct repositories and owners: a value that many owners have is a copied example, one that stays with a
-single owner looks like a live credential. Everything runs as SQL expressions; only the candidates are shuffled.
+corpus by distinct repositories, owners and texts: a value that several owners have in different texts is a copied example. One that
+stays with a single owner, or in copies of a single text, looks like a live credential. Everything runs as SQL expressions; only the candidates are shuffled.
 """
 
 from __future__ import annotations
@@ -13,18 +13,18 @@ from pyspark.sql import functions as F
 from linetally.llm.rows import keyed_rows, read_documents
 from linetally.plans.common import materialize
 
-#: Kind, pattern, group that holds the value, and its least length. The first three kinds are always reported, the
-#: others (private key headers, access tokens of code hosts, signed web tokens) only when a single owner has the value.
+#: Kind, pattern, group that holds the value, and its least length. The first three kinds are the base; the
+#: others are private keys (also with header lines or escaped line breaks), access tokens of code hosts and signed web tokens.
 KINDS = (
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]{32,}+", 0, 32),
-    ("pem", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]{16,}+", 0, 16),
+    ("pem", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[\s\\nr]{1,8}+[A-Z][A-Za-z-]{1,40}+:[^\n\\]{1,200}+){0,8}+[A-Za-z0-9+/=\s\\]{16,}+", 0, 16),
     ("host", r"\b(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-)[A-Za-z0-9_-]{20,}+", 0, 20),
     ("signed", r"\beyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+", 0, 20),
 )
 BASE_KINDS = 3
-#: A value that more owners than this have is a copied example.
+#: A value that more owners than this have, in more texts than this, is a copied example.
 LIVE_OWNERS = 1
 
 
@@ -71,28 +71,29 @@ def find_secrets(df: DataFrame, text: str = "text", key: str = "doc_id", owner:
                  repository: str = "doc_id") -> DataFrame:
     """For each row of ``df``: ``__row``, key, counts by kind, span lists, and how many values look live or copied.
 
-    ``spans`` lists all base spans and those of further kinds whose value has a single owner; ``n_live`` and ``n_copied``
-    split the candidates by owners. NULL owners are one owner. A NULL text counts as empty and has no
+    ``spans`` lists all spans and ``live_spans`` those whose value looks live; ``n_live`` and ``n_copied`` count both sides. NULL owners are one owner. A NULL text counts as empty and has no
     spans. Repeated rows are reported each on their own; an empty table gives no rows.
     """
     keyed = keyed_rows(df)
     found = materialize(df.sparkSession, find_candidates(keyed.select(
-        "__row", F.col(owner).alias("owner"), F.col(repository).alias("repository"), F.col(text).alias("__text"))))
+        "__row", F.col(owner).alias("owner"), F.col(repository).alias("repository"), F.xxhash64(text).alias("content"), F.col(text).alias("__text"))))
     places = found.select(F.sha2("value", 256).alias("digest"), "owner", "repository").distinct()
     owners = (places.groupBy("digest", "owner").agg(F.count(F.lit(1)).alias("repositories"))
               .groupBy("digest").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories")))
-    judged = found.withColumn("digest", F.sha2("value", 256)).join(owners, "digest")
-    live = F.col("owners") <= LIVE_OWNERS
+    texts = (found.select(F.sha2("value", 256).alias("digest"), "content").distinct()
+             .groupBy("digest").agg(F.count(F.lit(1)).alias("texts")))
+    judged = found.withColumn("digest", F.sha2("value", 256)).join(owners.join(texts, "digest"), "digest")
+    live = F.least("owners", "texts") <= LIVE_OWNERS
     base = F.col("kind") < BASE_KINDS
     counts = [F.count_if(F.col("kind") == k).alias(f"n_{KINDS[k][0]}") for k in range(BASE_KINDS)]
     each = judged.groupBy("__row").agg(
-        *counts, _listed(base).alias("base"), _listed(base | live).alias("spans"),
+        *counts, _listed(base).alias("base"), _listed(F.lit(True)).alias("spans"), _listed(live).alias("live_spans"),
         F.count_if(live).alias("n_live"), F.count_if(~live).alias("n_copied"), F.max("repositories").alias("most_repositories"))
     numbers = [f"n_{KINDS[k][0]}" for k in range(BASE_KINDS)]
     zero = F.lit(0).cast("long")
     return keyed.select("__row", F.col(key).alias(key)).join(each, "__row", "left").select(
         "__row", key, *[F.coalesce(n, zero).alias(n) for n in numbers],
-        F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"), F.coalesce("spans", F.lit("")).alias("spans"),
+        F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"), *[F.coalesce(c, F.lit("")).alias(c) for c in ("spans", "live_spans")],
         *[F.coalesce(n, zero).alias(n) for n in ("n_live", "n_copied", "most_repositories")])
 
 

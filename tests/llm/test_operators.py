@@ -202,6 +202,20 @@ def test_secrets(spark):
     assert got[3].spans == got[4].spans == "" and got[5].spans == "host:0:34"
 
 
+def test_secrets_in_copied_texts_and_escaped_keys(spark):
+    # Made-up credentials.
+    token, example, body = "ghp_" + "b2" * 15, "ghp_" + "c3" * 15, "MIIE" + "Ab1+" * 12
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    texts = [(1, f"x {token}", "a"), (2, f"x {token}", "b"), (3, f"see {example}", "a"), (4, f"as in {example}", "b"),
+             (5, f"{begin}\\n{body}\\n{body}\\n{end}", "a"),
+             (6, f"{begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n{body}\n{end}", "a")]
+    got = {r.doc_id: r for r in secrets.find_secrets(spark.createDataFrame(texts, "doc_id long, text string, source string")).collect()}
+    assert got[1].spans == got[1].live_spans == got[2].live_spans == "host:2:36"
+    assert (got[3].spans, got[3].live_spans, got[4].spans, got[4].live_spans) == ("host:4:38", "", "host:6:40", "")
+    for k in (5, 6):
+        assert f"pem:0:{texts[k - 1][1].index(end)}" in got[k].live_spans.split(",")
+
+
 def test_licences(spark):
     ordinary = [(k, " ".join(random.Random(k).choices(WORDS, k=30)), "a") for k in range(400)]
     notices = [(100, "w1 w2 w3 w4 w5\nReleased under the MIT License.", "a"), (101, "Licensed under the Apache License, Version 2.0.", "a"), (102, None, "a")]
