@@ -8,6 +8,8 @@ the planned places by their rank among those of their length.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -18,23 +20,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.rows import number_rows, read_documents
+from linetally.plans.common import materialize
 from linetally.session import ship_package
 
 SEQUENCE_TOKENS = 4096
 #: Closes every document.
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Chunks whose ids a worker remembers at a time, and the most bytes of such a chunk.
-REMEMBERED, SHORT = 1 << 18, 64
+#: Words whose ids a worker remembers at a time, and the most characters of each.
+REMEMBERED, SHORT = 1 << 19, 64
+#: Lower-case letters of Latin-1 beyond ASCII; there, normalisation does nothing but put text into lower case.
+LATIN = "".join(chr(code) for code in range(0xDF, 0x100) if code != 0xF7)
+#: Texts of ASCII and Latin-1 letters only, and the words that the vocabulary cuts them into.
+PLAIN = re.compile(rf"[\t-\r -~{LATIN}\u00C0-\u00D6\u00D8-\u00DE]*")
+PLAIN_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[a-z{LATIN}]+|[0-9]|[^\t-\r a-z0-9{LATIN}]+")
 #: Rows go back to Spark once they hold about this many tokens.
 FLUSH_TOKENS = 2_000_000
 
 
-class ChunkIds(dict):
-    """Token ids, as little-endian 32-bit numbers, of texts without ASCII white space.
+class TextIds(dict):
+    """Token ids of texts by a ``tokenizers`` file, as little-endian 32-bit numbers; remembers those of words.
 
-    The vocabulary drops white space and never joins characters across it, so a text's ids are those of its chunks in
-    turn, and common chunks need the tokenizer only once.
+    The vocabulary drops white space and works on each word alone, so a text's ids are those of its words in turn. In plain
+    texts a pattern finds the words, and only new ones go to the model. Any other text is left to the tokenizer.
     """
 
     def __init__(self, path: str) -> None:
@@ -42,27 +50,32 @@ class ChunkIds(dict):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        # The model's alphabet has ASCII characters as they are, and others byte by byte.
+        self._alphabet = str.maketrans({c: self._tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in LATIN})
 
-    def __missing__(self, chunk: bytes) -> bytes:
-        ids = np.array(self._tokenizer.encode(chunk.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        if len(chunk) <= SHORT:
+    def __missing__(self, word: str) -> bytes:
+        tokens = self._tokenizer.model.tokenize(word.translate(self._alphabet))
+        ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        if len(word) <= SHORT:
             if len(self) >= REMEMBERED:
                 self.clear()
-            self[chunk] = ids
+            self[word] = ids
         return ids
 
-    def of_text(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def of_text(self, text: str) -> bytes:
+        if PLAIN.fullmatch(text) and "<|" not in text:  # which begins the special tokens
+            return b"".join(map(self.__getitem__, PLAIN_WORDS.findall(text.lower())))
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
-_known: dict[str, ChunkIds] = {}
+_known: dict[str, TextIds] = {}
 
 
-def chunk_ids(tokenizer_path: str | None = None) -> ChunkIds:
+def text_ids(tokenizer_path: str | None = None) -> TextIds:
     """Ids by a ``tokenizers`` file; by default that of ``TOKENIZER_DIR``."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     if path not in _known:
-        _known[path] = ChunkIds(path)
+        _known[path] = TextIds(path)
     return _known[path]
 
 
@@ -70,7 +83,7 @@ def _cut(size: int, tokenizer_path: str | None, with_ids: bool):
     end = np.array([END_ID], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = chunk_ids(tokenizer_path)
+        ids_of = text_ids(tokenizer_path).of_text
         owners, rows, ids = [], [], []
 
         def flush(keys: pa.Array) -> pa.RecordBatch:
@@ -85,8 +98,8 @@ def _cut(size: int, tokenizer_path: str | None, with_ids: bool):
 
         for batch in batches:
             held = 0
-            for place, text in enumerate(batch.column("__text").cast(pa.binary())):
-                tokens = known.of_text(text.as_py() or b"") + end
+            for place, text in enumerate(batch.column("__text")):
+                tokens = ids_of(text.as_py() or "") + end
                 for piece, start in enumerate(range(0, len(tokens), 4 * size)):
                     own = tokens[start:start + 4 * size]
                     owners.append(place)
@@ -165,7 +178,9 @@ def pack_best_fit(df: DataFrame, text: str = "text", key: str = "doc_id", size:
     ship_package(spark)
     key_type = df.schema[key].dataType.simpleString()
     schema = f"__id {key_type}, piece long, start long, length long, ids_crc32 long{', ids array<int>' if with_ids else ''}"
-    pieces = df.select(F.col(key).alias("__id"), F.col(text).alias("__text")).mapInArrow(_cut(size, tokenizer_path, with_ids), schema)
+    # Saved, so that the sample for the key ranges doesn't take all texts through the tokenizer a second time.
+    pieces = materialize(spark, df.select(F.col(key).alias("__id"), F.col(text).alias("__text")).mapInArrow(
+        _cut(size, tokenizer_path, with_ids), schema))
     # Very common lengths are spread over several key ranges by the checksum and the key.
     ranked = number_rows(pieces, ["length", "ids_crc32", "__id", "start"], "__rank")
     # At most one row for each length comes to the Spark driver.

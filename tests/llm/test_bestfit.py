@@ -14,7 +14,7 @@ from linetally.llm import bestfit
 
 # Made up for the test: white space of all kinds, marks that join letters, special tokens and a long run of letters.
 TEXTS = [None, "", " \n\t", "one", "Two words, three", "éa ́x y\x1cz\x85q", "ΣΑΣ ΟΔΟΣ", "a<|endoftext|>b <|startoftext|>", "I'm don't 1234",
-         "x" * 3000, "word " * 700, "İstanbul K", "日本語 テキスト", "🙂🙂 ok"]
+         "x" * 3000, "ÀÉÎõß÷×ÿ, d'Été's ''s--'ll 'LL Œuvre, naïve's µm", "\x01ctrl\x7f <| a|> ~!@#", "e\u0301té =\u0338", "word " * 700, "İstanbul K", "日本語 テキスト", "🙂🙂 ok"]
 
 
 @pytest.fixture(scope="module")
