@@ -27,8 +27,8 @@ SEQUENCE_TOKENS = 4096
 #: Closes every document.
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words whose ids a worker remembers at a time, and the most characters of each.
-REMEMBERED, SHORT = 1 << 19, 64
+#: Words and chunks whose ids a worker remembers at a time, and the most characters of each.
+REMEMBERED, SHORT = 1 << 20, 64
 #: Lower-case letters of Latin-1 beyond ASCII; there, normalisation does nothing but put text into lower case.
 LATIN = "".join(chr(code) for code in range(0xDF, 0x100) if code != 0xF7)
 #: Texts of ASCII and Latin-1 letters only, and the words that the vocabulary cuts them into.
@@ -54,8 +54,13 @@ class TextIds(dict):
         self._alphabet = str.maketrans({c: self._tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in LATIN})
 
     def __missing__(self, word: str) -> bytes:
-        tokens = self._tokenizer.model.tokenize(word.translate(self._alphabet))
-        ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        """Ids of a chunk without white space: those of its words, if it has several."""
+        words = PLAIN_WORDS.findall(word)
+        if len(words) > 1:
+            ids = b"".join(map(self.__getitem__, words))
+        else:
+            tokens = self._tokenizer.model.tokenize(word if word.isascii() else word.translate(self._alphabet))
+            ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
         if len(word) <= SHORT:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -64,7 +69,7 @@ class TextIds(dict):
 
     def of_text(self, text: str) -> bytes:
         if PLAIN.fullmatch(text) and "<|" not in text:  # which begins the special tokens
-            return b"".join(map(self.__getitem__, PLAIN_WORDS.findall(text.lower())))
+            return b"".join(map(self.__getitem__, text.lower().split()))
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
