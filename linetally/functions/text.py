@@ -115,6 +115,14 @@ def word_pairs(c: Column | str, min_len: int = 5) -> Column:
     return F.filter(pairs, lambda pair: pair.rlike(r"^[^ ]{%d,}+ [^ ]{%d,}+\z" % (min_len, min_len)))
 
 
+def plain_words(c: Column | str) -> Column:
+    """Array of the words of a text, in order: lowercased, without anything but ASCII letters, split at white space.
+
+    Case and punctuation don't matter, so ``Well-known`` is ``wellknown``; words of any length count.
+    """
+    return F.regexp_extract_all(letters_and_spaces(F.lower(_col(c))), F.lit("[a-z]++"), 0)
+
+
 def char_count(c: Column | str, ch: str) -> Column:
     """Occurrences of the single character ``ch`` in a string, case-sensitive."""
     col = _col(c)

@@ -16,8 +16,8 @@ def line_digest(line: Column | str) -> Column:
     return F.unhex(F.sha2(col, 256))
 
 
-def latest_post_rows(posts: DataFrame, *carried: str) -> DataFrame:
-    """One row per ``post_id``: all fields of its latest landed row, and where that row came from.
+def latest_post_rows(posts: DataFrame, *carried: str, fields: tuple[str, ...] = POST_FIELDS[1:]) -> DataFrame:
+    """One row per ``post_id``: the ``fields`` of its latest landed row, and where that row came from.
 
     The latest row has the largest ``ingested_at``, ties going to the largest
     ``(file_name, line_no)``; it is picked by ``max_by`` on that three-field ordering (rows
@@ -25,8 +25,7 @@ def latest_post_rows(posts: DataFrame, *carried: str) -> DataFrame:
     many times reaches the shuffle as one row per task. ``carried`` names further columns.
     """
     order = ("ingested_at", "file_name", "line_no")
-    fields = F.struct(*POST_FIELDS[1:], *order, *carried)
-    latest = posts.groupBy("post_id").agg(F.max_by(fields, F.struct(*order)).alias("_latest"))
+    latest = posts.groupBy("post_id").agg(F.max_by(F.struct(*fields, *order, *carried), F.struct(*order)).alias("_latest"))
     return latest.select("post_id", "_latest.*")
 
 

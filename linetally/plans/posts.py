@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linetally.operators import phrases as phrase_ops
 from linetally.operators import threads
-from linetally.operators.versions import line_digest
+from linetally.operators.versions import latest_post_rows, line_digest
 from linetally.plans.common import lines_of, materialize, output_folder, write_job_result
 from linetally.sinks.posttable import merge_posts
 from linetally.sinks.tables import read_split_table, write_split_table
@@ -66,6 +66,12 @@ phrases AS (
   WHERE length(a) > 4 AND length(b) > 4)
 """
 
+# The same, with the latest landed row of each post as ``latest``.
+CURRENT_POSTS_SQL = _POSTS_SQL + """, latest AS (
+  SELECT * FROM posts
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY ingested_at DESC, file_name DESC, line_no DESC) = 1)
+"""
+
 UNANSWERED_STRICT_SQL = _POSTS_SQL + "SELECT post_id FROM strict_unanswered"
 UNANSWERED_LENIENT_SQL = _POSTS_SQL + "SELECT post_id FROM lenient_unanswered"
 HEAVILY_ANSWERED_STRICT_SQL = _POSTS_SQL + """
@@ -170,6 +176,12 @@ def _lenient_keys(spark: SparkSession, tables: str, sep: str = "\t") -> DataFram
     return threads.thread_keys(parse_posts_lenient(lines_of(spark, tables, POST_DUMP), sep, keep=()), lenient=True)
 
 
+def current_posts(spark: SparkSession, tables: str, *fields: str) -> DataFrame:
+    """``post_id`` and ``fields`` of every post, from its latest landed row; a malformed line fails the job."""
+    parsed = _strict(spark, tables, ("file_name", "line_no", "ingested_at", "line"))
+    return latest_post_rows(parsed, fields=fields).select("post_id", *fields)
+
+
 # --- Scans and parsers -------------------------------------------------------------------
 
 def scan_post_dump_kv(spark: SparkSession, tables: str) -> DataFrame:
