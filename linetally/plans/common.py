@@ -23,6 +23,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def complete_folders(spark: SparkSession, path: str, complete: bool = True) -> list[str]:
+    """Names of the folders in ``path``; by default only those whose write Spark has marked as complete."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return [name for name in names if not complete or path_exists(spark, f"{path}/{name}/_SUCCESS")]
+
+
 def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 

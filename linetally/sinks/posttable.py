@@ -1,9 +1,10 @@
-"""A table of current posts that landings are merged into.
+"""A table of posts that landings are merged into.
 
-``<path>/posts`` has one current row per post id; ``<path>/lines`` keeps the digest of every
-line text seen for it, so that version counts stay exact without the old texts. Both are
-partitioned by a hash bucket of the post id, and a merge reads and rewrites only the buckets
-that its landing touches.
+Every merge writes its landing, parsed, to a numbered folder of its own and changes nothing else, so a small landing writes
+little. The table is whatever all folders say together: a post's latest row wins, and its versions are its distinct line texts.
+Neither depends on the order of merges, nor on rows that come again. A folder counts once Spark has marked it as complete;
+so the table is whole wherever a merge stops. Now and then all rows are merged into a new ``base`` folder, and reads begin there.
+Earlier folders stay on disk, for readers that still use them. One merge at a time may run on a table.
 """
 
 from __future__ import annotations
@@ -11,43 +12,76 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.operators.versions import VERSION_COLUMNS, count_versions, latest_post_rows
-from linetally.plans.common import materialize, path_exists
+from linetally.operators.versions import latest_post_rows, latest_post_versions
+from linetally.plans.common import complete_folders
+from linetally.sources.posts import POST_FIELDS
 
-#: Part of the table's layout: a table must be merged with the number it was written with.
-BUCKETS = 32
+ROW_SCHEMA = (", ".join(f"{name} string" for name in POST_FIELDS)
+              + ", ingested_at timestamp_ntz, file_name string, line_no bigint, line_digest binary")
+#: Landings since the last base after which all rows are merged into a new one.
+MERGE_AFTER = 20
 
 
-def _write(df: DataFrame, path: str, buckets: str) -> None:
-    (df.hint("rebalance", F.col("bucket")).write.mode("overwrite").option("partitionOverwriteMode", buckets)
-     .partitionBy("bucket").parquet(path))
+def current_parts(spark: SparkSession, path: str) -> list[str]:
+    """The folders that make up the table at ``path``: the last complete base and all complete landings after it."""
+    names = sorted(complete_folders(spark, path))
+    first = max((k for k, name in enumerate(names) if name.endswith("-base")), default=0)
+    return [f"{path}/{name}" for name in names[first:]]
+
+
+def read_parts(spark: SparkSession, parts: list[str]) -> DataFrame:
+    """All rows in some folders of a table."""
+    return spark.read.schema(ROW_SCHEMA).parquet(*parts) if parts else spark.createDataFrame([], ROW_SCHEMA)
+
+
+def _write_part(spark: SparkSession, rows: DataFrame, path: str, kind: str) -> str:
+    number = max((int(name.split("-")[0]) for name in complete_folders(spark, path, complete=False)), default=0) + 1
+    part = f"{path}/{number:08d}-{kind}"
+    rows.write.parquet(part)
+    return part
+
+
+def land_posts(spark: SparkSession, landed: DataFrame, path: str, replace: bool = False) -> str:
+    """Add landed rows to the table at ``path``, or let them ``replace`` it; the folder that holds them.
+
+    ``landed`` holds the strict post fields plus ``ingested_at``, ``file_name``, ``line_no`` and ``line_digest``.
+    """
+    columns = [name for name, *_ in (column.split() for column in ROW_SCHEMA.split(", "))]
+    part = _write_part(spark, landed.select(*columns), path, "base" if replace else "landing")
+    parts = current_parts(spark, path)
+    if len(parts) > MERGE_AFTER:
+        # Rows with the same digest have the same fields, so their latest landing stands for all.
+        order, fields = ("ingested_at", "file_name", "line_no"), POST_FIELDS[1:]
+        merged = read_parts(spark, parts).groupBy("post_id", "line_digest").agg(
+            F.max_by(F.struct(*fields, *order), F.struct(*order)).alias("_row"))
+        _write_part(spark, merged.select("post_id", "_row.*", "line_digest").select(*columns), path, "base")
+    return part
 
 
 def merge_posts(spark: SparkSession, landed: DataFrame, path: str, replace: bool = False) -> DataFrame:
-    """Merge landed rows into the post table at ``path`` and return the whole table.
+    """Merge landed rows (see :func:`land_posts`) into the table at ``path`` and return the whole table.
+
+    Posts that the landing lacks stay as they are, and merging a landing again changes nothing. With ``replace``, the landing
+    alone makes the table.
+    """
+    land_posts(spark, landed, path, replace)
+    return latest_post_versions(read_parts(spark, current_parts(spark, path)))
 
-    ``landed`` holds the strict post fields plus ``ingested_at``, ``file_name``, ``line_no``
-    and ``line_digest``. Posts that it lacks stay as they are, and merging a landing again
-    changes nothing. With ``replace``, or where there is no table yet, the landing alone
-    makes the table. One merge at a time may run on a table.
+
+def compare_landing(spark: SparkSession, part: str, earlier: list[str]) -> dict[str, int]:
+    """How many posts of a landing are new to the ``earlier`` folders (``n_new``), ``n_changed`` there or ``n_same``.
+
+    Only digests of the fields are shuffled. An older row than the one in the table changes nothing.
     """
-    landed = landed.withColumn("bucket", F.pmod(F.xxhash64("post_id"), F.lit(BUCKETS)).cast("int"))
-    rows, lines = landed.drop("line_digest"), landed.select("post_id", "line_digest", "bucket").distinct()
-    posts_path, lines_path = f"{path}/posts", f"{path}/lines"
-    merging = not replace and path_exists(spark, lines_path)
-    # One number per bucket comes to the Spark driver, so that other buckets are not read.
-    touched = [r.bucket for r in landed.select("bucket").distinct().collect()] if merging else []
-
-    def stored(like: DataFrame, folder: str) -> DataFrame:
-        kept = spark.read.schema(like.schema).parquet(folder)
-        return kept.where(F.col("bucket").isin(touched)) if merging else kept
-
-    # Digests go first: a merge that ends here is made whole by running it again.
-    if merging:
-        lines = materialize(spark, lines.unionByName(stored(lines, lines_path)).distinct())
-    _write(lines, lines_path, "dynamic" if merging else "static")
-    if merging and path_exists(spark, posts_path):
-        rows = rows.unionByName(stored(rows, posts_path))
-    posts = latest_post_rows(rows, "bucket").join(count_versions(stored(lines, lines_path)), "post_id")
-    _write(materialize(spark, posts) if merging else posts, posts_path, "dynamic" if merging else "static")
-    return spark.read.schema(posts.schema).parquet(posts_path).select(*VERSION_COLUMNS)
+    def latest(parts: list[str]) -> DataFrame:
+        # None of the first four fields holds a comma, so joined by commas different fields give different texts.
+        rows = read_parts(spark, parts).withColumn("_fields", F.unhex(F.sha2(F.concat_ws(",", *POST_FIELDS[1:]), 256)))
+        return latest_post_rows(rows, fields=("_fields",)).select(
+            "post_id", "_fields", F.struct("ingested_at", "file_name", "line_no").alias("_at"))
+
+    before = latest(earlier).toDF("post_id", "_old", "_old_at")
+    new = F.col("_old_at").isNull()
+    changed = ~new & (F.col("_fields") != F.col("_old")) & (F.col("_at") > F.col("_old_at"))
+    return latest([part]).join(before, "post_id", "left").agg(
+        F.count_if(new).alias("n_new"), F.count_if(changed).alias("n_changed"),
+        F.count_if(~new & ~changed).alias("n_same")).first().asDict()
