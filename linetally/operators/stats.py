@@ -47,6 +47,19 @@ def above_truncated_mean(df: DataFrame, keys: list[str], value: str) -> DataFram
         F.coalesce(F.sum(F.when(F.col(value) > F.col("_mean"), F.col("_n"))), F.lit(0)).alias("n_above"))
 
 
+def mean_against_mix(df: DataFrame, group: str, kind: str, value: str) -> DataFrame:
+    """Per ``group``: ``n_exams``, its ``mean_score``, and ``expected_score``, the mean if every row had the mean of its ``kind``.
+
+    Rows are added up by group and kind first; the rest works on those sums. Over all rows, both means come to the same.
+    """
+    cells = df.groupBy(group, kind).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum"))
+    of_kind = Window.partitionBy(kind)
+    usual = cells.withColumn("_usual", F.sum("_sum").over(of_kind) / F.sum("_n").over(of_kind))
+    n = F.sum("_n")
+    return usual.groupBy(group).agg(n.alias("n_exams"), (F.sum("_sum") / n).alias("mean_score"),
+                                    (F.sum(F.col("_n") * F.col("_usual")) / n).alias("expected_score"))
+
+
 def price_summary(sales: DataFrame, key: str = "area", value: str = "price") -> DataFrame:
     """Per key: ``n_sales``, ``min_price``, ``max_price`` and ``mean_price``."""
     return sales.groupBy(key).agg(

@@ -16,6 +16,7 @@ from linetally.operators.stats import (
     approx_quantiles,
     best_in_group,
     grouped_mean,
+    mean_against_mix,
     rank_in_group,
 )
 from linetally.plans.common import lines_of, materialize, output_folder, write_job_result
@@ -277,3 +278,21 @@ def candidates_above_school_mean(spark: SparkSession, tables: str) -> DataFrame:
     few.
     """
     return above_truncated_mean(_scores(spark, tables), ["subject", "school"], "score")
+
+
+SCHOOL_LEAGUE_TABLE_SQL = _SCORES_SQL + r"""
+, sat AS (
+  SELECT regexp_replace(school, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS school, score,
+         avg(score) OVER (PARTITION BY trimmed_subject) AS usual
+  FROM scores WHERE score <> -1)
+SELECT school, count(*) AS n_exams, avg(score) AS mean_score, avg(usual) AS expected_score FROM sat GROUP BY school"""
+
+
+def school_league_table(spark: SparkSession, tables: str) -> DataFrame:
+    """``(school, n_exams, mean_score, expected_score)``: each school's mean beside the one to expect from its subjects.
+
+    A school whose candidates sit hard subjects isn't marked down for it. Absent candidates (score -1) are left out.
+    """
+    scores = parse_scores(lines_of(spark, tables, SCORE_LINES)).where("score <> -1")
+    return mean_against_mix(scores.select(java_trim("school").alias("school"), java_trim("subject").alias("subject"), "score"),
+                            "school", "subject", "score")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.operators.keyed import keyed_transform
+from linetally.operators.quantiles import far_from_quartiles
 from linetally.operators.stats import approx_quantiles, grouped_mean, price_summary
 from linetally.plans.common import lines_of, output_folder, write_job_result
 from linetally.sinks.tables import read_split_table, write_split_table
@@ -256,3 +257,25 @@ def price_feed_comparison(spark: SparkSession, tables: str) -> DataFrame:
     joined = lines.join(feed, "area", "full_outer")
     return joined.select("area", F.coalesce(F.col("n_lines"), F.lit(0)).alias("n_lines"), "mean_lines",
                          F.coalesce(F.col("n_feed"), F.lit(0)).alias("n_feed"), "mean_feed")
+
+
+PRICE_OUTLIERS_SQL = f"""
+WITH sales AS (
+  SELECT DISTINCT file_name, line_no, {_JT.format(x="split_part(line, ',', 1)")} AS area,
+         CAST({_JT.format(x="split_part(line, ',', 2)")} AS DOUBLE) AS price
+  FROM price_lines WHERE line IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY area ORDER BY price) AS r, count(*) OVER (PARTITION BY area) AS n FROM sales),
+quartiles AS (
+  SELECT area, min(price) FILTER (WHERE 4 * r >= n) AS q1, min(price) FILTER (WHERE 4 * r >= 3 * n) AS q3 FROM ranked GROUP BY area),
+limits AS (SELECT area, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high FROM quartiles)
+SELECT file_name, line_no, area, price, low, high FROM sales JOIN limits USING (area) WHERE price < low OR price > high"""
+
+
+def price_outliers(spark: SparkSession, tables: str) -> DataFrame:
+    """Sales far out of line with their area, with the limits they break, to be checked before they distort its mean.
+
+    A limit lies one and a half times the distance of the quartiles beyond them; lines that landed twice count once.
+    """
+    sales = parse_delimited_prices(lines_of(spark, tables, PRICE_LINES)).dropDuplicates(["file_name", "line_no"])
+    return far_from_quartiles(sales, "area", "price", spread="line_no").select("file_name", "line_no", "area", "price", "low", "high")

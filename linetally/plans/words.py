@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.operators import speakers
 from linetally.operators import words as ops
 from linetally.plans.common import lines_of, materialize, output_folder, write_job_result
 from linetally.sinks.text import REFUSE, REPLACE, text_of, tsv_line, with_positions, write_positioned_text
@@ -59,6 +60,26 @@ ranked AS (
 SELECT file_name, rank, word, n FROM ranked WHERE rank <= 5
 """
 
+# Lines of each scene with their speaker, copies of a cell once.
+_SPOKEN_LINES_SQL = r"""
+WITH cells AS (SELECT DISTINCT file_name, line_no, line FROM script_lines WHERE line IS NOT NULL),
+parts AS (SELECT file_name, line_no, regexp_split_to_array(line, '\r\n|\r|\n') AS p FROM cells),
+pieces AS (SELECT file_name, line_no, p, unnest(range(1, len(p) + 1)) AS i FROM parts),
+lines AS (SELECT file_name, line_no, i, regexp_replace(p[i], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS line FROM pieces),
+kinds AS (
+  SELECT *, CASE WHEN regexp_full_match(line, '[A-Z][A-Z ]*\.') THEN line[:-2] END AS named FROM lines WHERE line <> ''),
+spoken AS (
+  SELECT *, split_part(file_name, '/', 1) AS play,
+         last_value(named IGNORE NULLS) OVER (PARTITION BY file_name ORDER BY line_no, i) AS speaker
+  FROM kinds)
+"""
+
+SPEAKING_PARTS_SQL = _SPOKEN_LINES_SQL + """
+SELECT play, speaker, count(DISTINCT file_name) AS n_scenes, count(named) AS n_speeches,
+       count(*) FILTER (WHERE named IS NULL AND NOT (line LIKE '[%' AND line LIKE '%]')) AS n_lines
+FROM spoken WHERE speaker IS NOT NULL GROUP BY play, speaker
+"""
+
 TOP_LONG_WORDS_SQL = _LONG_WORDS_SQL.format(table="script_lines") + """
 , counts AS (SELECT word, count(*) AS n FROM tokens WHERE length(word) >= 7 GROUP BY word)
 SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
@@ -182,3 +203,8 @@ def signature_words(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     """``(file_name, rank, word, n)``: per scene file, the five most frequent long words
     that no other scene uses, which characterise a scene better than its common words."""
     return ops.signature_words(_script(spark, tables), k)
+
+
+def speaking_parts(spark: SparkSession, tables: str) -> DataFrame:
+    """``(play, speaker, n_scenes, n_speeches, n_lines)``: how large every part of every play is."""
+    return speakers.speaking_parts(lines_of(spark, tables, SCRIPT_LINES))

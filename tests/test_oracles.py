@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from linetally.plans import exams, landing, posts, prices, words
+from linetally.plans import discussions, exams, history, landing, posts, prices, search, words
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -45,6 +45,12 @@ CASES = [
     (posts.top_phrases, posts.TOP_PHRASES_SQL),
     (posts.top_phrases_by_month, posts.TOP_PHRASES_BY_MONTH_SQL),
     (posts.posts_latest_version, posts.POSTS_LATEST_VERSION_SQL),
+    (history.posts_yearly_merge, history.POSTS_YEARLY_MERGE_SQL),
+    (discussions.question_threads, discussions.QUESTION_THREADS_SQL),
+    (search.post_search_index, search.POST_SEARCH_INDEX_SQL),
+    (words.speaking_parts, words.SPEAKING_PARTS_SQL),
+    (prices.price_outliers, prices.PRICE_OUTLIERS_SQL),
+    (exams.school_league_table, exams.SCHOOL_LEAGUE_TABLE_SQL),
     (posts.post_ingest_quarantine, posts.POST_INGEST_QUARANTINE_SQL),
     (prices.price_mean_delimited_job, prices.PRICE_MEAN_DELIMITED_SQL),
     (prices.price_mean_keyvalue_job, prices.PRICE_MEAN_KEYVALUE_SQL),

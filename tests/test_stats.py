@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pandas as pd
 import pytest
@@ -266,3 +267,29 @@ def test_lines_above_mean_with_hot_and_null_keys(spark):
     rows = [("hot", i % 10) for i in range(3000)] + [(None, 1), (None, 4), ("none", None)]
     got = above_truncated_mean(spark.createDataFrame(rows, "k string, v long"), ["k"], "v").collect()
     assert {tuple(r) for r in got} == {("hot", 3000, 4, 1500), (None, 2, 2, 1), ("none", 1, None, 0)}
+
+
+@pytest.mark.parametrize("parts", ["1", "7"])
+def test_exact_quantiles_match_sorting(spark, parts):
+    from linetally.operators.quantiles import exact_quantiles
+
+    draw = random.Random(2)
+    rows = [(draw.choice("aaaaab"), float(draw.choice((1, 2, 2.5, draw.randint(0, 900))))) for _ in range(1500)] + [("c", 4.0)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
+    try:
+        got = exact_quantiles(spark.createDataFrame(rows, "area string, price double"), "area", "price", {"q1": (1, 4), "q3": (3, 4), "top": (1, 1)})
+        got = {tuple(r) for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    own = {area: sorted(p for a, p in rows if a == area) for area in "abc"}
+    assert got == {(a, len(p), *(p[-(-len(p) * k // 4) - 1] for k in (1, 3, 4))) for a, p in own.items()}
+
+
+def test_both_league_means_come_to_the_same(spark):
+    from linetally.operators.stats import mean_against_mix
+
+    draw = random.Random(3)
+    rows = [(draw.choice("XYZ"), draw.choice(["Maths", "Art"]), draw.randint(0, 100)) for _ in range(200)]
+    got = mean_against_mix(spark.createDataFrame(rows, "school string, subject string, score bigint"), "school", "subject", "score").collect()
+    assert sum(r.n_exams * r.mean_score for r in got) == pytest.approx(sum(r.n_exams * r.expected_score for r in got))

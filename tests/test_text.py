@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from linetally.functions.text import java_trim, long_words, word_pairs
@@ -167,3 +168,15 @@ def test_sorted_text_single_file_keeps_byte_order(spark, tmp_path):
     assert len(parts) == 1
     keys = [line.split("\t")[0] for line in parts[0].read_text(encoding="utf-8").splitlines()]
     assert keys == sorted((w for w, _ in words), key=lambda w: w.encode())
+
+
+@pytest.mark.parametrize("stretch", [2, 5, 100_000])
+def test_speakers_are_carried_over_stretches_of_a_scene(spark, stretch):
+    from linetally.operators.speakers import speaking_parts
+
+    lines = ["Before anyone.", "[Enter ANNA]", "ANNA.", "one", "two\r\n\tthree", "", None, "four", "[pause]", "[", "five", "six", "BEN OX.", "ANNA.", "ANNA B", "A1.", "BEN OX.."]
+    rows = [("play/one.txt", k, line) for k, line in enumerate(lines)] + [("play/one.txt", 3, "one")]
+    rows += [("play/two.txt", 1, "BEN OX."), ("play/two.txt", 9, " last "), ("alone", 7, "ANNA.")]
+    cells = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    assert {tuple(r) for r in speaking_parts(cells, stretch).collect()} == {
+        ("play", "ANNA", 1, 2, 10), ("play", "BEN OX", 2, 2, 1), ("alone", "ANNA", 1, 1, 0)}
