@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linetally.operators.versions import line_digest
 from linetally.plans.common import lines_of, output_folder
 from linetally.plans.posts import _POSTS_SQL
-from linetally.sinks.posttable import compare_landing, current_parts, land_posts, read_parts
+from linetally.sinks.posttable import compare_landings, current_parts, land_posts, read_parts
 from linetally.sinks.text import MERGE, REPLACE
 from linetally.sources.landing import POST_DUMP
 from linetally.sources.posts import parse_posts_strict
@@ -32,7 +32,7 @@ def posts_yearly_merge(spark: SparkSession, tables: str, output: str | None = No
     """Merge each year's landed posts into the post table at ``<output>/posts`` and log what every load added and changed.
 
     A load is what landed in one calendar year; its scan skips row groups of other years. Loads are merged in
-    turn, each compared with the table before it. Posts that a load lacks stay, and merging a load again leaves the table
+    turn, and each is compared with the table as it was before. Posts that a load lacks stay, and merging a load again leaves the table
     unchanged. The log has one row for each load of this run, and is added to ``<output>/log``.
     """
     path = output_folder(spark, "posts_yearly", output, mode)
@@ -41,15 +41,15 @@ def posts_yearly_merge(spark: SparkSession, tables: str, output: str | None = No
     years = sorted(r[0] for r in lines.select(F.year("ingested_at")).distinct().collect())
     earlier = [] if replace else current_parts(spark, table)
     n_posts = read_parts(spark, earlier).select("post_id").distinct().count() if earlier else 0
-    log = []
-    for year in years:
+    parts = {}
+    for load, year in enumerate(years, 1):
         start, end = (F.lit(f"{y:04d}-01-01 00:00:00").cast("timestamp_ntz") for y in (year, year + 1))
-        load = lines.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end)).withColumn("line_digest", line_digest("line"))
-        part = land_posts(spark, parse_posts_strict(load), table, replace and not log)
-        counts = compare_landing(spark, part, earlier)
-        n_posts += counts["n_new"]
-        log.append((year, counts["n_new"], counts["n_changed"], counts["n_same"], n_posts))
-        earlier = current_parts(spark, table)
+        landed = lines.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end)).withColumn("line_digest", line_digest("line"))
+        parts[load] = land_posts(spark, parse_posts_strict(landed), table, replace and load == 1)
+    log = []
+    for r in sorted(compare_landings(spark, parts, earlier).collect()) if parts else []:  # one row for each year
+        n_posts += r.n_new
+        log.append((years[r.load - 1], r.n_new, r.n_changed, r.n_same, n_posts))
     result = spark.createDataFrame(log, LOG_SCHEMA)
     result.coalesce(1).write.mode("append").parquet(f"{path}/log")
     return result

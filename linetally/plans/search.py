@@ -35,22 +35,21 @@ def _bucket(word: Column) -> Column:
 def post_search_index(spark: SparkSession, tables: str, output: str | None = None, mode: str = REPLACE) -> DataFrame:
     """``(word, post_id, n, n_posts, weight)``: how much each word tells about each post that has it.
 
-    The index at ``output`` is partitioned by a hash of the word, and each part is sorted by word. So a search opens one folder
-    for each of its words, and the scan skips the row groups of other words there. A word that nearly all posts have spreads over
-    several files.
+    The index at ``output`` is partitioned by a hash of the word, and the files of each part are sorted by word. So a search opens
+    one folder for each of its words, and the scan skips the row groups of other words there. A folder with a word that nearly all
+    posts have is written by several tasks.
     """
     path = output_folder(spark, "post_search_index", output, mode)
     # Posts arrive dealt by post_id, so their words are counted without another shuffle.
-    bodies = current_posts(spark, tables, "body")
-    words = materialize(spark, bodies.select("post_id", F.explode_outer(plain_words("body")).alias("word"))
-                        .groupBy("post_id", "word").agg(F.count(F.lit(1)).alias("n")))
-    all_posts = words.select("post_id").distinct().count()
-    found = words.where("word is not null")
+    # Each has one NULL besides its words, which counts the posts.
+    words = F.array_append(plain_words("body"), F.lit(None).cast("string"))
+    counts = materialize(spark, current_posts(spark, tables, "body").select("post_id", F.explode(words).alias("word"))
+                         .groupBy("post_id", "word").agg(F.count(F.lit(1)).alias("n")))
+    all_posts, found = counts.where("word is null").count(), counts.where("word is not null")
     spread = materialize(spark, found.groupBy("word").agg(F.count(F.lit(1)).alias("n_posts")))
     weighted = join_hot_keys(found, spread, "word", "n_posts", "post_id").withColumns({
         "weight": F.col("n") * F.log(F.lit(all_posts) / F.col("n_posts")), "bucket": _bucket(F.col("word"))})
-    order = ("bucket", "word", "post_id")
-    (weighted.select(*INDEX_COLUMNS, "bucket").repartitionByRange(*order).sortWithinPartitions(*order)
+    (weighted.select(*INDEX_COLUMNS, "bucket").hint("rebalance", F.col("bucket")).sortWithinPartitions("bucket", "word", "post_id")
      .write.mode(mode).partitionBy("bucket").parquet(path))
     return read_search_index(spark, path)
 

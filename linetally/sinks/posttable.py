@@ -9,10 +9,12 @@ Earlier folders stay on disk, for readers that still use them. One merge at a ti
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linetally.operators.versions import latest_post_rows, latest_post_versions
+from linetally.operators.versions import latest_post_versions
 from linetally.plans.common import complete_folders
 from linetally.sources.posts import POST_FIELDS
 
@@ -68,20 +70,20 @@ def merge_posts(spark: SparkSession, landed: DataFrame, path: str, replace: bool
     return latest_post_versions(read_parts(spark, current_parts(spark, path)))
 
 
-def compare_landing(spark: SparkSession, part: str, earlier: list[str]) -> dict[str, int]:
-    """How many posts of a landing are new to the ``earlier`` folders (``n_new``), ``n_changed`` there or ``n_same``.
+def compare_landings(spark: SparkSession, parts: dict[int, str], earlier: list[str]) -> DataFrame:
+    """For each landing, how many of its posts were new to the table then, changed it, or were the same.
 
-    Only digests of the fields are shuffled. An older row than the one in the table changes nothing.
+    ``parts`` has the folder of each landing by number, from 1 in the order of merges, and ``earlier`` the folders that were
+    there before. Columns: ``load``, ``n_new``, ``n_changed`` and ``n_same``. Only digests of the fields are shuffled. A row
+    older than the one in the table changes nothing.
     """
-    def latest(parts: list[str]) -> DataFrame:
-        # None of the first four fields holds a comma, so joined by commas different fields give different texts.
-        rows = read_parts(spark, parts).withColumn("_fields", F.unhex(F.sha2(F.concat_ws(",", *POST_FIELDS[1:]), 256)))
-        return latest_post_rows(rows, fields=("_fields",)).select(
-            "post_id", "_fields", F.struct("ingested_at", "file_name", "line_no").alias("_at"))
-
-    before = latest(earlier).toDF("post_id", "_old", "_old_at")
-    new = F.col("_old_at").isNull()
-    changed = ~new & (F.col("_fields") != F.col("_old")) & (F.col("_at") > F.col("_old_at"))
-    return latest([part]).join(before, "post_id", "left").agg(
-        F.count_if(new).alias("n_new"), F.count_if(changed).alias("n_changed"),
-        F.count_if(~new & ~changed).alias("n_same")).first().asDict()
+    # None of the first four fields holds a comma, so joined by commas different fields give different texts.
+    row = F.struct(F.struct("ingested_at", "file_name", "line_no").alias("at"), F.unhex(F.sha2(F.concat_ws(",", *POST_FIELDS[1:]), 256)).alias("fields"))
+    folders = {0: earlier} | {load: [part] for load, part in parts.items()}
+    rows = [read_parts(spark, own).select("post_id", F.lit(load).alias("load"), row.alias("row")) for load, own in folders.items() if own]
+    latest = reduce(DataFrame.unionByName, rows).groupBy("post_id", "load").agg(F.max("row").alias("row"))
+    before = F.max("row").over(Window.partitionBy("post_id").orderBy("load").rowsBetween(Window.unboundedPreceding, -1))
+    compared = latest.withColumn("old", before).where("load > 0")
+    new = F.col("old").isNull()
+    changed = ~new & (F.col("row.fields") != F.col("old.fields")) & (F.col("row.at") > F.col("old.at"))
+    return compared.groupBy("load").agg(F.count_if(new).alias("n_new"), F.count_if(changed).alias("n_changed"), F.count_if(~new & ~changed).alias("n_same"))
