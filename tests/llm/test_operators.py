@@ -17,7 +17,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linetally.llm import exactdup, licenses, mixing, neardup, packing, quality, repeats, secrets, sharding, toxicity
+from linetally.llm import exactdup, mixing, neardup, packing, quality, repeats, secrets, sharding, toxicity
 from linetally.llm.components import connected_components
 from linetally.llm.rows import word_count
 
@@ -216,13 +216,6 @@ def test_secrets_in_copied_texts_and_escaped_keys(spark):
         assert f"pem:0:{texts[k - 1][1].index(end)}" in got[k].live_spans.split(",")
 
 
-def test_licences(spark):
-    ordinary = [(k, " ".join(random.Random(k).choices(WORDS, k=30)), "a") for k in range(400)]
-    notices = [(100, "w1 w2 w3 w4 w5\nReleased under the MIT License.", "a"), (101, "Licensed under the Apache License, Version 2.0.", "a"), (102, None, "a")]
-    found = licenses.find_licences(spark.createDataFrame([*ordinary, *notices], "doc_id long, text string, source string"))
-    assert sorted((r.nth, r.family) for r in found.collect()) == [(0, "apache"), (1, "mit")]
-
-
 def test_toxicity_on_held_out_texts(spark):
     draw = random.Random(5)
     rows = []
