@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linetally.functions.checks import require
 from linetally.operators.hotkeys import join_hot_keys
-from linetally.operators.threads import QUESTION
+from linetally.operators.threads import ANSWER, QUESTION
 from linetally.plans.common import materialize
 
 MISSING, CIRCLE = "missing parent", "circle"
@@ -75,3 +76,24 @@ def question_threads(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("head").alias("parent_id"), F.col("n_posts").alias("_size"), F.when(F.col("up").isNull(), MISSING).otherwise(CIRCLE).alias("reason"))
     lost = join_hot_keys(below, nowhere, "parent_id", "_size", "post_id").drop("_size")
     return threads, lost
+
+
+def answer_bursts(posts: DataFrame, gap_hours: int = 24) -> DataFrame:
+    """``(question_id, started_at, ended_at, n_answers)``: answers to a question with less than ``gap_hours`` from each to the next.
+
+    ``posts`` has each post once, with ``post_type``, ``parent_id`` and ``created``; an answer whose created text isn't a date and time
+    fails the job. With gaps of a day or more, all answers of one calendar day are in the same burst. So they are added up by day
+    first, and a question with very many answers has no more rows to put in order than days.
+    """
+    if gap_hours < 24:
+        raise ValueError("gap_hours must be at least 24")
+    written = F.col("created").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?\z")
+    answers = posts.where(F.col("post_type") == ANSWER).withColumn("_at", F.when(written, F.col("created").try_cast("timestamp_ntz")))
+    answers = require(answers, F.col("_at").isNotNull(), "answer without a date and time", F.col("created"))
+    days = answers.groupBy(F.col("parent_id").alias("question_id"), F.to_date("_at").alias("_day")).agg(
+        F.min("_at").alias("_first"), F.max("_at").alias("_last"), F.count(F.lit(1)).alias("_n"))
+    in_order = Window.partitionBy("question_id").orderBy("_day")
+    gap = F.timestamp_diff("MICROSECOND", F.lag("_last").over(in_order), F.col("_first"))
+    begun = days.withColumn("_new", F.coalesce(gap >= gap_hours * 3_600_000_000, F.lit(True)).cast("int"))
+    return begun.withColumn("_burst", F.sum("_new").over(in_order)).groupBy("question_id", "_burst").agg(
+        F.min("_first").alias("started_at"), F.max("_last").alias("ended_at"), F.sum("_n").alias("n_answers")).drop("_burst")

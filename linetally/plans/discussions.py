@@ -33,3 +33,21 @@ def question_threads(spark: SparkSession, tables: str, output: str | None = None
     threads, lost = discussions.question_threads(current_posts(spark, tables, "post_type", "parent_id", "created", "n_comments"))
     write_table(lost, f"{path}/no_question", mode)
     return spark.read.schema(threads.schema).parquet(write_table(threads, f"{path}/threads", mode))
+
+
+ANSWER_BURSTS_SQL = CURRENT_POSTS_SQL + """
+, answers AS (
+  SELECT parent_id AS question_id, CAST(replace(created, 'T', ' ') AS TIMESTAMP) AS t FROM latest WHERE post_type = '2'),
+begun AS (
+  SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY question_id ORDER BY t) < INTERVAL 24 HOUR THEN 0 ELSE 1 END AS new FROM answers),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY question_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS burst FROM begun)
+SELECT question_id, min(t) AS started_at, max(t) AS ended_at, count(*) AS n_answers FROM numbered GROUP BY question_id, burst"""
+
+
+def answer_bursts(spark: SparkSession, tables: str) -> DataFrame:
+    """When questions suddenly drew many answers: every burst of answers with its start, end and size.
+
+    A burst ends when no answer follows for 24 hours. A post landed again counts once, at its created time, so late landings can
+    join two bursts.
+    """
+    return discussions.answer_bursts(current_posts(spark, tables, "post_type", "parent_id", "created"))

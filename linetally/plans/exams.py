@@ -296,3 +296,26 @@ def school_league_table(spark: SparkSession, tables: str) -> DataFrame:
     scores = parse_scores(lines_of(spark, tables, SCORE_LINES)).where("score <> -1")
     return mean_against_mix(scores.select(java_trim("school").alias("school"), java_trim("subject").alias("subject"), "score"),
                             "school", "subject", "score")
+
+
+EXAM_MEAN_ROLLUP_SQL = _SCORES_SQL + r"""
+, sat AS (
+  SELECT trimmed_subject AS subject, regexp_replace(school, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS school, score FROM scores WHERE score <> -1)
+SELECT CASE WHEN grouping(subject) = 1 AND grouping(school) = 1 THEN 'total' WHEN grouping(school) = 1 THEN 'subject'
+            WHEN grouping(subject) = 1 THEN 'school' ELSE 'subject and school' END AS level,
+       subject, school, count(*) AS n_exams, avg(score) AS mean_score
+FROM sat GROUP BY CUBE (subject, school)"""
+
+
+def exam_mean_rollup(spark: SparkSession, tables: str) -> DataFrame:
+    """``(level, subject, school, n_exams, mean_score)``: means of every subject and school, of each alone and of all exams.
+
+    ``level`` tells which of the two a row is about; the other is NULL there. Absent candidates (score -1) are left out. All levels
+    come from one pass: lines are added up by subject and school, and those sums give the rest.
+    """
+    scores = parse_scores(lines_of(spark, tables, SCORE_LINES)).where("score <> -1")
+    cells = scores.groupBy(java_trim("subject").alias("subject"), java_trim("school").alias("school")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("score").alias("_sum"))
+    levels = F.element_at(F.array(*map(F.lit, ("subject and school", "subject", "school", "total"))), F.grouping_id().cast("int") + 1)
+    return cells.cube("subject", "school").agg(levels.alias("level"), F.sum("_n").alias("n_exams"), (F.sum("_sum") / F.sum("_n")).alias("mean_score")).select(
+        "level", "subject", "school", "n_exams", "mean_score")

@@ -22,7 +22,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linetally.plans import discussions, exams, history, landing, posts, prices, search, words
+from linetally.plans import discussions, exams, history, landing, posts, prices, search, vocabulary, words
 from linetally.session import build_session, new_output_folder
 from linetally.sources.landing import LANDING_TABLES
 from linetally.sources.lines import stage_text_files
@@ -41,7 +41,7 @@ PUBLISHING_JOBS = (
 def job_table() -> dict:
     """Every job the launcher can run, by name."""
     table = {}
-    for module in (words, posts, discussions, history, search, prices, exams, landing):
+    for module in (words, posts, discussions, history, search, vocabulary, prices, exams, landing):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue

@@ -141,6 +141,12 @@ POSTS_LATEST_VERSION_SQL = _POSTS_SQL + """
 versions AS (SELECT post_id, count(DISTINCT line) AS versions FROM posts GROUP BY post_id)
 SELECT r.post_id, r.post_type, r.parent_id, r.created, r.n_comments, r.body, r.ingested_at, v.versions
 FROM ranked r JOIN versions v ON r.post_id = v.post_id WHERE r.rn = 1"""
+FIRST_ANSWERS_SQL = _POSTS_SQL + """
+, asked AS (SELECT post_id AS question_id, min(ingested_at) AS asked_at FROM posts WHERE post_type = '1' GROUP BY post_id),
+answered AS (
+  SELECT parent_id AS question_id, post_id AS answer_id, ingested_at AS answered_at FROM posts WHERE post_type = '2'
+  QUALIFY row_number() OVER (PARTITION BY parent_id ORDER BY ingested_at, file_name, line_no) = 1)
+SELECT question_id, answer_id, answered_at, greatest(answered_at, asked_at) AS notified_at FROM asked JOIN answered USING (question_id)"""
 POST_INGEST_QUARANTINE_SQL = r"""
 WITH raw AS (
   SELECT file_name, line_no, line, split_part(line, chr(9), 1) AS post_id,

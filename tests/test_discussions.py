@@ -70,3 +70,16 @@ def test_job_writes_posts_without_a_question_to_their_own_table(spark, tmp_path)
 def test_no_posts(spark):
     threads, lost = discussions.question_threads(spark.createDataFrame([], SCHEMA))
     assert threads.count() == 0 and lost.count() == 0
+
+
+def test_bursts_end_after_a_day_without_an_answer(spark):
+    def answer(k, parent, created):
+        return (f"a{k}", "2", parent, created, "0")
+    rows = [answer(1, "q", "2020-01-01T10:00:00.000"), answer(2, "q", "2020-01-02 09:59:59.999"), answer(3, "q", "2020-01-03T09:59:59.998"),
+            answer(4, "q", "2020-01-04T09:59:59.998"), answer(5, "q", "2020-01-04T09:59:59.998"), answer(6, "", "2020-03-01T00:00:00"),
+            ("x", "1", "", "no date", "0")]
+    got = {(r.question_id, str(r.started_at), str(r.ended_at), r.n_answers) for r in discussions.answer_bursts(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {("q", "2020-01-01 10:00:00", "2020-01-03 09:59:59.998000", 3), ("q", "2020-01-04 09:59:59.998000", "2020-01-04 09:59:59.998000", 2),
+                   ("", "2020-03-01 00:00:00", "2020-03-01 00:00:00", 1)}
+    with pytest.raises(PySparkException, match="without a date and time"):
+        discussions.answer_bursts(spark.createDataFrame([answer(1, "q", "2020-01-01")], SCHEMA)).collect()

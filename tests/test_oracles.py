@@ -46,6 +46,8 @@ CASES = [
     (posts.top_phrases_by_month, posts.TOP_PHRASES_BY_MONTH_SQL),
     (posts.posts_latest_version, posts.POSTS_LATEST_VERSION_SQL),
     (history.posts_yearly_merge, history.POSTS_YEARLY_MERGE_SQL),
+    (discussions.answer_bursts, discussions.ANSWER_BURSTS_SQL),
+    (exams.exam_mean_rollup, exams.EXAM_MEAN_ROLLUP_SQL),
     (discussions.question_threads, discussions.QUESTION_THREADS_SQL),
     (search.post_search_index, search.POST_SEARCH_INDEX_SQL),
     (words.speaking_parts, words.SPEAKING_PARTS_SQL),

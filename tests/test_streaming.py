@@ -143,3 +143,20 @@ def test_snapshots_change_no_result_and_shorten_reads(spark, tmp_path, monkeypat
         results.append(sorted(map(tuple, jobs.read_price_means(spark, out).collect())))
         assert (changelog.last_snapshot(spark, out) is not None) == (every == 2)
     assert results[0] == results[1] == [("Area0", 102.0), ("Area1", 103.0), ("Area2", 102.0), ("Area3", 103.0)]
+
+
+def test_first_answers_are_told_once_whatever_lands_first(spark, tmp_path):
+    src, ck, out = str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "out")
+    landings = [
+        [("1", "1,,D,0,asked first"), ("9", "2,2,D,0,answer before its question"), ("8", "2,2,D,0,later one"), ("7", "1,,D,0,never answered")],
+        [("5", "2,1,D,0,first answer"), ("4", "2,1,D,0,second answer"), ("2", "1,,D,0,late question"), ("3", "3,7,D,0,no answer")],
+        [("4", "2,1,D,7,landed again"), ("1", "1,,D,1,landed again"), ("6", "2,2,D,0,too late"), ("", "1,,D,0,no id"), ("x", "2,,D,0,no parent")]]
+    for k, records in enumerate(landings):
+        _land(spark, src, _dump_lines(records), f"d{k}.txt", f"2024-0{k + 1}-01 00:00:00")
+        query = jobs.start_first_answers(spark, src, ck, out)
+        query.processAllAvailable()
+        query.stop()
+    got = {(r.question_id, r.answer_id, str(r.answered_at), str(r.notified_at)) for r in jobs.read_first_answers(spark, out).collect()}
+    assert got == {("1", "5", "2024-02-01 00:00:01", "2024-02-01 00:00:01"), ("2", "9", "2024-01-01 00:00:02", "2024-02-01 00:00:03"),
+                   ("", "x", "2024-03-01 00:00:05", "2024-03-01 00:00:05")}
+    assert jobs.read_first_answers(spark, out).count() == len(got)
