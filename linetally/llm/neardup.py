@@ -345,4 +345,4 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its component of texts whose sets of two-word shingles overlap by 80 % or more."""
     found = near_duplicates(read_documents(spark, folder), words=2)
     return found.select("doc_id", "n_shingles", "component_id",
-                        (F.col("doc_id") == F.col("component_id")).alias("kept"))
+                        F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
