@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.text import java_trim
+from linetally.functions.text import before_first, java_trim
+from linetally.operators import difficulty
 from linetally.operators.stats import (
     above_truncated_mean,
     approx_quantiles,
@@ -319,3 +320,14 @@ def exam_mean_rollup(spark: SparkSession, tables: str) -> DataFrame:
     levels = F.element_at(F.array(*map(F.lit, ("subject and school", "subject", "school", "total"))), F.grouping_id().cast("int") + 1)
     return cells.cube("subject", "school").agg(levels.alias("level"), F.sum("_n").alias("n_exams"), (F.sum("_sum") / F.sum("_n")).alias("mean_score")).select(
         "level", "subject", "school", "n_exams", "mean_score")
+
+
+def subject_difficulty(spark: SparkSession, tables: str) -> DataFrame:
+    """``(subject, n_exams, mean_score, candidate_level)``: which subjects are marked hard or easy.
+
+    A subject's mean score stands beside the level that its candidates show in all their subjects; hard subjects have the smaller
+    mean. Candidates are told apart by their number as written. Absent candidates (score -1) are left out.
+    """
+    lines = lines_of(spark, tables, SCORE_LINES).withColumn("candidate", before_first("line", ","))
+    scores = parse_scores(lines, keep=("candidate",)).where("score <> -1")
+    return difficulty.subject_difficulty(scores.select("candidate", java_trim("subject").alias("subject"), "score"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linetally.operators.versions import line_digest
 from linetally.plans.common import lines_of, output_folder
 from linetally.plans.posts import _POSTS_SQL
+from linetally.sinks import historytable
 from linetally.sinks.posttable import compare_landings, current_parts, land_posts, read_parts
 from linetally.sinks.text import MERGE, REPLACE
 from linetally.sources.landing import POST_DUMP
@@ -27,6 +28,16 @@ log AS (
   FROM compared GROUP BY load_year)
 SELECT *, CAST(sum(n_new) OVER (ORDER BY load_year) AS BIGINT) AS n_posts FROM log"""
 
+POST_HISTORY_SQL = _POSTS_SQL + """
+, seen AS (
+  SELECT post_id, post_type, parent_id, created, n_comments, body, ingested_at, concat_ws(',', post_type, parent_id, created, n_comments, body) AS fields FROM posts
+  QUALIFY row_number() OVER (PARTITION BY post_id, ingested_at ORDER BY file_name DESC, line_no DESC) = 1),
+starts AS (
+  SELECT * FROM seen QUALIFY lag(fields) OVER (PARTITION BY post_id ORDER BY ingested_at) IS DISTINCT FROM fields)
+SELECT post_id, CAST(row_number() OVER post AS INTEGER) AS version, post_type, parent_id, created, n_comments, body,
+       ingested_at AS valid_from, lead(ingested_at) OVER post AS valid_to
+FROM starts WINDOW post AS (PARTITION BY post_id ORDER BY ingested_at)"""
+
 
 def posts_yearly_merge(spark: SparkSession, tables: str, output: str | None = None, mode: str = MERGE) -> DataFrame:
     """Merge each year's landed posts into the post table at ``<output>/posts`` and log what every load added and changed.
@@ -53,3 +64,21 @@ def posts_yearly_merge(spark: SparkSession, tables: str, output: str | None = No
     result = spark.createDataFrame(log, LOG_SCHEMA)
     result.coalesce(1).write.mode("append").parquet(f"{path}/log")
     return result
+
+
+def post_history(spark: SparkSession, tables: str, output: str | None = None, mode: str = MERGE) -> DataFrame:
+    """Merge the landed posts into the history table at ``output``: every version of every post, and the time it was valid.
+
+    Returns the whole history: ``post_id``, ``version`` from 1, the post's five other fields, ``valid_from`` and ``valid_to``, which
+    is NULL for the version that still holds. The same rows again leave the table unchanged, and rows may land in any order.
+    """
+    path = output_folder(spark, "post_history", output, mode)
+    lines = lines_of(spark, tables, POST_DUMP, ("file_name", "line_no", "ingested_at", "line"))
+    historytable.add_landing(spark, parse_posts_strict(lines), path, replace=mode == REPLACE)
+    return historytable.read_history(spark, path)
+
+
+def posts_as_of(spark: SparkSession, path: str, moment: str) -> DataFrame:
+    """The posts as they stood at a moment (``yyyy-MM-dd HH:mm:ss``), from the history table at ``path``."""
+    at = F.to_timestamp_ntz(F.lit(moment))
+    return historytable.read_history(spark, path).where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.operators import speakers
+from linetally.operators import speakers, style
 from linetally.operators import words as ops
 from linetally.plans.common import lines_of, materialize, output_folder, write_job_result
 from linetally.sinks.text import REFUSE, REPLACE, text_of, tsv_line, with_positions, write_positioned_text
@@ -80,6 +80,39 @@ SELECT play, speaker, count(DISTINCT file_name) AS n_scenes, count(named) AS n_s
 FROM spoken WHERE speaker IS NOT NULL GROUP BY play, speaker
 """
 
+DIALOGUE_NETWORK_SQL = _SPOKEN_LINES_SQL + """
+, named_lines AS (
+  SELECT play, file_name, speaker, lag(speaker) OVER (PARTITION BY file_name ORDER BY line_no, i) AS before
+  FROM spoken WHERE named IS NOT NULL),
+roles AS (SELECT DISTINCT play, file_name, speaker FROM named_lines),
+exchanges AS (
+  SELECT play, least(before, speaker) AS speaker_a, greatest(before, speaker) AS speaker_b, count(*) AS n
+  FROM named_lines WHERE before <> speaker GROUP BY ALL),
+scenes AS (
+  SELECT a.play, a.speaker AS speaker_a, b.speaker AS speaker_b, count(*) AS n_scenes
+  FROM roles a JOIN roles b ON a.file_name = b.file_name AND a.speaker < b.speaker GROUP BY ALL)
+SELECT play, speaker_a, speaker_b, n_scenes, coalesce(n, 0) AS n_exchanges
+FROM scenes LEFT JOIN exchanges USING (play, speaker_a, speaker_b)
+"""
+
+CLOSEST_PLAY_BY_STYLE_SQL = _SPOKEN_LINES_SQL + r"""
+, words AS (
+  SELECT play, unnest(string_split_regex(regexp_replace(lower(line), '[^a-z \t\n\x0B\f\r]', '', 'g'), '[ \t\n\x0B\f\r]+')) AS word
+  FROM spoken WHERE named IS NULL AND NOT (line LIKE '[%' AND line LIKE '%]')),
+counts AS (SELECT play, word, count(*) AS n FROM words WHERE word <> '' GROUP BY ALL),
+sizes AS (SELECT play, sum(n) AS size FROM counts GROUP BY play),
+markers AS (SELECT word FROM counts GROUP BY word ORDER BY sum(n) DESC, word LIMIT 150),
+rates AS (
+  SELECT s.play, m.word, coalesce(c.n, 0) / s.size AS rate
+  FROM sizes s CROSS JOIN markers m LEFT JOIN counts c ON c.play = s.play AND c.word = m.word),
+spread AS (SELECT word, CASE WHEN min(rate) < max(rate) THEN stddev_pop(rate) END AS deviation FROM rates GROUP BY word),
+distances AS (
+  SELECT a.play, b.play AS closest, avg(coalesce(abs(a.rate - b.rate) / deviation, 0)) AS distance
+  FROM rates a JOIN rates b ON a.word = b.word AND a.play <> b.play JOIN spread s ON s.word = a.word GROUP BY ALL)
+SELECT play, closest, distance FROM sizes LEFT JOIN distances USING (play)
+QUALIFY row_number() OVER (PARTITION BY play ORDER BY round(distance, 12), closest) = 1
+"""
+
 TOP_LONG_WORDS_SQL = _LONG_WORDS_SQL.format(table="script_lines") + """
 , counts AS (SELECT word, count(*) AS n FROM tokens WHERE length(word) >= 7 GROUP BY word)
 SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
@@ -208,3 +241,14 @@ def signature_words(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
 def speaking_parts(spark: SparkSession, tables: str) -> DataFrame:
     """``(play, speaker, n_scenes, n_speeches, n_lines)``: how large every part of every play is."""
     return speakers.speaking_parts(lines_of(spark, tables, SCRIPT_LINES))
+
+
+def dialogue_network(spark: SparkSession, tables: str) -> DataFrame:
+    """``(play, speaker_a, speaker_b, n_scenes, n_exchanges)``: who shares scenes with whom, and how often one answers the other."""
+    return speakers.dialogue_network(lines_of(spark, tables, SCRIPT_LINES))
+
+
+def closest_play_by_style(spark: SparkSession, tables: str) -> DataFrame:
+    """``(play, closest, distance)``: for every play the one closest to it in style, as a hint at a common author."""
+    counts = materialize(spark, speakers.spoken_word_counts(lines_of(spark, tables, SCRIPT_LINES)))
+    return style.closest_by_style(counts.withColumnRenamed("play", "name")).withColumnRenamed("name", "play")

@@ -51,6 +51,9 @@ CASES = [
     (discussions.question_threads, discussions.QUESTION_THREADS_SQL),
     (search.post_search_index, search.POST_SEARCH_INDEX_SQL),
     (words.speaking_parts, words.SPEAKING_PARTS_SQL),
+    (words.dialogue_network, words.DIALOGUE_NETWORK_SQL),
+    (words.closest_play_by_style, words.CLOSEST_PLAY_BY_STYLE_SQL),
+    (history.post_history, history.POST_HISTORY_SQL),
     (prices.price_outliers, prices.PRICE_OUTLIERS_SQL),
     (exams.school_league_table, exams.SCHOOL_LEAGUE_TABLE_SQL),
     (posts.post_ingest_quarantine, posts.POST_INGEST_QUARANTINE_SQL),
