@@ -1,12 +1,12 @@
-"""Toxicity scores from two Kneser-Ney word models, one of toxic and one of ordinary texts.
+"""Toxicity scores from two Kneser-Ney models, one of toxic and one of ordinary texts.
 
-A word is its stem (its first bytes) and then its whole form. Each class predicts the stem, and the form after the
-stem, from its own discounted counts and falls back on counts shared by all documents, labelled or not, so that a rare
-expression says little unless a class prefers it. A document's score compares its two log-likelihoods, normalised
-by length, and is calibrated on labelled documents that the counts haven't seen.
+Each class predicts a word's stem (its first bytes) and then the word after the stem. Counts are numbers of different texts that have a
+word, so that one text which repeats a word proves little. They are discounted, and fall back on counts of all documents, labelled or
+not. So a rare expression says little, unless other words with its stem do. Since even a toxic text is mostly ordinary language, it draws
+only a small share of its words from the toxic model. A document's score compares the two log-likelihoods, normalised by length, and is
+calibrated on labelled documents that the counts haven't seen.
 
-Counts go to tables of fixed size by hash; distinct neighbours are counted in 64-bit maps. So the
-model has the same size however large the corpus is, and tables of several tasks are added up.
+All counts are exact rows of Spark tables, so the models grow with the corpus.
 """
 
 from __future__ import annotations
@@ -15,162 +15,113 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.rows import keyed_rows, read_documents
-from linetally.llm.textarrays import LOWER, LOWER_BYTE_VALUES, Texts, mix, prefix_hashes, slices, span_hashes, text_of
+from linetally.llm.textarrays import LOWER, LOWER_BYTE_VALUES, Texts, prefix_hashes, slices, span_hashes, text_of
+from linetally.operators.hotkeys import join_hot_keys
 from linetally.plans.common import materialize
 from linetally.session import ship_package
 from linetally.sources.landing import read_table
 
 STEM_BYTES = 6
-STEM_BITS, FORM_BITS = 16, 18
-DISCOUNT = 0.75
+#: What every count loses to the counts that it falls back on.
+STEM_DISCOUNT, WORD_DISCOUNT = 1.0, 0.75
+#: Share of a toxic text's words that come from the toxic model.
+TOXIC_SHARE = 0.003
 #: Folds of labelled documents by the checksum of their id: 0 is never learnt from, 4 calibrates.
 FOLDS, HELD_OUT, CALIBRATION = 5, 0, 4
-#: Evidence of one word counts from this much on, and up to this much.
-LEAST_EVIDENCE, MOST_EVIDENCE = 2.5, 6.0
 #: Hash slots that tell which keys may have a label.
 SLOTS = 1 << 20
-#: Calibration groups documents by score to this many decimals.
-SCORE_DECIMALS = 3
+#: Calibration groups documents by evidence to this many decimals, and expects even odds at ``EVEN`` if there are few labels.
+DECIMALS, EVEN = 2, 0.75
 
 _EDGE = np.zeros(256, bool)
 _EDGE[list(b".,;:!?\"'()[]-")] = True
-COUNTS = ("toxic", "ordinary", "any")
-MAPS = ("before", "toxic_forms", "ordinary_forms")
+CLASSES = ("toxic", "ordinary")
+COUNTS = (*CLASSES, "n_all")
 
 
-def expressions(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, stem hash and form hash of every word, without punctuation at its end and in lower case."""
+def different_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, stem hash and word hash of every different word of each text, in the order of texts.
+
+    Words are in lower case and without punctuation at their end.
+    """
     starts, ends, firsts = texts.words()
+    if not len(starts):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     owner = text_of(np.arange(len(starts)), firsts)
     for _ in range(3):
         ends = ends - ((ends - starts > 1) & _EDGE[texts.data[ends - 1]])
     prefix = prefix_hashes(LOWER[texts.data], LOWER_BYTE_VALUES)
-    return owner, span_hashes(prefix, starts, np.minimum(ends, starts + STEM_BYTES)), span_hashes(prefix, starts, ends)
-
-
-def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
-    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
-
-
-class Tables:
-    """Counts of stems and forms by class, and maps of distinct neighbours."""
-
-    def __init__(self) -> None:
-        self.stems = np.zeros((len(COUNTS), 1 << STEM_BITS), np.int64)
-        self.forms = np.zeros((len(COUNTS), 1 << FORM_BITS), np.int64)
-        self.maps = np.zeros((len(MAPS), 1 << (STEM_BITS + 6)), bool)
-
-    def add(self, texts: Texts, classes: np.ndarray) -> None:
-        """Count a slice; ``classes`` has 1 for toxic and 0 for ordinary texts, and -1 for the shared counts."""
-        owner, stems, forms = expressions(texts)
-        kind = classes[owner]
-        stem, form = _slots(stems, STEM_BITS), _slots(forms, FORM_BITS)
-        before = np.concatenate([forms[:1], forms[:-1]])
-        self.maps[0, (stem << 6 | _slots(mix(before), 6))[kind < 0]] = True
-        for k, own in enumerate((kind == 1, kind == 0, kind < 0)):
-            self.stems[k] += np.bincount(stem[own], minlength=1 << STEM_BITS)
-            self.forms[k] += np.bincount(form[own], minlength=1 << FORM_BITS)
-            if k < 2:
-                self.maps[k + 1, stem[own] << 6 | _slots(mix(forms[own]), 6)] = True
-
-    def rows(self) -> Iterator[pa.RecordBatch]:
-        """Rows for all slots in use."""
-        maps = [np.packbits(m, bitorder="little").view(np.int64) for m in self.maps]
-        for table, counts in enumerate((self.stems, self.forms)):
-            used = np.flatnonzero(counts.any(0))
-            own = [m[used] if table == 0 else np.zeros(len(used), np.int64) for m in maps]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(used), table, np.int32)), pa.array(used), *(pa.array(c[used]) for c in counts), *map(pa.array, own)],
-                ["table", "slot", *COUNTS, *MAPS])
-
-
-def _distinct(maps: np.ndarray) -> np.ndarray:
-    """Estimated number of distinct neighbours from 64-bit maps."""
-    bits = np.unpackbits(maps.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1).sum(1)
-    return -64 * np.log1p(-np.minimum(bits, 63.5) / 64)
-
-
-def stem_evidence(stems: np.ndarray, maps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-likelihood ratio, toxic over ordinary, of each stem slot, and its distinct forms by class."""
-    before = np.maximum(_distinct(maps[0]), 1e-3)
-    shared = before / before.sum()
-    logs = []
-    for k in range(2):
-        total = max(stems[k].sum(), 1)
-        seen = np.count_nonzero(stems[k])
-        logs.append(np.log(np.maximum(stems[k] - DISCOUNT, 0) / total + (DISCOUNT * seen / total if seen else 1.0) * shared))
-    followers = np.stack([np.maximum(_distinct(maps[k + 1]), 1e-3) for k in range(2)])
-    return logs[0] - logs[1], followers
-
-
-def word_evidence(model: dict[str, np.ndarray], stems: np.ndarray, forms: np.ndarray) -> np.ndarray:
-    """Log-likelihood ratio of whole words: of the stem, plus of the form after the stem."""
-    s, f = _slots(stems, STEM_BITS), _slots(forms, FORM_BITS)
-    shared = np.minimum((model["forms"][2][f] + 0.5) / (model["stems"][2][s] + 1.0), 1.0)
-    ratio = model["stem_evidence"][s].copy()
-    for k, sign in ((0, 1), (1, -1)):
-        of_stem = model["stems"][k][s]
-        count = np.minimum(model["forms"][k][f], of_stem)
-        spare = np.minimum(DISCOUNT * model["followers"][k][s], np.maximum(of_stem, 1))
-        own = np.where(of_stem > 0, (np.maximum(count - DISCOUNT, 0) + spare * shared) / np.maximum(of_stem, 1), shared)
-        ratio += sign * np.log(np.maximum(own, 1e-12))
-    return np.minimum(ratio, MOST_EVIDENCE)
+    words = span_hashes(prefix, starts, ends).view(np.int64)
+    order = np.lexsort((words, owner))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(owner[order]) != 0) | (words[order][1:] != words[order][:-1])
+    kept = order[new]
+    stems = span_hashes(prefix, starts[kept], np.minimum(ends[kept], starts[kept] + STEM_BYTES)).view(np.int64)
+    return owner[kept], stems, words[kept]
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tables = Tables()
     for batch in batches:
         classes = batch.column("__class").to_numpy()
         for texts in slices(batch.column("__text")):
-            if len(texts.data):
-                tables.add(texts, classes[texts.first:texts.first + len(texts)])
-    yield from tables.rows()
-
-
-def train(labelled: DataFrame) -> dict[str, np.ndarray]:
-    """Count all rows of ``labelled`` (``__text``, ``__class``: 1 toxic, 0 ordinary, -1 shared); arrays of fixed size."""
-    parts = labelled.mapInArrow(_counted, ", ".join(
-        ["table int", "slot long", *(f"{c} long" for c in COUNTS), *(f"{m} long" for m in MAPS)]))
-    rows = parts.groupBy("table", "slot").agg(
-        *[F.sum(c).alias(c) for c in COUNTS], *[F.bit_or(m).alias(m) for m in MAPS]).toArrow()
-    table, slot = rows["table"].to_numpy(), rows["slot"].to_numpy()
-    filled = {}
-    for k, (name, bits, columns) in enumerate((("stems", STEM_BITS, COUNTS), ("forms", FORM_BITS, COUNTS), ("maps", STEM_BITS, MAPS))):
-        own = table == k % 2
-        filled[name] = np.zeros((3, 1 << bits), np.int64)
-        for i, column in enumerate(columns):
-            filled[name][i, slot[own]] = rows[column].to_numpy()[own]
-    ratio, followers = stem_evidence(filled["stems"], filled.pop("maps"))
-    return filled | {"stem_evidence": ratio, "followers": followers}
-
-
-def text_evidence(model: dict[str, np.ndarray], texts: Texts) -> np.ndarray:
-    """By how much the toxic model explains the words of each text better, by number of words; 0 without words."""
-    if not len(texts.data):
-        return np.zeros(len(texts))
-    owner, stems, forms = expressions(texts)
-    clear = np.maximum(word_evidence(model, stems, forms) - LEAST_EVIDENCE, 0)
-    return np.bincount(owner, weights=clear, minlength=len(texts)) / np.maximum(np.bincount(owner, minlength=len(texts)), 1)
-
-
-def calibrate(values: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
-    """Logistic slope and offset over ``log(value + 0.001)`` from toxic and ordinary counts at each value.
-
-    A weak prior (slope 2, even odds at 0.02) decides where there are few labels.
+            owner, stems, words = different_words(texts)
+            found, first, place = np.unique(words, return_index=True, return_inverse=True)
+            own = classes[texts.first + owner]
+            counts = [np.bincount(place[own == kind], minlength=len(found)) for kind in (1, 0, -1)]
+            yield pa.RecordBatch.from_arrays([pa.array(stems[first]), pa.array(found), *map(pa.array, counts)], ["stem", "word", *COUNTS])
+
+
+def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = batch.column("__n").to_numpy()
+        for texts in slices(batch.column("__text")):
+            owner, _, words = different_words(texts)
+            yield pa.RecordBatch.from_arrays([pa.array(rows[texts.first + owner]), pa.array(words)], ["__n", "word"])
+
+
+def word_evidence(texts: DataFrame) -> DataFrame:
+    """``(word, n_all, evidence)`` from ``__text`` and ``__class``: 1 toxic, 0 ordinary, and -1 once for every text.
+
+    ``evidence`` is the log-likelihood ratio of the word, toxic over ordinary, over the share of toxic words.
+    """
+    spark = texts.sparkSession
+    counts = materialize(spark, texts.mapInArrow(_counted, ", ".join(f"{c} long" for c in ("stem", "word", *COUNTS)))
+                         .groupBy("stem", "word").agg(*[F.sum(c).alias(c) for c in COUNTS]))
+    stems = materialize(spark, counts.groupBy("stem").agg(
+        *[F.sum(c).alias(f"stem_{c}") for c in COUNTS], *[F.count_if(F.col(c) > 0).alias(f"{c}_forms") for c in CLASSES]))
+    totals = stems.agg(*[F.sum(f"stem_{c}").alias(c) for c in COUNTS],
+                       *[F.sum(F.least(f"stem_{c}", F.lit(STEM_DISCOUNT))).alias(f"{c}_spare") for c in CLASSES]).first()
+
+    def likelihood(name: str) -> Column:
+        total, of_stem = totals[name] or 0, F.col(f"stem_{name}")
+        stem = F.col("stem_n_all") / F.lit(totals.n_all or 1)
+        if total:
+            stem = (F.greatest(of_stem - STEM_DISCOUNT, F.lit(0.0)) + totals[f"{name}_spare"] * stem) / total
+        shared = F.col("n_all") / F.col("stem_n_all")
+        own = F.greatest(F.col(name) - WORD_DISCOUNT, F.lit(0.0)) + WORD_DISCOUNT * F.col(f"{name}_forms") * shared
+        return stem * F.when(of_stem > 0, own / F.greatest(of_stem, F.lit(1))).otherwise(shared)
+
+    ratio = likelihood("toxic") / likelihood("ordinary")
+    return counts.join(stems, "stem").select("word", "n_all", (F.log(1 - TOXIC_SHARE + TOXIC_SHARE * ratio) / TOXIC_SHARE).alias("evidence"))
+
+
+def calibrate(x: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
+    """Logistic slope and offset over ``x`` from toxic and ordinary counts at each value.
+
+    A weak prior (slope 2, even odds at ``EVEN``) decides where there are few labels.
     """
-    x = np.stack([np.log(values + 1e-3) - np.log(0.021), np.ones(len(values))], 1)
+    x = np.stack([x - EVEN, np.ones(len(x))], 1)
     prior, weight = np.array([2.0, 0.0]), np.array([0.5, 0.05])
     w = prior.copy()
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         slope = x.T @ (toxic - (toxic + ordinary) * p) - weight * (w - prior)
         curve = (x * ((toxic + ordinary) * p * (1 - p))[:, None]).T @ x + np.diag(weight)
-        step = np.linalg.solve(curve, slope)
-        w += np.clip(step, -1, 1)
+        w += np.clip(np.linalg.solve(curve, slope), -1, 1)
     return float(max(w[0], 0.1)), float(w[1])
 
 
@@ -184,7 +135,7 @@ def score_toxicity(df: DataFrame, labels: DataFrame, text: str = "text", key: st
     spark = df.sparkSession
     ship_package(spark)
     fold = F.crc32(F.coalesce(F.col("__id").cast("string"), F.lit(""))) % FOLDS
-    keyed = keyed_rows(df).select("__row", F.col(key).alias("__id"), F.col(text).alias("__text"))
+    keyed = keyed_rows(df).select("__row", F.xxhash64("__row").alias("__n"), F.col(key).alias("__id"), F.col(text).alias("__text"))
     known = (labels.select(F.col(key).alias("__id"), "toxic").where("toxic is not null and __id is not null")
              .groupBy("__id").agg(F.max("toxic").cast("int").alias("__class")).where(fold != HELD_OUT))
     learnt = materialize(spark, known.where(fold != CALIBRATION))
@@ -193,24 +144,19 @@ def score_toxicity(df: DataFrame, labels: DataFrame, text: str = "text", key: st
     likely = keyed.select("__id", "__text", slot.alias("slot")).join(
         F.broadcast(learnt.select(slot.alias("slot")).distinct()), "slot", "left_semi")
     labelled = likely.join(learnt.hint("merge"), "__id").select("__text", "__class")
-    model = spark.sparkContext.broadcast(train(
-        labelled.union(keyed.select("__text", F.lit(-1).alias("__class")))))
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [text_evidence(model.value, texts) for texts in slices(batch.column("__text"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("__row"), batch.column("__id"), pa.array(np.concatenate([*found, []]))], ["__row", "__id", "evidence"])
-
-    id_type = df.schema[key].dataType.simpleString()
-    found = materialize(spark, keyed.mapInArrow(compared, f"__row string, __id {id_type}, evidence double"))
-    bins = (found.join(known.where(fold == CALIBRATION), "__id").groupBy(F.round("evidence", SCORE_DECIMALS).alias("value"))
+    evidence = materialize(spark, word_evidence(labelled.union(keyed.select("__text", F.lit(-1).alias("__class")))))
+    # Every text has its words in the table. Words of a large share of all texts don't meet in one task.
+    words = keyed.select("__n", "__text").mapInArrow(_words_of, "__n long, word long")
+    means = join_hot_keys(words, evidence, "word", "n_all", "__n").groupBy("__n").agg(F.avg("evidence").alias("mean"))
+    # The mean is never much below -1: a text without anything that toxic texts have.
+    x = F.log(F.greatest(F.coalesce("mean", F.lit(-1.0)), F.lit(-1.0)) + 1.1)
+    scored = materialize(spark, keyed.select("__row", "__id", "__n").join(means, "__n", "left").select("__row", "__id", x.alias("x")))
+    bins = (scored.join(known.where(fold == CALIBRATION), "__id").groupBy(F.round("x", DECIMALS).alias("value"))
             .agg(F.sum("__class").alias("toxic"), F.sum(1 - F.col("__class")).alias("ordinary")).toArrow())
     slope, offset = calibrate(*(bins[c].to_numpy().astype(float) for c in ("value", "toxic", "ordinary")))
-    x = F.log(F.col("evidence") + 1e-3) - float(np.log(0.021))
-    score = 1 / (1 + F.exp(-(x * slope + offset)))
-    return found.select("__row", F.col("__id").alias(key), (fold == HELD_OUT).alias("held_out"), score.alias("score"),
-                        (score >= 0.5).cast("int").alias("predicted"))
+    score = 1 / (1 + F.exp(-((F.col("x") - EVEN) * slope + offset)))
+    return scored.select("__row", F.col("__id").alias(key), (fold == HELD_OUT).alias("held_out"), score.alias("score"),
+                         (score >= 0.5).cast("int").alias("predicted"))
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
