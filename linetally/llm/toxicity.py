@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 
 from linetally.llm.rows import keyed_rows, read_documents
 from linetally.llm.textarrays import LOWER, LOWER_BYTE_VALUES, Texts, prefix_hashes, slices, span_hashes, text_of
-from linetally.operators.hotkeys import join_hot_keys
 from linetally.plans.common import materialize
 from linetally.session import ship_package
 from linetally.sources.landing import read_table
 
 STEM_BYTES = 6
+#: A word's name is 40 bits of its stem's hash, which few stems share in any corpus, and 24 bits that tell the stem's words apart.
+FORM_BITS = 24
+#: At most this many words, the most frequent ones, are sent to every task (16 MB); all others come by a join.
+FREQUENT = 1 << 20
 #: What every count loses to the counts that it falls back on.
 STEM_DISCOUNT, WORD_DISCOUNT = 1.0, 0.75
 #: Share of a toxic text's words that come from the toxic model.
@@ -43,44 +46,37 @@ CLASSES = ("toxic", "ordinary")
 COUNTS = (*CLASSES, "n_all")
 
 
-def different_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, stem hash and word hash of every different word of each text, in the order of texts.
+def different_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and name of every different word of each text, in the order of texts.
 
     Words are in lower case and without punctuation at their end.
     """
     starts, ends, firsts = texts.words()
     if not len(starts):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     owner = text_of(np.arange(len(starts)), firsts)
     for _ in range(3):
         ends = ends - ((ends - starts > 1) & _EDGE[texts.data[ends - 1]])
     prefix = prefix_hashes(LOWER[texts.data], LOWER_BYTE_VALUES)
-    words = span_hashes(prefix, starts, ends).view(np.int64)
+    stems, forms = span_hashes(prefix, starts, np.minimum(ends, starts + STEM_BYTES)), span_hashes(prefix, starts, ends)
+    low = np.uint64((1 << FORM_BITS) - 1)
+    words = (stems & ~low | forms & low).view(np.int64)
     order = np.lexsort((words, owner))
+    owner, words = owner[order], words[order]
     new = np.ones(len(order), bool)
-    new[1:] = (np.diff(owner[order]) != 0) | (words[order][1:] != words[order][:-1])
-    kept = order[new]
-    stems = span_hashes(prefix, starts[kept], np.minimum(ends[kept], starts[kept] + STEM_BYTES)).view(np.int64)
-    return owner[kept], stems, words[kept]
+    new[1:] = (owner[1:] != owner[:-1]) | (words[1:] != words[:-1])
+    return owner[new], words[new]
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         classes = batch.column("__class").to_numpy()
         for texts in slices(batch.column("__text")):
-            owner, stems, words = different_words(texts)
-            found, first, place = np.unique(words, return_index=True, return_inverse=True)
+            owner, words = different_words(texts)
+            found, place = np.unique(words, return_inverse=True)
             own = classes[texts.first + owner]
             counts = [np.bincount(place[own == kind], minlength=len(found)) for kind in (1, 0, -1)]
-            yield pa.RecordBatch.from_arrays([pa.array(stems[first]), pa.array(found), *map(pa.array, counts)], ["stem", "word", *COUNTS])
-
-
-def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = batch.column("__n").to_numpy()
-        for texts in slices(batch.column("__text")):
-            owner, _, words = different_words(texts)
-            yield pa.RecordBatch.from_arrays([pa.array(rows[texts.first + owner]), pa.array(words)], ["__n", "word"])
+            yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, counts)], ["word", *COUNTS])
 
 
 def word_evidence(texts: DataFrame) -> DataFrame:
@@ -89,8 +85,8 @@ def word_evidence(texts: DataFrame) -> DataFrame:
     ``evidence`` is the log-likelihood ratio of the word, toxic over ordinary, over the share of toxic words.
     """
     spark = texts.sparkSession
-    counts = materialize(spark, texts.mapInArrow(_counted, ", ".join(f"{c} long" for c in ("stem", "word", *COUNTS)))
-                         .groupBy("stem", "word").agg(*[F.sum(c).alias(c) for c in COUNTS]))
+    counts = materialize(spark, texts.mapInArrow(_counted, ", ".join(f"{c} long" for c in ("word", *COUNTS)))
+                         .groupBy("word").agg(*[F.sum(c).alias(c) for c in COUNTS])).withColumn("stem", F.shiftright("word", FORM_BITS))
     stems = materialize(spark, counts.groupBy("stem").agg(
         *[F.sum(c).alias(f"stem_{c}") for c in COUNTS], *[F.count_if(F.col(c) > 0).alias(f"{c}_forms") for c in CLASSES]))
     totals = stems.agg(*[F.sum(f"stem_{c}").alias(c) for c in COUNTS],
@@ -109,6 +105,14 @@ def word_evidence(texts: DataFrame) -> DataFrame:
     return counts.join(stems, "stem").select("word", "n_all", (F.log(1 - TOXIC_SHARE + TOXIC_SHARE * ratio) / TOXIC_SHARE).alias("evidence"))
 
 
+def frequent_words(evidence: DataFrame) -> tuple[int, pa.Table]:
+    """The words that most texts have, at most ``FREQUENT``, with their evidence, and how many texts each of them has at least."""
+    sizes = evidence.groupBy("n_all").agg(F.count(F.lit(1)).alias("words")).toArrow().sort_by([("n_all", "descending")])
+    within = np.cumsum(sizes["words"].to_numpy()) <= FREQUENT
+    least = int(sizes["n_all"].to_numpy()[within].min(initial=np.iinfo(np.int64).max))
+    return least, evidence.where(F.col("n_all") >= least).select("word", "evidence").toArrow().sort_by("word")
+
+
 def calibrate(x: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
     """Logistic slope and offset over ``x`` from toxic and ordinary counts at each value.
 
@@ -135,7 +139,7 @@ def score_toxicity(df: DataFrame, labels: DataFrame, text: str = "text", key: st
     spark = df.sparkSession
     ship_package(spark)
     fold = F.crc32(F.coalesce(F.col("__id").cast("string"), F.lit(""))) % FOLDS
-    keyed = keyed_rows(df).select("__row", F.xxhash64("__row").alias("__n"), F.col(key).alias("__id"), F.col(text).alias("__text"))
+    keyed = keyed_rows(df).select("__row", F.col(key).alias("__id"), F.col(text).alias("__text"))
     known = (labels.select(F.col(key).alias("__id"), "toxic").where("toxic is not null and __id is not null")
              .groupBy("__id").agg(F.max("toxic").cast("int").alias("__class")).where(fold != HELD_OUT))
     learnt = materialize(spark, known.where(fold != CALIBRATION))
@@ -145,12 +149,33 @@ def score_toxicity(df: DataFrame, labels: DataFrame, text: str = "text", key: st
         F.broadcast(learnt.select(slot.alias("slot")).distinct()), "slot", "left_semi")
     labelled = likely.join(learnt.hint("merge"), "__id").select("__text", "__class")
     evidence = materialize(spark, word_evidence(labelled.union(keyed.select("__text", F.lit(-1).alias("__class")))))
-    # Every text has its words in the table. Words of a large share of all texts don't meet in one task.
-    words = keyed.select("__n", "__text").mapInArrow(_words_of, "__n long, word long")
-    means = join_hot_keys(words, evidence, "word", "n_all", "__n").groupBy("__n").agg(F.avg("evidence").alias("mean"))
+    least, frequent = frequent_words(evidence)
+    shared = spark.sparkContext.broadcast((frequent["word"].to_numpy(), frequent["evidence"].to_numpy()))
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, values = shared.value
+        for batch in batches:
+            for texts in slices(batch.column("__text")):
+                owner, words = different_words(texts)
+                place = np.minimum(np.searchsorted(names, words), max(len(names) - 1, 0))
+                there = names[place] == words if len(names) else np.zeros(len(words), bool)
+                total = np.bincount(owner[there], weights=values[place[there]], minlength=len(texts))
+                ends = np.searchsorted(owner[~there], np.arange(len(texts) + 1)).astype(np.int32)
+                own = batch.slice(texts.first, len(texts))
+                yield pa.RecordBatch.from_arrays(
+                    [own.column("__row"), own.column("__id"), pa.array(np.bincount(owner, minlength=len(texts))), pa.array(total),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(words[~there]))], ["__row", "__id", "n", "total", "rare"])
+
+    id_type = df.schema[key].dataType.simpleString()
+    found = materialize(spark, keyed.mapInArrow(compared, f"__row string, __id {id_type}, n long, total double, rare array<long>")
+                        .withColumn("__n", F.monotonically_increasing_id()))
+    # No rare word has many rows, since a million others have more.
+    rare = found.select("__n", F.explode("rare").alias("word")).join(evidence.where(F.col("n_all") < least), "word")
+    sums = rare.groupBy("__n").agg(F.sum("evidence").alias("more"))
+    mean = (F.col("total") + F.coalesce("more", F.lit(0.0))) / F.when(F.col("n") > 0, F.col("n"))
     # The mean is never much below -1: a text without anything that toxic texts have.
-    x = F.log(F.greatest(F.coalesce("mean", F.lit(-1.0)), F.lit(-1.0)) + 1.1)
-    scored = materialize(spark, keyed.select("__row", "__id", "__n").join(means, "__n", "left").select("__row", "__id", x.alias("x")))
+    x = F.log(F.greatest(F.coalesce(mean, F.lit(-1.0)), F.lit(-1.0)) + 1.1)
+    scored = materialize(spark, found.drop("rare").join(sums, "__n", "left").select("__row", "__id", x.alias("x")))
     bins = (scored.join(known.where(fold == CALIBRATION), "__id").groupBy(F.round("x", DECIMALS).alias("value"))
             .agg(F.sum("__class").alias("toxic"), F.sum(1 - F.col("__class")).alias("ordinary")).toArrow())
     slope, offset = calibrate(*(bins[c].to_numpy().astype(float) for c in ("value", "toxic", "ordinary")))

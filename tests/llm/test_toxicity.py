@@ -44,7 +44,9 @@ def test_evidence_equals_plain_recomputation(spark):
     assert sorted((r.n_all, round(r.evidence, 6)) for r in got) == [(n, pytest.approx(e, abs=2e-6)) for n, e in want]
 
 
-def test_a_mild_word_counts_in_the_end_and_odd_rows_have_scores(spark):
+@pytest.mark.parametrize("frequent", [1 << 20, 8, 0])
+def test_a_mild_word_counts_in_the_end_and_odd_rows_have_scores(spark, frequent, monkeypatch):
+    monkeypatch.setattr(toxicity, "FREQUENT", frequent)
     # Made-up texts: no word of the toxic ones is unknown to ordinary texts, they are only more frequent there.
     draw = random.Random(8)
     ordinary = [f"word{k}" for k in range(60)]
