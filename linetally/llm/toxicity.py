@@ -159,7 +159,7 @@ def score_toxicity(df: DataFrame, labels: DataFrame, text: str = "text", key: st
                 owner, words = different_words(texts)
                 place = np.minimum(np.searchsorted(names, words), max(len(names) - 1, 0))
                 there = names[place] == words if len(names) else np.zeros(len(words), bool)
-                total = np.bincount(owner[there], weights=values[place[there]], minlength=len(texts))
+                total = np.bincount(owner[there], weights=values[place[there]], minlength=len(texts)).astype(float)  # whole numbers if there are none
                 ends = np.searchsorted(owner[~there], np.arange(len(texts) + 1)).astype(np.int32)
                 own = batch.slice(texts.first, len(texts))
                 yield pa.RecordBatch.from_arrays(
