@@ -22,9 +22,19 @@ from linetally.plans.common import path_exists
 SNAPSHOT_EVERY = 50
 
 
+def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch's rows to a folder of its own under ``path``."""
+    root = path.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # The only action on the batch: each one more would update the state of all its keys again.
+        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+    return write
+
+
 def changelog_writer(path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each batch's changed rows under ``path``."""
-    root = path.rstrip("/")
+    root, write_rows = path.rstrip("/"), batch_writer(path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Earlier batches are final by now, so a snapshot once complete stays right if this batch is replayed.
@@ -32,8 +42,7 @@ def changelog_writer(path: str, keys: list[str]) -> Callable[[DataFrame, int], N
             if last_snapshot(batch.sparkSession, root) != batch_id - 1:
                 _latest(batch.sparkSession, root, keys, before=batch_id).write.mode("overwrite").parquet(
                     f"{root}/_snapshots/through={batch_id - 1}")
-        if not batch.isEmpty():
-            batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        write_rows(batch, batch_id)
     return write
 
 
@@ -63,3 +72,11 @@ def _latest(spark: SparkSession, path: str, keys: list[str], before: int | None
 def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Per key, the values written by the latest batch that changed it."""
     return _latest(spark, path.rstrip("/"), keys).drop("batch_id")
+
+
+def first_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Per key, the values written by the first batch that has it, for tables whose rows never change."""
+    log = spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("long"))
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    first = log.groupBy(*keys).agg(F.min(F.struct("batch_id", *values)).alias("_first"))
+    return first.select(*keys, *[F.col("_first")[c].alias(c) for c in values])

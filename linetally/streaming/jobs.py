@@ -10,26 +10,23 @@ its checkpoint without losing or double counting rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from linetally.operators import phrases as phrase_ops
 from linetally.operators import threads
 from linetally.operators import words as word_ops
 from linetally.operators.versions import line_digest
-from linetally.session import ship_package
 from linetally.sources.landing import LANDING_SCHEMA
 from linetally.sources.posts import POST_FIELDS, parse_posts_strict
 from linetally.sources.prices import parse_delimited_prices
-from linetally.streaming.changelog import changelog_writer, current_rows
+from linetally.streaming.changelog import batch_writer, changelog_writer, current_rows, first_rows
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_CHANGES_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
 
 
 def landing_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -45,6 +42,9 @@ def _use_disk_state(spark: SparkSession) -> None:
     # in RocksDB on local disk rather than on the JVM heap, unless the cluster chose.
     if not spark.conf.get(STATE_STORE_CONF, None):
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+    # A micro-batch then saves what it changed, not whole files of the store.
+    if not spark.conf.get(STATE_CHANGES_CONF, None):
+        spark.conf.set(STATE_CHANGES_CONF, "true")
 
 
 def _start_changelog(agg: DataFrame, keys: list[str], checkpoint: str, output: str, name: str) -> StreamingQuery:
@@ -215,51 +215,31 @@ def read_daily_questions(spark: SparkSession, output: str) -> DataFrame:
 
 # --- First answers -----------------------------------------------------------------------
 
-_MICROS = "answered_at bigint, notified_at bigint"
-
-
-def _first_answers(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a question's first landing and first answer until both are there, give it out, and then only remember that."""
-    told, asked_at, *answer = state.get if state.exists else (False, None, None, None, None, None)
-    for rows in parts:
-        if told:
-            continue
-        asked = rows.loc[~rows["is_answer"], "landed"]
-        if len(asked):
-            asked_at = int(asked.min()) if asked_at is None else min(asked_at, int(asked.min()))
-        answers = rows[rows["is_answer"]].sort_values(["landed", "file_name", "line_no"])
-        if len(answers):
-            first = answers.iloc[0]
-            found = [int(first["landed"]), first["file_name"], int(first["line_no"]), first["post_id"]]
-            answer = found if answer[0] is None else min(answer, found)
-    if not told and asked_at is not None and answer[0] is not None:
-        yield pd.DataFrame({"question_id": [key[0]], "answer_id": [answer[3]], "answered_at": [answer[0]], "notified_at": [max(answer[0], asked_at)]})
-        told, asked_at, answer = True, None, [None] * 4
-    state.update((told, asked_at, *answer))
-
-
 def start_first_answers(spark: SparkSession, source: str, checkpoint: str, output: str,
                         files_per_trigger: int | None = None) -> StreamingQuery:
     """Each question once with the answer that landed first, as soon as both have landed, in either order and any time apart.
 
-    The first answer doesn't depend on micro-batches if files arrive in landing order. The file sink records what it
-    has written, so a restarted query tells no question twice; a malformed line stops it.
+    The first answer doesn't depend on micro-batches if files arrive in landing order. The state holds, for each question, the first
+    landings of both sides and the micro-batches that brought them; the later of these gives the question out. A micro-batch that is
+    run again writes the same folder again, so a restarted query tells no question twice; a malformed line stops it.
     """
-    ship_package(spark)
     posts = _strict_posts(spark, source, files_per_trigger, keep=("file_name", "line_no", "ingested_at"))
-    is_answer = F.col("post_type") == threads.ANSWER
-    rows = posts.where(F.col("post_type").isin(threads.QUESTION, threads.ANSWER)).select(
-        F.when(is_answer, F.col("parent_id")).otherwise(F.col("post_id")).alias("question_id"), is_answer.alias("is_answer"), "post_id",
-        "file_name", "line_no", F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("ingested_at")).alias("landed"))
-    found = rows.groupBy("question_id").applyInPandasWithState(
-        _first_answers, f"question_id string, answer_id string, {_MICROS}",
-        "told boolean, asked_at bigint, landed bigint, file_name string, line_no bigint, answer_id string", "append", GroupStateTimeout.NoTimeout)
+    # The time is fixed for a micro-batch, also when it is run again after a restart.
+    rows = (threads.thread_keys(posts, keep=("post_id", "file_name", "line_no", "ingested_at"))
+            .withColumn("batch_time", F.current_timestamp()))
+    is_answer = F.col("is_answer")
+    state = rows.groupBy("question_id").agg(
+        F.min(F.when(~is_answer, F.col("ingested_at"))).alias("asked_at"), F.min(F.when(~is_answer, F.col("batch_time"))).alias("asked_in"),
+        F.min(F.when(is_answer, F.struct("ingested_at", "file_name", "line_no", "post_id"))).alias("answer"),
+        F.min(F.when(is_answer, F.col("batch_time"))).alias("answered_in"))
+    both = F.col("asked_in").isNotNull() & F.col("answered_in").isNotNull()
+    found = state.where(both & (F.greatest("asked_in", "answered_in") == F.current_timestamp())).select(
+        "question_id", F.col("answer.post_id").alias("answer_id"), F.col("answer.ingested_at").alias("answered_at"),
+        F.greatest("answer.ingested_at", "asked_at").alias("notified_at"))
     _use_disk_state(spark)
-    return (found.writeStream.queryName("first_answers").outputMode("append").format("parquet")
-            .option("path", output).option("checkpointLocation", checkpoint).start())
+    return (found.writeStream.queryName("first_answers").outputMode("update").foreachBatch(batch_writer(output))
+            .option("checkpointLocation", checkpoint).start())
 
 
 def read_first_answers(spark: SparkSession, output: str) -> DataFrame:
-    def at(micros: str) -> Column:
-        return F.timestamp_add("MICROSECOND", F.col(micros), F.lit("1970-01-01").cast("timestamp_ntz")).alias(micros)
-    return spark.read.parquet(output).select("question_id", "answer_id", at("answered_at"), at("notified_at"))
+    return first_rows(spark, output, ["question_id"]).select("question_id", "answer_id", "answered_at", "notified_at")

@@ -160,3 +160,21 @@ def test_first_answers_are_told_once_whatever_lands_first(spark, tmp_path):
     assert got == {("1", "5", "2024-02-01 00:00:01", "2024-02-01 00:00:01"), ("2", "9", "2024-01-01 00:00:02", "2024-02-01 00:00:03"),
                    ("", "x", "2024-03-01 00:00:05", "2024-03-01 00:00:05")}
     assert jobs.read_first_answers(spark, out).count() == len(got)
+
+
+def test_first_answers_need_no_call_for_each_question(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    _land(spark, src, _dump_lines([("1", "1,,D,0,question"), ("2", "2,1,D,0,answer")]), "d.txt", "2024-01-01 00:00:00")
+    query = jobs.start_first_answers(spark, src, str(tmp_path / "ck"), out)
+    query.processAllAvailable()
+    kept_by = {state.operatorName for progress in query.recentProgress for state in progress.stateOperators}
+    query.stop()
+    assert kept_by == {"stateStoreSave"}  # Spark's own aggregation
+    assert [r.answer_id for r in jobs.read_first_answers(spark, out).collect()] == ["2"]
+
+
+def test_first_row_of_a_key_stays(spark, tmp_path):
+    write = changelog.batch_writer(str(tmp_path))
+    for batch_id, value in ((9, "first"), (10, "again"), (9, "first")):
+        write(spark.createDataFrame([("k", value)], "key string, value string"), batch_id)
+    assert [tuple(r) for r in changelog.first_rows(spark, str(tmp_path), ["key"]).collect()] == [("k", "first")]
