@@ -27,6 +27,9 @@ STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_CHANGES_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
+STATE_PARTITIONS_CONF = "spark.sql.shuffle.partitions"
+#: State partitions of a table with few keys, such as months or areas. Each costs a commit in every micro-batch, however little it holds.
+FEW_PARTITIONS = 8
 
 
 def landing_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -47,11 +50,20 @@ def _use_disk_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_CHANGES_CONF, "true")
 
 
-def _start_changelog(agg: DataFrame, keys: list[str], checkpoint: str, output: str, name: str) -> StreamingQuery:
-    _use_disk_state(agg.sparkSession)
-    return (agg.writeStream.queryName(name).outputMode("update")
-            .foreachBatch(changelog_writer(output, keys))
-            .option("checkpointLocation", checkpoint).start())
+def _start_changelog(agg: DataFrame, keys: list[str], checkpoint: str, output: str, name: str, few_keys: bool = False) -> StreamingQuery:
+    spark = agg.sparkSession
+    _use_disk_state(spark)
+    writer = (agg.writeStream.queryName(name).outputMode("update")
+              .foreachBatch(changelog_writer(output, keys))
+              .option("checkpointLocation", checkpoint))
+    # A query takes its number of state partitions from the session when it first starts, and keeps it.
+    partitions = spark.conf.get(STATE_PARTITIONS_CONF)
+    try:
+        if few_keys:
+            spark.conf.set(STATE_PARTITIONS_CONF, min(int(partitions), FEW_PARTITIONS))
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_PARTITIONS_CONF, partitions)
 
 
 def _strict_posts(spark: SparkSession, source: str, files_per_trigger: int | None, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -131,7 +143,7 @@ def start_price_means(spark: SparkSession, source: str, checkpoint: str, output:
     """Running sum and count of comma-feed prices per trimmed area."""
     sales = parse_delimited_prices(landing_stream(spark, source, files_per_trigger), keep=())
     agg = sales.groupBy("area").agg(F.sum("price").alias("total"), F.count(F.lit(1)).alias("n_sales"))
-    return _start_changelog(agg, ["area"], checkpoint, output, "price_means")
+    return _start_changelog(agg, ["area"], checkpoint, output, "price_means", few_keys=True)
 
 
 def read_price_means(spark: SparkSession, output: str) -> DataFrame:

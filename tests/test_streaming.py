@@ -178,3 +178,39 @@ def test_first_row_of_a_key_stays(spark, tmp_path):
     for batch_id, value in ((9, "first"), (10, "again"), (9, "first")):
         write(spark.createDataFrame([("k", value)], "key string, value string"), batch_id)
     assert [tuple(r) for r in changelog.first_rows(spark, str(tmp_path), ["key"]).collect()] == [("k", "first")]
+
+
+def _state_partitions(spark, start, source, folder):
+    """State partitions of a job that starts in a session with many shuffle partitions."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    try:
+        query = start(spark, source, f"{folder}/ck", f"{folder}/out")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "24"
+        query.processAllAvailable()
+        found = {state.numShufflePartitions for progress in query.recentProgress for state in progress.stateOperators}
+        query.stop()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    return found
+
+
+def test_each_batch_is_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(5, numPartitions=1).mapInArrow(count, "id long")
+    changelog.changelog_writer(str(tmp_path / "out"), ["id"])(rows, 0)
+    assert computed.value == 5
+    assert changelog.current_rows(spark, str(tmp_path / "out"), ["id"]).count() == 5
+
+
+def test_price_means_keep_few_state_partitions(spark, tmp_path):
+    src = str(tmp_path / "src")
+    _land(spark, src, ["Area,100", "Area,200"], "p.txt", "2024-01-01 00:00:00")
+    assert _state_partitions(spark, jobs.start_price_means, src, tmp_path) == {jobs.FEW_PARTITIONS}
+    assert [tuple(r) for r in jobs.read_price_means(spark, str(tmp_path / "out")).collect()] == [("Area", 150.0)]
