@@ -79,7 +79,7 @@ def start_questions_per_month(spark: SparkSession, source: str, checkpoint: str,
                               files_per_trigger: int | None = None) -> StreamingQuery:
     """Question rows per created month; late rows update their own month, none is dropped."""
     agg = threads.questions_per_month(_strict_posts(spark, source, files_per_trigger))
-    return _start_changelog(agg, ["month"], checkpoint, output, "questions_per_month")
+    return _start_changelog(agg, ["month"], checkpoint, output, "questions_per_month", few_keys=True)
 
 
 def read_questions_per_month(spark: SparkSession, output: str) -> DataFrame:

@@ -214,3 +214,10 @@ def test_price_means_keep_few_state_partitions(spark, tmp_path):
     _land(spark, src, ["Area,100", "Area,200"], "p.txt", "2024-01-01 00:00:00")
     assert _state_partitions(spark, jobs.start_price_means, src, tmp_path) == {jobs.FEW_PARTITIONS}
     assert [tuple(r) for r in jobs.read_price_means(spark, str(tmp_path / "out")).collect()] == [("Area", 150.0)]
+
+
+def test_questions_per_month_keep_few_state_partitions(spark, tmp_path):
+    src = str(tmp_path / "src")
+    _land(spark, src, ["1\t1,,2024-01-05,0,text", "2\t1,,2024-01-06,0,text"], "q.txt", "2024-02-01 00:00:00")
+    assert _state_partitions(spark, jobs.start_questions_per_month, src, tmp_path) == {jobs.FEW_PARTITIONS}
+    assert [tuple(r) for r in jobs.read_questions_per_month(spark, str(tmp_path / "out")).collect()] == [("2024-01", 2)]
