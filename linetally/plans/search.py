@@ -32,6 +32,19 @@ def _bucket(word: Column) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
 
 
+def word_counts(rows: DataFrame, key: str, words: str) -> DataFrame:
+    """``(key, word, n)``: how often each word is in the sorted array ``words`` of a row, and a NULL word once for each row."""
+    word = F.col(words)
+    # Equal words are neighbours; a run of them ends where the next one starts.
+    runs = rows.withColumn("_starts", F.filter(
+        F.transform(word, lambda w, i: F.when((i == 0) | (w != F.get(word, i - 1)), i)), lambda i: i.isNotNull()))
+    starts = F.col("_starts")
+    counted = F.transform(starts, lambda at, k: F.struct(
+        F.get(word, at).alias("word"), (F.coalesce(F.get(starts, k + 1), F.size(word)) - at).cast("bigint").alias("n")))
+    row = F.array(F.struct(F.lit(None).cast("string").alias("word"), F.lit(1).cast("bigint").alias("n")))
+    return runs.select(key, F.inline(F.concat(counted, row)))
+
+
 def post_search_index(spark: SparkSession, tables: str, output: str | None = None, mode: str = REPLACE) -> DataFrame:
     """``(word, post_id, n, n_posts, weight)``: how much each word tells about each post that has it.
 
@@ -40,11 +53,10 @@ def post_search_index(spark: SparkSession, tables: str, output: str | None = Non
     posts have is written by several tasks.
     """
     path = output_folder(spark, "post_search_index", output, mode)
-    # Posts arrive dealt by post_id, so their words are counted without another shuffle.
-    # Each has one NULL besides its words, which counts the posts.
-    words = F.array_append(plain_words("body"), F.lit(None).cast("string"))
-    counts = materialize(spark, current_posts(spark, tables, "body").select("post_id", F.explode(words).alias("word"))
-                         .groupBy("post_id", "word").agg(F.count(F.lit(1)).alias("n")))
+    # Words are counted within their post's row, so no task holds the words of all its posts. Each post has one NULL besides its
+    # words, which counts the posts.
+    posts = current_posts(spark, tables, "body").select("post_id", F.sort_array(plain_words("body")).alias("words"))
+    counts = materialize(spark, word_counts(posts, "post_id", "words"))
     all_posts, found = counts.where("word is null").count(), counts.where("word is not null")
     spread = materialize(spark, found.groupBy("word").agg(F.count(F.lit(1)).alias("n_posts")))
     weighted = join_hot_keys(found, spread, "word", "n_posts", "post_id").withColumns({

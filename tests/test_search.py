@@ -40,3 +40,13 @@ def test_search_ranks_posts_by_the_weights_of_its_words(spark, index):
 def test_one_word_reads_one_folder(spark, index):
     plan = search.read_search_index(spark, index, ["bread"])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(bucket" in plan and "PushedFilters: [IsNotNull(word), EqualTo(word,bread)]" in plan
+
+
+def test_words_are_counted_within_their_row(spark):
+    rows = spark.createDataFrame([("1", ["a", "a", "b"]), ("2", [])], "post_id string, words array<string>")
+    counts = search.word_counts(rows, "post_id", "words")
+    assert sorted(map(tuple, counts.where("word is not null").collect())) == [("1", "a", 2), ("1", "b", 1)]
+    assert sorted(r.post_id for r in counts.where("word is null").collect()) == ["1", "2"]
+    # A hash table or a shuffle over all words would grow with the posts of a task.
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
