@@ -1,13 +1,13 @@
 """Remove passages that occur more than once anywhere in the corpus, to the byte.
 
-Sorting the suffixes at every byte would cost many times the corpus, so suffixes are compared at anchors only: positions that
-the bytes around them pick, dense enough for every repeated string of the given length to hold the same anchor in all its places.
-Anchors are brought together by the hash of the bytes at them. Where all that surrounds two anchors is equal, the passage
-repeats as a whole. Elsewhere the suffixes that start before the anchor are sorted by prefix hashes, neighbours with an
-equal prefix of full length are found, and the outermost ones are verified on the bytes.
-
-An anchor that very many texts have would fill one task. Its strings are counted as rows by digest instead, with partial sums,
-so that no task holds all of them.
+Sorting the suffixes at every byte would cost many times the corpus, so strings of the given length are handled in stretches: each
+string belongs to the smallest hash among its short grams, and neighbours that share this anchor make one stretch. Equal
+strings have equal anchors, so only stretches with one anchor need a comparison.
+
+A stretch that occurs twice repeats as a whole. The others travel with their bytes, once for each different stretch of an anchor.
+The suffixes in them are sorted by the hash of their first bytes, neighbours with an equal one are found, and the outermost are
+verified on the bytes. An anchor with very many different stretches is split into groups that fit a task, and what the groups have
+in common is found by digest.
 """
 
 from __future__ import annotations
@@ -17,250 +17,219 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.llm.rows import keyed_rows, read_documents
 from linetally.llm.textarrays import Texts, mix, powers, prefix_hashes, slices, span_hashes
-from linetally.plans.common import materialize
 from linetally.session import ship_package
 
 LENGTH = 200
 #: Bytes that an anchor's hash covers.
 GRAM = 40
-#: Contexts compared in one step.
-STEP = 8_192
-#: An anchor with more rows than this is counted by digest; no other anchor, context or string sends more rows to one task.
+#: Texts are cut into stretches in slices of about this many bytes.
+SLICE = 1 << 20
+#: Stretches compared in one step.
+STEP = 4_096
+#: An anchor with more different stretches than this is compared in several groups of about this size.
 HOT_ROWS = 20_000
-#: Hash slots that tell which anchors may have that many rows.
-SLOTS = 1 << 16
 
 _ROW = ["row", "check"]
-_FOUND = "row long, check int, gram long, context long, before short, after short, at array<int>"
+_FOUND = "gram long, context long, before short, after short, places array<struct<row: long, check: int, at: int>>"
 
 
-def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """Smallest or largest value of every run of ``width`` neighbours."""
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """Smallest value of every run of ``width`` neighbours."""
     have = 1
     while have * 2 <= width:
-        values, have = pick(values[:-have], values[have:]), have * 2
-    return pick(values[:have - width], values[width - have:]) if have < width else values
+        values, have = np.minimum(values[:-have], values[have:]), have * 2
+    return np.minimum(values[:have - width], values[width - have:]) if have < width else values
 
 
 def anchors(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
-    """Text number, position, bytes before and after (at most ``length`` - ``GRAM`` and ``length``), anchor and context hash."""
-    width, n = length - GRAM + 1, len(texts.data) - GRAM + 1
-    if n < width:
+    """Text number, position, bytes of the stretch before and after it, anchor and hash of the stretch.
+
+    Every string of ``length`` bytes within one text lies in exactly one stretch.
+    """
+    counts = np.maximum(np.diff(texts.offsets) - length + 1, 0)
+    if not counts.any():
         return tuple(np.zeros(0, np.int64) for _ in range(4)) + tuple(np.zeros(0, np.uint64) for _ in range(2))
+    n = len(texts.data) - GRAM + 1
     prefix = prefix_hashes(texts.data)
     grams = mix((prefix[GRAM:] - prefix[:-GRAM]) * powers(n)[1])
-    rank = (grams >> np.uint64(32)).astype(np.uint32)
-    lowest = _slide(rank, width, np.minimum)
-    edge = np.zeros(width - 1, np.uint32)
-    at = np.flatnonzero(_slide(np.concatenate([edge, lowest, edge]), width, np.maximum) == rank)
+    # The upper half is the rank, the lower one the place, so that the first of equal grams wins.
+    ranked = (grams >> np.uint64(32) << np.uint64(32)) | np.arange(n, dtype=np.uint64)
+    lowest = (_lowest(ranked, length - GRAM + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    strings = np.arange(counts.sum()) + np.repeat(texts.offsets[:-1] - (np.cumsum(counts) - counts), counts)
+    lowest = lowest[strings]
+    first = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1]))
+    at, start, end = lowest[first], strings[first], strings[np.append(first[1:], len(strings)) - 1] + length
     of = np.searchsorted(texts.offsets, at, "right") - 1
-    begin, end = texts.offsets[of], texts.offsets[of + 1]
-    before, after = np.minimum(at - begin, length - GRAM), np.minimum(end - at, length)
-    keep = (after >= GRAM) & (before + after >= length)
-    at, of, before, after = at[keep], of[keep], before[keep], after[keep]
-    context = span_hashes(prefix, at - before, at + after) + mix((before << 20 | after).astype(np.uint64))
-    return of, at - texts.offsets[of], before, after, grams[at], context
+    context = span_hashes(prefix, start, end) + mix(((at - start) << 20 | (end - at)).astype(np.uint64))
+    return of, at - texts.offsets[of], at - start, end - at, grams[at], context
 
 
-def _anchored(length: int, slots: np.ndarray | None = None):
-    """Rows for all anchors, or for those in some hash slots together with the bytes of their contexts."""
+def _anchored(length: int):
+    """One row for equal stretches of neighbouring texts, with all their places."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in slices(batch.column("text")):
+            for texts in slices(batch.column("text"), SLICE):
                 of, at, before, after, gram, context = anchors(texts, length)
-                # One row for equal contexts of one text.
-                order = np.lexsort((at, context, gram, of))
+                order = np.lexsort((context, gram))
                 of, at, before, after, gram, context = (x[order] for x in (of, at, before, after, gram, context))
                 new = np.ones(len(of), bool)
-                new[1:] = (of[1:] != of[:-1]) | (gram[1:] != gram[:-1]) | (context[1:] != context[:-1])
-                first = np.flatnonzero(new)
-                ends = np.append(first, len(of))[1:]
-                if slots is not None:
-                    own = np.isin(gram[first].astype(np.int64) % SLOTS, slots)
-                    first, ends = first[own], ends[own]
-                rows = pa.array(of[first] + texts.first)
-                sizes = ends - first
-                places = np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-                marks = pa.ListArray.from_arrays(
-                    pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(at[places].astype(np.int32)))
-                place = texts.offsets[of[first]] + at[first]
-                cut = [] if slots is None else [pa.array(
-                    [texts.data[a:b].tobytes() for a, b in zip(place - before[first], place + after[first], strict=True)], pa.binary())]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("row").take(rows), batch.column("check").take(rows),
-                    pa.array(gram[first].astype(np.int64)), pa.array(context[first].astype(np.int64)),
-                    pa.array(before[first].astype(np.int16)), pa.array(after[first].astype(np.int16)),
-                    marks, *cut], [*_ROW, "gram", "context", "before", "after", "at", *["bytes"][:len(cut)]])
+                new[1:] = (gram[1:] != gram[:-1]) | (context[1:] != context[:-1])
+                first, rows = np.flatnonzero(new), pa.array(of + texts.first)
+                places = pa.StructArray.from_arrays(
+                    [*(batch.column(c).take(rows) for c in _ROW), pa.array(at.astype(np.int32))], [*_ROW, "at"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(gram[first].astype(np.int64)), pa.array(context[first].astype(np.int64)),
+                     pa.array(before[first].astype(np.int16)), pa.array(after[first].astype(np.int16)),
+                     pa.ListArray.from_arrays(pa.array(np.append(first, len(of)).astype(np.int32)), places)],
+                    ["gram", "context", "before", "after", "places"])
     return run
 
 
 def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the stretches that must be compared."""
     for batch in batches:
-        out: list[list] = [[] for _ in range(6)]
-        for row, check, text, marks in zip(*(batch.column(c) for c in (*_ROW, "text", "marks")), strict=True):
-            data = memoryview(text.as_buffer()) if text.as_buffer() is not None else memoryview(b"")
-            for m in marks.as_py():
-                if m["open"]:
-                    at = m["at"][0]
-                    for column, value in zip(out, (row.as_py(), check.as_py(), m["gram"], at, m["before"],
-                                                   bytes(data[at - m["before"]:at + m["after"]])), strict=True):
-                        column.append(value)
+        marks = batch.column("marks")
+        of, marks = pc.list_parent_indices(marks), marks.flatten()
+        own = marks.field("gram").is_valid()
+        of, marks = of.filter(own), marks.filter(own)
+        texts = batch.column("text")
+        cut, last, data = [], -1, b""
+        for k, start, end in zip(of.to_pylist(), marks.field("start").to_pylist(), marks.field("end").to_pylist(), strict=True):
+            if k != last:
+                last, data = k, memoryview(texts[k].as_buffer())
+            cut.append(bytes(data[start:end]))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(out, (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int16(), pa.binary()), strict=True)],
-            [*_ROW, "gram", "at", "before", "bytes"])
-
-
-def shared_parts(gram: np.ndarray, before: np.ndarray, contexts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each context, start of its first and last string of ``length`` bytes that another context of its anchor has at the same distance from the anchor; -1 if none."""
-    sizes = np.array([len(c) for c in contexts])
-    data = np.frombuffer(b"".join(contexts), np.uint8)
-    begin = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    counts = sizes - length + 1
-    of = np.repeat(np.arange(len(contexts)), counts)
-    start = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
-    prefix = prefix_hashes(data)
-    keys = span_hashes(prefix, begin[of] + start, begin[of] + start + length) + mix(
-        gram.view(np.uint64)[of] + (before[of] - start).astype(np.uint64))
+            [*(batch.column(c).take(of) for c in _ROW), *(marks.field(c) for c in ("gram", "part", "crowded", "start")), pa.array(cut, pa.binary())],
+            [*_ROW, "gram", "part", "crowded", "start", "bytes"])
+
+
+def shared_parts(contexts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each stretch, start of its first and last string of ``length`` bytes that another stretch has too; -1 if none.
+
+    Then, for one of each different string, the number of its stretch and its start there.
+    """
+    counts = np.array([len(c) - length + 1 for c in contexts])
+    begin = np.cumsum(counts) - counts
+    keys = np.empty(counts.sum(), np.uint64)
+    for k in range(0, len(contexts), 1024):
+        data = np.frombuffer(b"".join(contexts[k:k + 1024]), np.uint8)
+        own = counts[k:k + 1024]
+        starts = np.arange(own.sum()) + np.repeat(np.arange(len(own)) * (length - 1), own)
+        keys[begin[k]:begin[k] + len(starts)] = span_hashes(prefix_hashes(data), starts, starts + length)
     order = np.argsort(keys)
-    same = keys[order[1:]] == keys[order[:-1]]
-    partner = np.full(len(keys), -1)
+    same = np.equal(keys[order[1:]], keys[order[:-1]])
+    partner = np.full(len(keys), -1, np.int32)
     partner[order[1:][same]] = order[:-1][same]
     partner[order[:-1][same]] = order[1:][same]
     found = np.flatnonzero(partner >= 0)
+    of = np.searchsorted(begin, found, "right") - 1
     first, last = np.full(len(contexts), -1), np.full(len(contexts), -1)
-    last[of[found]] = found
-    first[of[found[::-1]]] = found[::-1]
+    last[of] = found - begin[of]
+    first[of[::-1]] = (found - begin[of])[::-1]
     for ends in (first, last):
-        for i in np.flatnonzero(ends >= 0):
-            a, b = ends[i], partner[ends[i]]
-            mine, other = contexts[i][start[a]:start[a] + length], contexts[of[b]][start[b]:start[b] + length]
-            if mine != other:
+        mine = np.flatnonzero(ends >= 0)
+        other = partner[begin[mine] + ends[mine]]
+        theirs = np.searchsorted(begin, other, "right") - 1
+        for i, a, j, b in zip(mine.tolist(), ends[mine].tolist(), theirs.tolist(), (other - begin[theirs]).tolist(), strict=True):
+            if contexts[i][a:a + length] != contexts[j][b:b + length]:
                 raise ArithmeticError("two different strings have one hash; choose another hash base")
-    return np.where(first >= 0, start[first], -1), np.where(last >= 0, start[last], -1)
+    one_each = order[np.append(True, ~same)]
+    stretch = np.searchsorted(begin, one_each, "right") - 1
+    return first, last, stretch, one_each - begin[stretch]
 
 
 def _compared(length: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def compare(table: pa.Table) -> pa.RecordBatch:
-            gram, before = table["gram"].to_numpy(), table["before"].to_numpy().astype(np.int64)
-            first, last = shared_parts(gram, before, table["bytes"].to_pylist(), length)
-            keep = first >= 0
-            base = table["at"].to_numpy() - before
-            own = table.filter(pa.array(keep))
+    """Repeated parts of the stretches of each group; of crowded anchors also every different string, with its digest."""
+    def compare(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        table = table.combine_chunks()
+        contexts, base = table["bytes"].to_pylist(), table["start"].to_numpy()
+        first, last, stretch, start = shared_parts(contexts, length)
+
+        def rows(of: np.ndarray, begin: np.ndarray, end: np.ndarray, digests: pa.Array) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
-                [own["row"].combine_chunks(), own["check"].combine_chunks(), pa.array((base + first)[keep].astype(np.int32)),
-                 pa.array((base + last)[keep].astype(np.int32) + length)], [*_ROW, "start", "end"])
+                [*(table[c].combine_chunks().take(pa.array(of)) for c in _ROW), pa.array((base[of] + begin).astype(np.int32)),
+                 pa.array((base[of] + end).astype(np.int32)), digests], [*_ROW, "start", "end", "digest"])
+
+        own = np.flatnonzero(first >= 0)
+        yield rows(own, first[own], last[own] + length, pa.nulls(len(own), pa.binary()))
+        crowded = table["crowded"].to_numpy()[stretch]
+        stretch, start = stretch[crowded], start[crowded]
+        for k in range(0, len(stretch), 100_000):
+            of, at = stretch[k:k + 100_000], start[k:k + 100_000]
+            yield rows(of, at, at + length, pa.array(
+                [hashlib.blake2b(contexts[i][a:a + length], digest_size=16).digest() for i, a in zip(of.tolist(), at.tolist(), strict=True)],
+                pa.binary()))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             for k in range(0, batch.num_rows, STEP):
                 part = pa.Table.from_batches([batch.slice(k, STEP)])
                 held = part if held is None else pa.concat_tables([held, part])
-                gram = held["gram"].to_numpy()
-                cut = int(np.searchsorted(gram, gram[-1]))
-                if cut:
-                    yield compare(held.slice(0, cut))
-                    held = held.slice(cut)
+                gram, group = held["gram"].to_numpy(), held["part"].to_numpy()
+                before = np.flatnonzero((gram != gram[-1]) | (group != group[-1]))
+                if len(before):
+                    yield from compare(held.slice(0, before[-1] + 1))
+                    held = held.slice(before[-1] + 1)
         if held is not None and len(held):
-            yield compare(held)
-    return run
-
-
-def _digests(length: int):
-    """Every string of ``length`` bytes of each context, by a 128-bit digest of its bytes, the anchor and its distance from it."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(0, batch.num_rows, STEP // 8):
-                part = batch.slice(k, STEP // 8)
-                contexts = part.column("bytes").to_pylist()
-                counts = np.array([len(c) - length + 1 for c in contexts])
-                of = np.repeat(np.arange(len(contexts)), counts)
-                start = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
-                at = part.column("first_at").to_numpy().astype(np.int64)
-                before = part.column("before").to_numpy().astype(np.int64)
-                digests = b"".join(
-                    hashlib.blake2b(c[i:i + length], digest_size=16, salt=int(far - i).to_bytes(2, "little"), person=gram.tobytes()).digest()
-                    for c, n, far, gram in zip(contexts, counts, before, part.column("gram").to_numpy(), strict=True) for i in range(n))
-                halves, rows = np.frombuffer(digests, np.int64).reshape(-1, 2), pa.array(of)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("row").take(rows), part.column("check").take(rows), pa.array(at[of].astype(np.int32)),
-                     pa.array((at - before)[of].astype(np.int32) + start.astype(np.int32)),
-                     *(pa.array(np.ascontiguousarray(half)) for half in halves.T)],
-                    [*_ROW, "at", "start", "high", "low"])
+            yield from compare(held)
     return run
 
 
-def _join_counts(rows: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on ``keys`` with their number of rows ``rows_of_key``; the few keys with very many rows are broadcast."""
-    often = F.col("rows_of_key") > HOT_ROWS
-    many = F.broadcast(counts.where(often))
-    return (rows.join(many, keys)
-            .unionByName(rows.join(many.select(keys), keys, "left_anti").join(counts.where(~often).hint("merge"), keys)))
-
-
-def hot_parts(texts: DataFrame, found: DataFrame, length: int) -> tuple[list[int], DataFrame | None]:
-    """Anchors with more than ``HOT_ROWS`` rows in ``found``, and the repeated parts of texts around them.
-
-    There is at most one such anchor for that many rows. A context that repeats is a part as a whole; of any other, the first and
-    last string that another context has at the same distance from the anchor are parts.
-    """
-    spark = texts.sparkSession
-    slots = [r[0] for r in found.groupBy(F.pmod("gram", F.lit(SLOTS)).alias("slot")).count().where(F.col("count") > HOT_ROWS).collect()]
-    if not slots:
-        return [], None
-    likely = materialize(spark, texts.select(*_ROW, "text").mapInArrow(
-        _anchored(length, np.array(slots)), f"{_FOUND}, bytes binary"))
-    hot = [r[0] for r in likely.groupBy("gram").count().where(F.col("count") > HOT_ROWS).collect()]
-    if not hot:
-        return [], None
-    own = likely.join(F.broadcast(spark.createDataFrame([(gram,) for gram in hot], "gram long")), "gram", "left_semi")
-    contexts = own.groupBy("gram", "context").agg(
-        F.count(F.lit(1)).alias("rows_of_key"), F.sum(F.size("at")).alias("n"), F.min(F.struct(*_ROW)).alias("least_row"))
-    judged = _join_counts(own, contexts, ["gram", "context"])
-    whole = judged.where("n > 1").select(*_ROW, "before", "after", F.explode("at").alias("at")).select(
-        *_ROW, (F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("end"))
-    one_each = materialize(spark, judged.where(F.struct(*_ROW) == F.col("least_row")).select(
-        *_ROW, "gram", "before", F.col("at")[0].alias("first_at"), "bytes"))
-    strings = one_each.mapInArrow(_digests(length), "row long, check int, at int, start int, high long, low long")
-    keys = ["high", "low"]
-    shared = strings.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows_of_key")).where("rows_of_key > 1")
-    ends = _join_counts(strings, shared, keys).groupBy(*_ROW, "at").agg(
-        F.min("start").alias("first"), F.max("start").alias("last"))
-    outer = ends.select(*_ROW, F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-    return hot, materialize(spark, whole.union(outer))
-
-
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, removed, spans, shas, lists = [], [], [], [], []
-        for text, marks, parts in zip(*(batch.column(c) for c in ("text", "marks", "parts")), strict=True):
-            data = text.as_buffer().to_pybytes() if text.is_valid else b""
-            found = [(p["start"], p["end"]) for p in parts.as_py() or ()]
-            found += [(at - m["before"], at + m["after"]) for m in marks.as_py() or () if m["full"] for at in m["at"]]
-            runs: list[list[int]] = []
-            for start, end in sorted(found):
-                if runs and start <= runs[-1][1]:
-                    runs[-1][1] = max(runs[-1][1], end)
-                else:
-                    runs.append([start, end])
-            digest, last = hashlib.sha256(), 0
-            for start, end in runs:
-                digest.update(data[last:start])
-                last = end
+        marks, parts = batch.column("marks"), batch.column("parts")
+        of, marks = pc.list_parent_indices(marks), marks.flatten()
+        full = marks.field("full")
+        of, marks = of.filter(full), marks.filter(full)
+        # Places of all texts in one line, far enough from each other.
+        text = np.concatenate([of.to_numpy(), pc.list_parent_indices(parts).to_numpy()]).astype(np.int64) << 32
+        start, end = (text + np.concatenate([x.field(c).to_numpy() for x in (marks, parts.flatten())]) for c in ("start", "end"))
+        order = np.argsort(start)
+        start, end = start[order], np.maximum.accumulate(end[order])
+        new = np.ones(len(start), bool)
+        new[1:] = start[1:] > end[:-1]
+        start, end = start[new], end[np.append(new[1:], True)[:len(new)]]
+        bounds = np.searchsorted(start >> 32, np.arange(batch.num_rows + 1))
+        start, end = start & 0xFFFFFFFF, end & 0xFFFFFFFF
+        sizes, shas = [], []
+        for k, value in enumerate(batch.column("text")):
+            data, digest, last = memoryview(value.as_buffer()), hashlib.sha256(), 0
+            for a, b in zip(start[bounds[k]:bounds[k + 1]].tolist(), end[bounds[k]:bounds[k + 1]].tolist(), strict=True):
+                digest.update(data[last:a])
+                last = b
             digest.update(data[last:])
-            sizes.append(len(data)), removed.append(sum(b - a for a, b in runs)), spans.append(len(runs))
-            shas.append(digest.hexdigest()), lists.append([{"start": a, "end": b} for a, b in runs])
+            sizes.append(len(data)), shas.append(digest.hexdigest())
+        gone = np.append(0, np.cumsum(end - start))
+        spans = pa.StructArray.from_arrays([pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))], ["start", "end"])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(shas, pa.string()),
-             pa.array(lists, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
+            [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(gone[bounds[1:]] - gone[bounds[:-1]]), pa.array(np.diff(bounds)),
+             pa.array(shas, pa.string()), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), spans)],
             ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"])
 
 
+def _marked(found: DataFrame) -> DataFrame:
+    """Places of stretches that occur twice (``full``), and one place of each stretch to be compared, with its anchor and group."""
+    gram, context = Window.partitionBy("gram"), Window.partitionBy("gram", "context")
+    groups = F.ceil(F.col("crowd") / HOT_ROWS)
+    compared = (F.col("nth") == 1) & (F.col("least") == 1) & (F.col("crowd") > 1) & (F.col("pos") == 0)
+    return (found.repartition("gram")
+            .withColumns({"n": F.sum(F.size("places")).over(context), "nth": F.row_number().over(context.orderBy(F.col("places")[0]["row"]))})
+            .withColumns({"least": F.min("n").over(gram), "crowd": F.sum((F.col("nth") == 1).cast("int")).over(gram)})
+            .where("n > 1 or crowd > 1")
+            .select("*", F.posexplode("places").alias("pos", "place"))
+            .select("place.row", "place.check", (F.col("place.at") - F.col("before")).alias("start"), (F.col("place.at") + F.col("after")).alias("end"),
+                    (F.col("n") > 1).alias("full"), F.when(compared, F.col("gram")).alias("gram"),
+                    F.when(compared, F.pmod(F.xxhash64("context"), groups).cast("int")).alias("part"), (F.col("crowd") > HOT_ROWS).alias("crowded"))
+            .where("full or gram is not null"))
+
+
 def repeated_passages(df: DataFrame, text: str = "text", key: str = "doc_id", length: int = LENGTH) -> DataFrame:
     """For each row of ``df``: key, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and the removed ``spans``.
 
@@ -273,22 +242,17 @@ def repeated_passages(df: DataFrame, text: str = "text", key: str = "doc_id", le
     texts = keyed.select(F.xxhash64("__row").alias("row"), F.hash("__row").alias("check"), F.col(key).alias("id"),
                          F.encode(F.coalesce(text, F.lit("")), "UTF-8").alias("text"))
     found = texts.select(*_ROW, "text").mapInArrow(_anchored(length), _FOUND)
-    hot, around_hot = hot_parts(texts, found, length)
-    if hot:
-        found = found.join(F.broadcast(df.sparkSession.createDataFrame([(g,) for g in hot], "gram long")), "gram", "left_anti")
-    gram, context = Window.partitionBy("gram"), Window.partitionBy("gram", "context")
-    times = F.size("at")
-    marks = (found.repartition("gram").withColumns({"n": F.sum(times).over(context), "nth": F.row_number().over(context.orderBy(*_ROW))})
-             .withColumns({"total": F.sum(F.size("at")).over(gram), "least": F.min("n").over(gram)})
-             .where("total > 1").withColumns({"full": F.col("n") > 1, "open": (F.col("least") == 1) & (F.col("nth") == 1)})
-             .groupBy(*_ROW).agg(F.collect_list(F.struct(F.when(F.col("open"), F.col("gram")).alias("gram"), "before", "after", "at", "full", "open")).alias("marks")))
-    contexts = texts.select(*_ROW, "id", "text").join(marks, _ROW).select(*_ROW, "text", "marks").mapInArrow(
-        _cut_contexts, "row long, check int, gram long, at int, before short, bytes binary")
-    parts = (contexts.repartition("gram").sortWithinPartitions("gram")
-             .mapInArrow(_compared(length), "row long, check int, start int, end int"))
-    if around_hot is not None:
-        parts = parts.union(around_hot)
-    parts = parts.groupBy(*_ROW).agg(F.collect_list(F.struct("start", "end")).alias("parts"))
+    marks = _marked(found).repartition(*_ROW).groupBy(*_ROW).agg(
+        F.collect_list(F.struct("start", "end", "full", "gram", "part", "crowded")).alias("marks"))
+    # With the same columns as below, so that texts are shuffled once.
+    contexts = texts.join(marks, _ROW).select(*_ROW, "id", "text", "marks").mapInArrow(
+        _cut_contexts, "row long, check int, gram long, part int, crowded boolean, start int, bytes binary")
+    # Parts without a digest are known to repeat, and the others do if two groups have them.
+    alike = Window.partitionBy("digest", F.when(F.col("digest").isNull(), F.col("row")))
+    parts = (contexts.repartition("gram", "part").sortWithinPartitions("gram", "part")
+             .mapInArrow(_compared(length), "row long, check int, start int, end int, digest binary")
+             .withColumn("groups", F.count(F.lit(1)).over(alike)).where("digest is null or groups > 1")
+             .groupBy(*_ROW).agg(F.collect_list(F.struct("start", "end")).alias("parts")))
     id_type = df.schema[key].dataType.simpleString()
     return (texts.join(marks, _ROW, "left").join(parts, _ROW, "left").select("id", "text", "marks", "parts")
             .mapInArrow(_removed, f"id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "

@@ -14,12 +14,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from linetally.llm import exactdup, mixing, neardup, packing, quality, repeats, secrets, sharding, toxicity
 from linetally.llm.components import connected_components
 from linetally.llm.rows import word_count
+from linetally.llm.textarrays import slices
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string, failed string, n string"
 WORDS = [f"w{k}" for k in range(400)]
@@ -246,3 +248,26 @@ def test_repeated_passages(docs, hot_rows, monkeypatch):
         want[key, len(b), sum(gone), hashlib.sha256(left).hexdigest()] += 1
     got = repeats.repeated_passages(docs).collect()
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.kept_sha256) for r in got) == want
+
+
+def test_each_string_is_compared_once():
+    draw = random.Random(7)
+    texts = [" ".join(draw.choices(WORDS, k=k)) for k in (900, 3, 60, 400)] + ["ab" * 500, None, "x" * 199, "é" * 100]
+    strings = Counter()
+    for part in slices(pa.array(texts), 1 << 20):
+        of, at, before, after, _, _ = repeats.anchors(part, 200)
+        for k, start, end in zip(of.tolist(), (at - before).tolist(), (at + after).tolist(), strict=True):
+            strings.update((k, i) for i in range(start, end - 199))
+    assert strings == Counter((k, i) for k, t in enumerate(texts) for i in range(len((t or "").encode()) - 199))
+
+
+@pytest.mark.parametrize("hot_rows", [20_000, 10])
+def test_passage_with_different_surroundings(spark, hot_rows, monkeypatch):
+    monkeypatch.setattr(repeats, "HOT_ROWS", hot_rows)
+    draw = random.Random(8)
+    passage = "#" + " ".join(draw.choices(WORDS, k=60)) + "#"
+    rows = [(k, f"{k:03}{chr(192 + k)}{passage}{chr(192 + k)}" + " ".join(draw.choices(WORDS, k=50))) for k in range(60)]
+    got = repeats.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 60
+    # Second bytes of the letters before it differ, and so do all bytes of those after it but the first.
+    assert {(r.n_spans, r.n_removed, r.spans[0].start) for r in got} == {(1, len(passage) + 1, 5)}
